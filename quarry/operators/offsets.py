@@ -44,8 +44,8 @@ def offset_ranges(records: DataFrame) -> DataFrame:
     )
 
 
-def offset_ranges_json(ranges: DataFrame) -> F.Column:
-    """Aggregate expression: the ranges of a batch as the stored JSON array."""
+def offset_ranges_json() -> F.Column:
+    """Aggregate expression over offset ranges: the batch's ranges as the stored JSON array."""
     return F.to_json(
         F.sort_array(
             F.collect_list(
