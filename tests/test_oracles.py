@@ -67,3 +67,10 @@ CASES = [
 def test_job_matches_sql(spark, sf_dir, duck, job, sql):
     result = job(spark, sf_dir)
     assert_same_rows([tuple(r) for r in result.collect()], duck.execute(sql).fetchall())
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
+    """The same over a small copy of the tables with nulls, repeated rows and repeated keys."""
+    result = job(spark, odd_dir)
+    assert_same_rows([tuple(r) for r in result.collect()], duck_odd.execute(sql).fetchall())
