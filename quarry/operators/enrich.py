@@ -75,17 +75,11 @@ def read_ip_ranges(lines: DataFrame, column: str = "line") -> DataFrame:
     return rules
 
 
-def locate_ip(
-    rows: DataFrame, rules: DataFrame, ip_column: str = "ip", shift: int = 16, unknown: str = UNKNOWN
-) -> DataFrame:
-    """Add ``ip_num`` and ``province`` to each row by range lookup.
+def rule_buckets(rules: DataFrame, shift: int = 16) -> DataFrame:
+    """Every rule listed under each ``2**shift``-wide address bucket it touches.
 
-    A range join made an equi-join: every rule is listed under each
-    ``2**shift``-wide address bucket it touches, rows join on their address's
-    bucket and then keep the rule whose range holds the address. Rules do not
-    overlap, so a row matches at most one. Malformed addresses and misses get
-    ``unknown``. The bucketed rules are broadcast when small enough; otherwise
-    the join shuffles on the bucket.
+    Broadcast when small enough (the check reads at most the bound);
+    otherwise left for a shuffle join on the bucket.
     """
     buckets = rules.select(
         F.col("start_ip").alias("_start"),
@@ -95,11 +89,18 @@ def locate_ip(
             "_bucket"
         ),
     )
+    return broadcast_if_small(buckets, RULE_ROWS)
+
+
+def locate_with_buckets(
+    rows: DataFrame, buckets: DataFrame, ip_column: str = "ip", shift: int = 16, unknown: str = UNKNOWN
+) -> DataFrame:
+    """``locate_ip`` with rule buckets prepared once by ``rule_buckets`` (e.g. for every micro-batch)."""
     with_num = rows.withColumn("ip_num", ipv4_to_long(ip_column)).withColumn(
         "_row_bucket", F.shiftright("ip_num", shift)
     )
     joined = with_num.join(
-        broadcast_if_small(buckets, RULE_ROWS),
+        buckets,
         (F.col("_row_bucket") == F.col("_bucket")) & F.col("ip_num").between(F.col("_start"), F.col("_end")),
         "left",
     )
@@ -108,6 +109,21 @@ def locate_ip(
     )
 
 
+def locate_ip(
+    rows: DataFrame, rules: DataFrame, ip_column: str = "ip", shift: int = 16, unknown: str = UNKNOWN
+) -> DataFrame:
+    """Add ``ip_num`` and ``province`` to each row by range lookup.
+
+    A range join made an equi-join: every rule is listed under each
+    ``2**shift``-wide address bucket it touches, rows join on their address's
+    bucket and then keep the rule whose range holds the address. Rules do not
+    overlap, so a row matches at most one. Malformed addresses and misses get
+    ``unknown``. The bucketed rules are broadcast when small enough; otherwise
+    the join shuffles on the bucket.
+    """
+    return locate_with_buckets(rows, rule_buckets(rules, shift), ip_column, shift, unknown)
+
+
 RULES_CTES = """
 , rp AS (
   SELECT line, string_split(line, '|') AS f FROM ip_rules

@@ -2,7 +2,7 @@
 
 Each job stages the archived records of its topic, once each and in offset
 order, as ordered slices in a landing folder, streams them with a rate limit
-of a few files per micro-batch, runs until caught up and returns what its
+of one slice per micro-batch, runs until caught up and returns what its
 sink stored. On a live cluster the same writers take a Kafka stream from
 ``quarry.sources.topics.read_topic`` instead.
 """
@@ -24,13 +24,13 @@ from quarry.streaming import words as s_words
 from quarry.streaming.batches import latest_per_key, rows_of_latest_batch, run_until_caught_up
 
 REPLAY_SLICES = 4
-FILES_PER_TRIGGER = 2
+FILES_PER_SLICE = 8
 
 
 def _replay(spark: SparkSession, records: DataFrame, name: str) -> tuple[DataFrame, str]:
     base = scratch_path(spark, name)
-    stage_replay(records, f"{base}/landing", REPLAY_SLICES)
-    return read_landing(spark, f"{base}/landing", FILES_PER_TRIGGER), base
+    stage_replay(records, f"{base}/landing", REPLAY_SLICES, FILES_PER_SLICE)
+    return read_landing(spark, f"{base}/landing", FILES_PER_SLICE), base
 
 
 def _topic(spark: SparkSession, tables_dir: str, table: str, topic: str) -> DataFrame:

@@ -7,6 +7,7 @@ timestamp, key, value``. Archives may hold the same record more than once;
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,16 +75,19 @@ def read_topic(
     )
 
 
-def stage_replay(records: DataFrame, landing_dir: str, batches: int) -> list[str]:
+def stage_replay(records: DataFrame, landing_dir: str, batches: int, files_per_slice: int = 8) -> list[str]:
     """Write archived records into ``landing_dir`` as ``batches`` ordered slices.
 
     Each record lands once. Slice ``i`` holds, for every topic partition, the
     i-th share of its offset range, so replaying the slices in order feeds a
-    stream the way the topic delivered it. Each slice is its own write, so
-    the slices' files get increasing modification times. Returns the slice
-    folders.
+    stream the way the topic delivered it. The de-duplicated records are
+    persisted once and each slice is then written as its own job, of at most
+    ``files_per_slice`` files, so the slices' files get increasing
+    modification times and a reader taking ``files_per_slice`` files per
+    trigger sees one slice per micro-batch. Returns the slice folders.
     """
     recs = distinct_records(records)
+    # one row per topic partition: bounded by the topic's partition count
     bounds = recs.groupBy("topic", "partition").agg(
         F.min("offset").alias("_lo"), F.max("offset").alias("_hi")
     )
@@ -98,16 +102,26 @@ def stage_replay(records: DataFrame, landing_dir: str, batches: int) -> list[str
             ),
         )
         .drop("_lo", "_hi")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     folders = []
-    for i in range(batches):
-        folder = f"{landing_dir.rstrip('/')}/slice={i:05d}"
-        sliced.where(F.col("_slice") == i).drop("_slice").write.mode("errorifexists").parquet(folder)
-        folders.append(folder)
+    try:
+        for i in range(batches):
+            folder = f"{landing_dir.rstrip('/')}/slice={i:05d}"
+            (
+                sliced.where(F.col("_slice") == i)
+                .drop("_slice")
+                .coalesce(files_per_slice)
+                .write.mode("errorifexists")
+                .parquet(folder)
+            )
+            folders.append(folder)
+    finally:
+        sliced.unpersist()
     return folders
 
 
-def read_landing(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def read_landing(spark: SparkSession, landing_dir: str, files_per_trigger: int = 8) -> DataFrame:
     """Stream topic records from a landing folder, ``files_per_trigger`` files per micro-batch."""
     return (
         spark.readStream.schema(TOPIC_RECORD)

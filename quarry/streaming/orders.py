@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quarry.operators.enrich import locate_ip
+from quarry.operators.enrich import locate_with_buckets, rule_buckets
 from quarry.operators.offsets import offset_ranges
 from quarry.operators.orders import MONEY, classify_orders
 from quarry.streaming.batches import read_batches, write_batch
@@ -33,18 +33,31 @@ METRIC_SCHEMA = "metric string, name string, orders bigint, amount decimal(18,2)
 
 
 def metric_rows(located: DataFrame) -> DataFrame:
-    """Per-batch increments: the total, each category and each province."""
-    agg = [F.count(F.lit(1)).alias("orders"), F.sum("amount").cast(MONEY).alias("amount")]
-    total = located.agg(*agg).where(F.col("orders") > 0).select(
-        F.lit("total").alias("metric"), F.lit("all").alias("name"), "orders", "amount"
-    )
-    category = located.groupBy(F.col("category").alias("name")).agg(*agg).select(
-        F.lit("category").alias("metric"), "name", "orders", "amount"
+    """Per-batch increments: the total, each category and each province.
+
+    One aggregation over grouping sets computes all three levels from a
+    single shuffle, with partial aggregation before it.
+    """
+    agg = located.groupingSets(
+        [[], [F.col("category")], [F.col("province")]], F.col("category"), F.col("province")
+    ).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("amount").cast(MONEY).alias("amount"),
+        F.grouping_id().alias("_level"),
     )
-    province = located.groupBy(F.col("province").alias("name")).agg(*agg).select(
-        F.lit("province").alias("metric"), "name", "orders", "amount"
+    # grouping_id bits: category is the high bit, province the low bit
+    return agg.select(
+        F.when(F.col("_level") == 3, F.lit("total"))
+        .when(F.col("_level") == 1, F.lit("category"))
+        .otherwise(F.lit("province"))
+        .alias("metric"),
+        F.when(F.col("_level") == 3, F.lit("all"))
+        .when(F.col("_level") == 1, F.col("category"))
+        .otherwise(F.col("province"))
+        .alias("name"),
+        "orders",
+        "amount",
     )
-    return total.unionByName(category).unionByName(province)
 
 
 def add_increments(previous: DataFrame, increments: DataFrame) -> DataFrame:
@@ -57,6 +70,23 @@ def add_increments(previous: DataFrame, increments: DataFrame) -> DataFrame:
     )
 
 
+def _previous_snapshot(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """The snapshot stored by the batch before ``batch_id``.
+
+    Batches run in order and every batch stores a snapshot, so the one
+    before is batch ``batch_id - 1``; the first batch starts from nothing.
+    """
+    empty = spark.createDataFrame([], METRIC_SCHEMA)
+    if batch_id == 0:
+        return empty
+    try:
+        return spark.read.schema(METRIC_SCHEMA).parquet(f"{path}/batch_id={batch_id - 1}")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return empty
+        raise
+
+
 def order_metrics_writer(
     spark: SparkSession,
     records: DataFrame,
@@ -70,6 +100,7 @@ def order_metrics_writer(
     changed cumulative rows of each batch, e.g.
     ``quarry.sources.kvstore.publish_metrics``.
     """
+    buckets = rule_buckets(rules).persist()
     paths = {
         name: f"{out_dir}/{name}"
         for name in ("rejects", "increments", "offsets", "snapshots")
@@ -83,19 +114,17 @@ def order_metrics_writer(
         write_batch(rejects, paths["rejects"], batch_id)
 
         valid = classified.where(F.col("reason").isNull())
-        increments = metric_rows(locate_ip(valid.select("ip", "category", "amount"), rules)).persist()
+        increments = metric_rows(locate_with_buckets(valid.select("ip", "category", "amount"), buckets)).persist()
         write_batch(increments, paths["increments"], batch_id)
 
         write_batch(offset_ranges(classified), paths["offsets"], batch_id)
 
-        snapshots = read_batches(spark, paths["snapshots"], METRIC_SCHEMA).where(F.col("batch_id") < batch_id)
-        last = snapshots.agg(F.max("batch_id")).first()[0]
-        previous = snapshots.where(F.col("batch_id") == F.lit(last)) if last is not None else snapshots
+        previous = _previous_snapshot(spark, paths["snapshots"], batch_id)
         snapshot = add_increments(previous, increments)
         write_batch(snapshot, paths["snapshots"], batch_id)
 
         if publish is not None:
-            changed = spark.read.parquet(paths["snapshots"]).where(F.col("batch_id") == batch_id).join(
+            changed = spark.read.schema(METRIC_SCHEMA).parquet(f"{paths['snapshots']}/batch_id={batch_id}").join(
                 increments.select("metric", "name"), ["metric", "name"], "left_semi"
             )
             publish(changed)
