@@ -58,7 +58,7 @@ def test_counting_streams_emit_per_batch_running_and_per_record(spark, tmp_path)
         ("w", 0, 12, _ts("2025-01-01 00:00:03"), None, "a"),
     ]
     landing = str(tmp_path / "landing")
-    stage_replay(_records(spark, rows), landing, 3)
+    stage_replay(_records(spark, rows), landing, 3, files_per_slice=1)
     stream = read_landing(spark, landing, 1)
 
     out = str(tmp_path / "batch")
@@ -80,9 +80,9 @@ def test_counting_streams_emit_per_batch_running_and_per_record(spark, tmp_path)
 def test_sliding_windows_of_one_event(spark, tmp_path):
     rows = [("w", 0, 0, _ts("2025-01-01 00:00:12"), None, "x")]
     landing = str(tmp_path / "landing")
-    stage_replay(_records(spark, rows), landing, 1)
+    stage_replay(_records(spark, rows), landing, 1, files_per_slice=1)
     out = str(tmp_path / "counts")
-    writer = s_words.sliding_counts_writer(spark, read_landing(spark, landing), out, str(tmp_path / "hot"), topic=None)
+    writer = s_words.sliding_counts_writer(spark, read_landing(spark, landing, 1), out, str(tmp_path / "hot"), topic=None)
     run_until_caught_up(writer, str(tmp_path / "ck"))
     starts = sorted(r.window_start.second + 60 * r.window_start.minute for r in spark.read.parquet(out).collect())
     # windows start at -5 s (23:59:55 the day before), 0, 5 and 10 s
@@ -95,7 +95,7 @@ def test_blacklist_changes_apply_to_later_batches(spark, tmp_path):
         ("ad-clicks", 0, 1, _ts("2025-01-01 00:00:02"), None, "2 u1 ad1 web"),
     ]
     landing = str(tmp_path / "landing")
-    stage_replay(_records(spark, rows), landing, 2)
+    stage_replay(_records(spark, rows), landing, 2, files_per_slice=1)
     state = {"calls": 0}
 
     def read_blacklist():
@@ -104,7 +104,7 @@ def test_blacklist_changes_apply_to_later_batches(spark, tmp_path):
         return spark.createDataFrame([("u1", blocked)], "user_id string, blocked boolean")
 
     out = str(tmp_path / "out")
-    writer = s_clicks.drop_blacklisted_writer(read_landing(spark, landing), read_blacklist, out)
+    writer = s_clicks.drop_blacklisted_writer(read_landing(spark, landing, 1), read_blacklist, out)
     run_until_caught_up(writer, str(tmp_path / "ck"))
     assert [r.offset for r in spark.read.parquet(out).collect()] == [0]
 
@@ -152,11 +152,11 @@ def test_word_sink_stores_each_batch_once_with_its_offsets(spark, tmp_path):
         ("words", 1, 0, _ts("2025-01-01 00:00:02"), None, "c"),
     ]
     landing = str(tmp_path / "landing")
-    stage_replay(_records(spark, rows), landing, 1)
+    stage_replay(_records(spark, rows), landing, 1, files_per_slice=1)
     out = str(tmp_path / "out")
     ck = str(tmp_path / "ck")
-    run_until_caught_up(word_sink.word_counts_writer(read_landing(spark, landing), out), ck)
-    run_until_caught_up(word_sink.word_counts_writer(read_landing(spark, landing), out), ck)
+    run_until_caught_up(word_sink.word_counts_writer(read_landing(spark, landing, 1), out), ck)
+    run_until_caught_up(word_sink.word_counts_writer(read_landing(spark, landing, 1), out), ck)
     stored = spark.read.parquet(out).collect()
     assert sorted((r.word, r["count"]) for r in stored) == [("a", 2), ("b", 1), ("c", 1)]
     import json
