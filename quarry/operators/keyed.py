@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.positions import positions_within_groups
+
 
 def _last(column: str) -> F.Column:
     return F.max_by(column, "seq")
@@ -136,12 +138,14 @@ def score_range_count(writes: DataFrame, lo: float, hi: float) -> DataFrame:
     )
 
 
-def ordered_lists(writes: DataFrame) -> DataFrame:
+def ordered_lists(writes: DataFrame, width: int = 1 << 16) -> DataFrame:
     """Each list's final elements with 0-based ``position`` from the head and ``length``.
 
     Head pushes come first, latest first; tail pushes follow in write order.
-    The length is an aggregate joined back, so only the position needs a
-    sort within each list.
+    Ordered by side (head pushes first), then by ``-seq`` for head pushes
+    and ``seq`` for tail pushes. Positions come from
+    ``positions_within_groups``, so a list with millions of elements is
+    numbered by many tasks.
     """
     pushes = writes.where(F.col("op").isin("lpush", "rpush")).select(
         "key",
@@ -149,10 +153,9 @@ def ordered_lists(writes: DataFrame) -> DataFrame:
         F.when(F.col("op") == "lpush", F.lit(0)).otherwise(F.lit(1)).alias("_side"),
         F.when(F.col("op") == "lpush", -F.col("seq")).otherwise(F.col("seq")).alias("_order"),
     )
-    lengths = pushes.groupBy("key").agg(F.count(F.lit(1)).alias("length"))
-    w = Window.partitionBy("key").orderBy("_side", "_order")
-    positioned = pushes.withColumn("position", (F.row_number().over(w) - 1).cast("int"))
-    return positioned.join(lengths, "key").select("key", "position", "value", "length")
+    return positions_within_groups(pushes, ["key"], "_order", "position", "length", width, ["_side"]).select(
+        "key", "position", "value", "length"
+    )
 
 
 _SETS = """

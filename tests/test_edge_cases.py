@@ -261,3 +261,24 @@ def test_staff_json_types_and_rejects(spark):
     assert [(r.name, r.label) for r in teens] == [(" Zoë", "name: Zoë")]
     maps = staff.rows_to_map(staff.teen_members(staff.staff_records(lines)), ["name", "age"]).collect()
     assert maps[0]["values"] == {"name": " Zoë", "age": "15"}
+
+
+def test_positions_match_a_plain_row_number_across_many_buckets(spark):
+    from pyspark.sql import Window
+
+    from quarry.operators.positions import positions_within_groups
+
+    df = spark.range(0, 5000).select(
+        (F.col("id") % 3).cast("string").alias("g"), (F.col("id") * 7919 % 100003).alias("k")
+    )
+    got = positions_within_groups(df, ["g"], "k", "pos", "n", width=64)
+    want = df.withColumn("pos", (F.row_number().over(Window.partitionBy("g").orderBy("k")) - 1).cast("int"))
+    assert sorted((r.g, r.k, r.pos) for r in got.collect()) == sorted((r.g, r.k, r.pos) for r in want.collect())
+    assert {r.n for r in got.where("g = '0'").collect()} == {1667}
+
+
+def test_lists_with_negative_and_large_sequence_numbers(spark):
+    w = _writes(spark, [(-5, "rpush", "l", None, "x", None), (0, "lpush", "l", None, "y", None), (1 << 40, "lpush", "l", None, "z", None)])
+    assert [(r.position, r.value) for r in keyed.ordered_lists(w, width=4).orderBy("position").collect()] == [
+        (0, "z"), (1, "y"), (2, "x")
+    ]
