@@ -89,6 +89,34 @@ def orders_by_province(located: DataFrame) -> DataFrame:
     )
 
 
+def metric_rows(located: DataFrame) -> DataFrame:
+    """Per-batch increments: the total, each category and each province.
+
+    One aggregation over grouping sets computes all three levels from a
+    single shuffle, with partial aggregation before it.
+    """
+    agg = located.groupingSets(
+        [[], [F.col("category")], [F.col("province")]], F.col("category"), F.col("province")
+    ).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("amount").cast(MONEY).alias("amount"),
+        F.grouping_id().alias("_level"),
+    )
+    # grouping_id bits: category is the high bit, province the low bit
+    return agg.select(
+        F.when(F.col("_level") == 3, F.lit("total"))
+        .when(F.col("_level") == 1, F.lit("category"))
+        .otherwise(F.lit("province"))
+        .alias("metric"),
+        F.when(F.col("_level") == 3, F.lit("all"))
+        .when(F.col("_level") == 1, F.col("category"))
+        .otherwise(F.col("province"))
+        .alias("name"),
+        "orders",
+        "amount",
+    )
+
+
 def order_records_to_publish(orders: DataFrame) -> DataFrame:
     """Valid orders as topic records: key = buyer id as UTF-8 bytes, value = the original line."""
     return orders.select(F.encode("user_id", "UTF-8").alias("key"), "value")
@@ -151,3 +179,12 @@ SELECT "partition", "offset", ip, ip_num, province FROM located
 ORDERS_BY_PROVINCE_SQL = ORDERS_ORACLE + RULES_CTES + LOCATED_ORACLE + """
 SELECT province, count(*) AS orders, CAST(sum(amount) AS DECIMAL(18,2)) AS amount FROM located GROUP BY province
 """
+
+# Order metrics in total, per category and per province, for checking order_metrics.
+ORDER_METRICS_SQL = ORDERS_ORACLE + RULES_CTES + LOCATED_ORACLE + """
+SELECT 'total' AS metric, 'all' AS name, count(*) AS orders, CAST(sum(amount) AS DECIMAL(18,2)) AS amount FROM located
+UNION ALL
+SELECT 'category', category, count(*), CAST(sum(amount) AS DECIMAL(18,2)) FROM located GROUP BY category
+UNION ALL
+SELECT 'province', province, count(*), CAST(sum(amount) AS DECIMAL(18,2)) FROM located GROUP BY province
+"""

@@ -10,47 +10,34 @@ type of each field can be checked inside generated code.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-STAFF_FIELDS = {"name": "string", "age": "bigint", "depId": "bigint", "gender": "string", "salary": "bigint"}
-_INTEGRAL = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-
-
-def _typed_field(v: Column, name: str, kind: str) -> Column:
-    value = F.variant_get(v, f"$.{name}", "variant")
-    json_type = F.schema_of_variant(value)
-    if kind == "string":
-        ok = json_type == F.lit("STRING")
-    else:
-        ok = json_type.isin(_INTEGRAL)
-    return F.when(ok, F.try_variant_get(v, f"$.{name}", kind))
+from pyspark.sql import types as T
+
+from quarry.sources.text import bind_json_lines, check_required
+
+STAFF_SCHEMA = T.StructType(
+    [
+        T.StructField("name", T.StringType()),
+        T.StructField("age", T.LongType()),
+        T.StructField("depId", T.LongType()),
+        T.StructField("gender", T.StringType()),
+        T.StructField("salary", T.LongType()),
+    ]
+)
+STAFF_FIELDS = [f.name for f in STAFF_SCHEMA.fields]
 
 
 def classify_staff(lines: DataFrame, column: str = "line") -> DataFrame:
     """Every line with ``accepted`` and the five typed fields (null when rejected)."""
-    v = F.try_parse_json(F.col(column))
-    parsed = lines.select(F.col(column).alias("line"), v.alias("_v"))
-    accepted = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
-    return parsed.select(
-        "line",
-        accepted.alias("accepted"),
-        *[F.when(accepted, _typed_field(F.col("_v"), n, k)).alias(n) for n, k in STAFF_FIELDS.items()],
-    )
-
-
-def check_required(df: DataFrame, required: list[str]) -> DataFrame:
-    """Fail early when a schema lacks a required column."""
-    missing = [c for c in required if c not in df.columns]
-    if missing:
-        raise ValueError(f"missing required columns: {missing}; have {df.columns}")
-    return df
+    bound = bind_json_lines(lines, STAFF_SCHEMA, column)
+    return bound.select(F.col("_line").alias("line"), F.col("_accepted").alias("accepted"), *STAFF_FIELDS)
 
 
 def staff_records(lines: DataFrame, column: str = "line") -> DataFrame:
     """Accepted records with the five typed fields; repeated lines give repeated rows."""
     typed = classify_staff(lines, column).where("accepted").select(*STAFF_FIELDS)
-    return check_required(typed, list(STAFF_FIELDS))
+    return check_required(typed, STAFF_FIELDS)
 
 
 def staff_rejects(lines: DataFrame, column: str = "line") -> DataFrame:
@@ -78,12 +65,6 @@ def rows_to_map(people: DataFrame, columns: list[str]) -> DataFrame:
     return people.select(F.create_map(*pairs).alias("values"))
 
 
-def named_string_columns(lines: DataFrame, names: list[str], sep: str = ",", column: str = "line") -> DataFrame:
-    """Delimited lines read under a run-time list of column names, all strings, trimmed."""
-    parts = F.split(F.col(column), sep, -1)
-    return lines.select(*[F.trim(F.get(parts, i)).alias(n) for i, n in enumerate(names)])
-
-
 def vertex_table(people: DataFrame) -> DataFrame:
     """Distinct people as graph vertices: a stable 64-bit id and nested attributes."""
     distinct = people.distinct()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import enrich, orders
+from quarry.sources import kvstore
 from quarry.sources.tables import load
 
 ORDER_TOPIC = "order-log"
@@ -68,3 +69,14 @@ def orders_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid orders as keyed records, ready for ``quarry.sources.sinks.publish_records``."""
     return orders.order_records_to_publish(_orders(spark, tables_dir))
+
+
+def order_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order count and turnover in total, per category and per province, over the whole topic."""
+    located = enrich.locate_ip(_orders(spark, tables_dir).select("ip", "category", "amount"), _rules(spark, tables_dir))
+    return orders.metric_rows(located)
+
+
+def write_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The serving-store writes for the order metrics (see ``quarry.sources.kvstore``)."""
+    return kvstore.metric_commands(order_metrics(spark, tables_dir))

@@ -26,40 +26,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quarry.operators.enrich import locate_with_buckets, rule_buckets
 from quarry.operators.offsets import offset_ranges
-from quarry.operators.orders import MONEY, classify_orders
+from quarry.operators.orders import MONEY, ORDER_METRICS_SQL, classify_orders, metric_rows
 from quarry.streaming.batches import read_batches, write_batch
 
 METRIC_SCHEMA = "metric string, name string, orders bigint, amount decimal(18,2)"
 
 
-def metric_rows(located: DataFrame) -> DataFrame:
-    """Per-batch increments: the total, each category and each province.
-
-    One aggregation over grouping sets computes all three levels from a
-    single shuffle, with partial aggregation before it.
-    """
-    agg = located.groupingSets(
-        [[], [F.col("category")], [F.col("province")]], F.col("category"), F.col("province")
-    ).agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("amount").cast(MONEY).alias("amount"),
-        F.grouping_id().alias("_level"),
-    )
-    # grouping_id bits: category is the high bit, province the low bit
-    return agg.select(
-        F.when(F.col("_level") == 3, F.lit("total"))
-        .when(F.col("_level") == 1, F.lit("category"))
-        .otherwise(F.lit("province"))
-        .alias("metric"),
-        F.when(F.col("_level") == 3, F.lit("all"))
-        .when(F.col("_level") == 1, F.col("category"))
-        .otherwise(F.col("province"))
-        .alias("name"),
-        "orders",
-        "amount",
-    )
-
-
 def add_increments(previous: DataFrame, increments: DataFrame) -> DataFrame:
     """The new cumulative snapshot: previous values plus this batch's increments."""
     both = previous.select("metric", "name", "orders", "amount").unionByName(
@@ -142,18 +114,5 @@ def final_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 
-def _metrics_sql() -> str:
-    from quarry.operators.enrich import LOCATED_ORACLE, RULES_CTES
-    from quarry.operators.orders import ORDERS_ORACLE
-
-    return ORDERS_ORACLE + RULES_CTES + LOCATED_ORACLE + """
-SELECT 'total' AS metric, 'all' AS name, count(*) AS orders, CAST(sum(amount) AS DECIMAL(18,2)) AS amount FROM located
-UNION ALL
-SELECT 'category', category, count(*), CAST(sum(amount) AS DECIMAL(18,2)) FROM located GROUP BY category
-UNION ALL
-SELECT 'province', province, count(*), CAST(sum(amount) AS DECIMAL(18,2)) FROM located GROUP BY province
-"""
-
-
-# Final cumulative order metrics, for checking order_stream_metrics.
-ORDER_STREAM_METRICS_SQL = _metrics_sql()
+# Final cumulative order metrics equal the batch metrics over the whole topic; for checking order_stream_metrics.
+ORDER_STREAM_METRICS_SQL = ORDER_METRICS_SQL

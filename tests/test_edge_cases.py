@@ -282,3 +282,49 @@ def test_lists_with_negative_and_large_sequence_numbers(spark):
     assert [(r.position, r.value) for r in keyed.ordered_lists(w, width=4).orderBy("position").collect()] == [
         (0, "z"), (1, "y"), (2, "x")
     ]
+
+
+def test_read_delimited_binds_types_by_position(spark):
+    from pyspark.sql import types as T
+
+    from quarry.sources.text import read_delimited, read_named_columns
+
+    lines = spark.createDataFrame([("alice| 13 |x|extra",), ("bob|n/a",), ("",)], "line string")
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("age", T.IntegerType())])
+    got = [tuple(r) for r in read_delimited(lines, schema, "|").collect()]
+    assert got == [("alice", 13, 4), ("bob", None, 2), ("", None, 1)]
+    named = read_named_columns(lines, ["a", "b"], "|").collect()
+    assert [tuple(r) for r in named] == [("alice", "13"), ("bob", "n/a"), ("", None)]
+
+
+class _FakeStore:
+    """An in-memory stand-in for a Redis-style client, made up for the test."""
+
+    def __init__(self):
+        self.values, self.hashes, self.zsets = {}, {}, {}
+
+    def set(self, k, v):
+        self.values[k] = v
+
+    def hset(self, k, f, v):
+        self.hashes.setdefault(k, {})[f] = v
+
+    def zadd(self, k, mapping):
+        self.zsets.setdefault(k, {}).update(mapping)
+
+
+def test_metric_commands_are_absolute_and_idempotent(spark):
+    from quarry.sources.kvstore import metric_commands, send_commands
+
+    metrics = spark.createDataFrame(
+        [("total", "all", 3, 30.5), ("category", "toys", 2, 20.0), ("province", "unknown", 1, 10.5)],
+        "metric string, name string, orders bigint, amount double",
+    ).withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+    rows = metric_commands(metrics).collect()
+    store = _FakeStore()
+    assert send_commands(rows, store) == 6
+    send_commands(rows, store)
+    assert store.values == {"orders:total_orders": "3", "orders:total_volume": "30.50"}
+    assert store.hashes["orders:category_orders"] == {"toys": "2"}
+    assert store.zsets["orders:category_volume"] == {"toys": 20.0}
+    assert store.hashes["orders:province_volume"] == {"unknown": "10.50"}

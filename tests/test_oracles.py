@@ -37,6 +37,7 @@ CASES = [
     (p_orders.locate_ip, orders.LOCATE_IP_SQL),
     (p_orders.orders_by_province, orders.ORDERS_BY_PROVINCE_SQL),
     (p_orders.publish_order_records, orders.PUBLISH_ORDER_RECORDS_SQL),
+    (p_orders.order_metrics, orders.ORDER_METRICS_SQL),
     (p_clicks.drop_blacklisted, clicks.DROP_BLACKLISTED_SQL),
     (p_clicks.billable_clicks_by_ad, clicks.BILLABLE_CLICKS_BY_AD_SQL),
     (p_keyed.latest_by_key, keyed.LATEST_BY_KEY_SQL),
