@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.operators.positions import positions_within_groups
 
@@ -46,7 +45,7 @@ def lookup_keys(spark: SparkSession, writes: DataFrame, wanted: list[str]) -> Da
     The wanted keys are a short parameter: they filter the log at the scan and
     are broadcast to the join.
     """
-    wanted_df = spark.createDataFrame([(k,) for k in wanted], T.StructType([T.StructField("key", T.StringType())]))
+    wanted_df = spark.range(1).select(F.explode(F.array(*[F.lit(k) for k in wanted])).alias("key"))
     current = (
         writes.where((F.col("op") == "set") & F.col("key").isin(list(wanted)))
         .groupBy("key")

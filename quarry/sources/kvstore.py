@@ -19,21 +19,30 @@ def metric_commands(metrics: DataFrame, prefix: str = "orders") -> DataFrame:
     """Order metrics ``(metric, name, orders, amount)`` as serving-store writes.
 
     The total becomes two plain values, categories a hash of order counts and
-    a sorted set scored by turnover, provinces two hashes.
+    a sorted set scored by turnover, provinces two hashes. Each metric row
+    expands into its two writes in one pass.
     """
-    m = metrics.select("metric", "name", F.col("orders").cast("string").alias("o"), F.col("amount").cast("string").alias("a"))
-    total = m.where(F.col("metric") == "total")
-    category = m.where(F.col("metric") == "category")
-    province = m.where(F.col("metric") == "province")
+    orders_txt = F.col("orders").cast("string")
+    amount_txt = F.col("amount").cast("string")
     none = F.lit(None).cast("string")
-    return (
-        total.select(F.lit("set").alias("command"), F.lit(f"{prefix}:total_orders").alias("key"), none.alias("field"), F.col("o").alias("value"))
-        .unionByName(total.select(F.lit("set").alias("command"), F.lit(f"{prefix}:total_volume").alias("key"), none.alias("field"), F.col("a").alias("value")))
-        .unionByName(category.select(F.lit("hset").alias("command"), F.lit(f"{prefix}:category_orders").alias("key"), F.col("name").alias("field"), F.col("o").alias("value")))
-        .unionByName(category.select(F.lit("zadd").alias("command"), F.lit(f"{prefix}:category_volume").alias("key"), F.col("name").alias("field"), F.col("a").alias("value")))
-        .unionByName(province.select(F.lit("hset").alias("command"), F.lit(f"{prefix}:province_orders").alias("key"), F.col("name").alias("field"), F.col("o").alias("value")))
-        .unionByName(province.select(F.lit("hset").alias("command"), F.lit(f"{prefix}:province_volume").alias("key"), F.col("name").alias("field"), F.col("a").alias("value")))
+
+    def write(command: str, key: str, field, value):
+        return F.struct(
+            F.lit(command).alias("command"), F.lit(f"{prefix}:{key}").alias("key"),
+            field.alias("field"), value.alias("value"),
+        )
+
+    writes = (
+        F.when(F.col("metric") == "total", F.array(
+            write("set", "total_orders", none, orders_txt), write("set", "total_volume", none, amount_txt)))
+        .when(F.col("metric") == "category", F.array(
+            write("hset", "category_orders", F.col("name"), orders_txt),
+            write("zadd", "category_volume", F.col("name"), amount_txt)))
+        .when(F.col("metric") == "province", F.array(
+            write("hset", "province_orders", F.col("name"), orders_txt),
+            write("hset", "province_volume", F.col("name"), amount_txt)))
     )
+    return metrics.select(F.inline(writes))
 
 
 def send_commands(rows: Iterable[Row], client: Any, flush_every: int = 500) -> int:
