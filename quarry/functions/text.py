@@ -37,10 +37,19 @@ def parse_ymd(c: str | Column) -> Column:
     return F.when(c.rlike(YMD_DATE), F.try_to_date(c, "yyyy-M-d"))
 
 
-def tokens(c: str | Column) -> Column:
+def tokens(c: str | Column, keep_empty: bool = False) -> Column:
     """Words of a line split on the space character only, empty tokens dropped.
 
     Tabs, newlines, case and punctuation stay inside the tokens. A null line
-    gives a null array, which explodes to nothing.
+    gives a null array, which explodes to nothing. With ``keep_empty`` the
+    split follows the JVM's ``String.split(" ")``: inner and leading empty
+    tokens stay, trailing ones go, an empty line is one empty token and a
+    line of spaces has none.
     """
-    return F.filter(F.split(_col(c), " ", -1), lambda t: t != F.lit(""))
+    c = _col(c)
+    if not keep_empty:
+        return F.filter(F.split(c, " ", -1), lambda t: t != F.lit(""))
+    stripped = F.regexp_replace(c, " +$", "")
+    return F.when(c == F.lit(""), F.array(F.lit(""))).when(stripped == F.lit(""), F.array().cast("array<string>")).otherwise(
+        F.split(stripped, " ", -1)
+    )

@@ -157,6 +157,16 @@ def ordered_lists(writes: DataFrame, width: int = 1 << 16) -> DataFrame:
     )
 
 
+def list_range(lists: DataFrame, start: int, stop: int) -> DataFrame:
+    """Elements at positions ``start..stop`` (both included) of every list.
+
+    Negative positions count from the tail, -1 being the last element.
+    """
+    lo = F.lit(start) if start >= 0 else F.col("length") + F.lit(start)
+    hi = F.lit(stop) if stop >= 0 else F.col("length") + F.lit(stop)
+    return lists.where(F.col("position").between(lo, hi))
+
+
 _SETS = """
 WITH so AS (
   SELECT key, value, arg_max(op, seq) AS last_op FROM keyed_writes WHERE op IN ('sadd', 'srem') GROUP BY key, value

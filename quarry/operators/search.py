@@ -64,17 +64,31 @@ def _allowed(column: str, values: list[str]) -> Column:
     return F.col(column).isin(list(values))
 
 
+# Lists up to this length become IN predicates; longer ones a broadcast semi join.
+IN_LIST_MAX = 1000
+
+
 def filter_allowed(searches: DataFrame, allowed: dict[str, list[str]] | None = None) -> DataFrame:
     """Rows whose every listed column holds one of its allowed values (exact match).
 
-    An empty list keeps nothing. The lists are short parameters, so they
-    become ``IN`` predicates that Spark evaluates inside generated code.
+    An empty list keeps nothing. Short lists become ``IN`` predicates that
+    Spark evaluates inside generated code (and pushes into scans); a long
+    list becomes a one-column table joined with ``left_semi``.
     """
     allowed = DEFAULT_ALLOWED if allowed is None else allowed
     cond = F.lit(True)
+    long_lists = {}
     for column, values in allowed.items():
-        cond = cond & _allowed(column, values)
-    return searches.where(cond)
+        if len(values) > IN_LIST_MAX:
+            long_lists[column] = values
+        else:
+            cond = cond & _allowed(column, values)
+    out = searches.where(cond)
+    spark = searches.sparkSession
+    for column, values in long_lists.items():
+        table = spark.createDataFrame([(v,) for v in dict.fromkeys(values)], f"{column} string")
+        out = out.join(F.broadcast(table), column, "left_semi")
+    return out
 
 
 def keyword_uv(searches: DataFrame) -> DataFrame:

@@ -92,6 +92,13 @@ def bind_json_lines(lines: DataFrame, schema: T.StructType, column: str = "line"
     return parsed.select(F.col("_line"), accepted.alias("_accepted"), *cols)
 
 
+def read_json_as(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """JSON-lines files bound to ``schema``: (accepted records, rejected lines)."""
+    bound = bind_json_lines(read_lines(spark, path), schema)
+    accepted = check_required(bound.where("_accepted").select(*schema.fieldNames()), schema.fieldNames())
+    return accepted, bound.where(~F.col("_accepted")).select(F.col("_line").alias("line"))
+
+
 def check_required(df: DataFrame, required: list[str]) -> DataFrame:
     """Fail early when a schema lacks a required column."""
     missing = [c for c in required if c not in df.columns]

@@ -49,11 +49,21 @@ def rows_of_latest_batch(batches: DataFrame, group: list[str]) -> DataFrame:
     )
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
-    """Start ``writer`` with its checkpoint; with ``trigger_once`` process what is available and stop."""
+def run_until_caught_up(
+    writer: DataStreamWriter, checkpoint: str, trigger_once: bool = True, interval: str | None = None
+) -> StreamingQuery:
+    """Start ``writer`` with its checkpoint.
+
+    With ``trigger_once`` (the default) it processes what is available, in
+    rate-limited batches, and stops; otherwise it keeps running, a batch
+    every ``interval`` (e.g. ``"3 seconds"``) when given, and the caller
+    owns the returned query.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger_once:
         writer = writer.trigger(availableNow=True)
+    elif interval is not None:
+        writer = writer.trigger(processingTime=interval)
     query = writer.start()
     if trigger_once:
         query.awaitTermination()

@@ -328,3 +328,24 @@ def test_metric_commands_are_absolute_and_idempotent(spark):
     assert store.hashes["orders:category_orders"] == {"toys": "2"}
     assert store.zsets["orders:category_volume"] == {"toys": 20.0}
     assert store.hashes["orders:province_volume"] == {"unknown": "10.50"}
+
+
+def test_tokens_keeping_empty_follow_jvm_split(spark):
+    df = spark.createDataFrame([(" a  b ",), ("",), ("   ",), ("a",)], "v string")
+    got = [r.t for r in df.select(tokens("v", keep_empty=True).alias("t")).collect()]
+    assert got == [["", "a", "", "b"], [""], [], ["a"]]
+
+
+def test_long_allow_list_uses_a_semi_join(spark):
+    lines = spark.createDataFrame(
+        [("2025-1-7,u1,k,harbourton,android,1.0",), ("2025-1-7,u2,k,elsewhere,android,1.0",)], "line string"
+    )
+    cities = ["harbourton"] + [f"c{i}" for i in range(2000)]
+    kept = search.filter_allowed(search.accepted_searches(lines), {"city": cities, "platform": ["android"]})
+    assert [r.user_id for r in kept.collect()] == ["u1"]
+
+
+def test_list_range_counts_negative_positions_from_the_tail(spark):
+    w = _writes(spark, [(i, "rpush", "l", None, v, None) for i, v in enumerate("abcde")])
+    lists = keyed.ordered_lists(w)
+    assert [r.value for r in keyed.list_range(lists, 1, -2).orderBy("position").collect()] == ["b", "c", "d"]

@@ -166,3 +166,25 @@ def test_word_sink_stores_each_batch_once_with_its_offsets(spark, tmp_path):
     assert sorted((r.word, r["count"]) for r in word_sink.stored_word_counts(spark, out).collect()) == sorted(
         (r.word, r["count"]) for r in word_count(_records(spark, rows)).collect()
     )
+
+
+@pytest.mark.parametrize("slices", [1, 2, 5])
+def test_stream_totals_equal_batch_totals_for_any_batching(spark, tmp_path, slices):
+    import random
+
+    rnd = random.Random(slices)
+    vocab = ["a", "B", "b", "é", "x\ty", "", " "]
+    rows = []
+    for i in range(60):
+        line = " ".join(rnd.choice(vocab) for _ in range(rnd.randint(0, 6)))
+        rows.append(("words", i % 3, 100 + i, _ts("2025-01-01 00:00:00"), None, line if i % 11 else None))
+    records = _records(spark, rows + rows[:7])  # archived copies of a few records
+    landing = str(tmp_path / "landing")
+    stage_replay(records, landing, slices, files_per_slice=1)
+    out = str(tmp_path / "totals")
+    run_until_caught_up(s_words.running_totals_writer(read_landing(spark, landing, 1), out, topic=None), str(tmp_path / "ck"))
+    snapshots = spark.read.parquet(out)
+    last = snapshots.agg(F.max("batch_id")).first()[0]
+    got = sorted((r.word, r["count"]) for r in snapshots.where(F.col("batch_id") == last).collect())
+    want = sorted((r.word, r["count"]) for r in word_count(_records(spark, rows)).collect())
+    assert got == want
