@@ -27,14 +27,17 @@ def positions_within_groups(
     size: str | None = None,
     width: int = 1 << 16,
     tiers: list[str] | None = None,
+    order_by: list | None = None,
 ) -> DataFrame:
     """Add ``position`` (0-based) and optionally the group ``size``.
 
-    Rows are ordered by the ``tiers`` columns (few distinct values, e.g. a
-    side of a list), then by ``order_key``, an integer column unique within
-    each group and tier.
+    Rows are ordered by the ``tiers`` columns (e.g. a side of a list), then
+    by ``order_key``, an integer column. When ``order_key`` is not unique,
+    ``order_by`` gives the exact order inside a bucket; it must agree with
+    ``order_key`` (rows with a smaller key come first).
     """
     tiers = list(tiers or [])
+    order_by = list(order_by) if order_by else [order_key]
     bucketed = df.withColumn("_bucket", F.floor(F.col(order_key) / F.lit(width)))
     counts = bucketed.groupBy(*group, *tiers, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy(*tiers, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -42,9 +45,18 @@ def positions_within_groups(
     if size is not None:
         starts = starts.withColumn(size, F.sum("_n").over(Window.partitionBy(*group)))
     starts = starts.drop("_n")
-    in_bucket = Window.partitionBy(*group, *tiers, "_bucket").orderBy(order_key)
+    in_bucket = Window.partitionBy(*group, *tiers, "_bucket").orderBy(*order_by)
     return (
         bucketed.join(broadcast_if_small(starts, BUCKET_ROWS), [*group, *tiers, "_bucket"])
         .withColumn(position, (F.col("_start") + F.row_number().over(in_bucket) - 1).cast("int"))
         .drop("_bucket", "_start")
     )
+
+
+def text_order_key(c: str) -> F.Column:
+    """A bigint that orders like the text's first seven UTF-8 bytes (code-point order).
+
+    Texts sharing those bytes get the same key; ``order_by`` then decides.
+    """
+    head = F.hex(F.substring(F.encode(F.col(c), "UTF-8"), 1, 7))
+    return F.conv(F.rpad(head, 14, "0"), 16, 10).cast("bigint")

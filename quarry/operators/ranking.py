@@ -7,10 +7,11 @@ are dropped. Text is exact, so ``physics`` and ``Physics`` are different.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import field, fields
+from quarry.operators.ranks import dense_rank_within, rank_within, row_number_within
 
 
 def parse_votes(lines: DataFrame, column: str = "line") -> DataFrame:
@@ -26,24 +27,19 @@ def pair_counts(votes: DataFrame) -> DataFrame:
     return votes.groupBy("subject", "teacher").agg(F.count(F.lit(1)).alias("counts"))
 
 
-def _by_counts():
-    return Window.partitionBy("subject").orderBy(F.col("counts").desc())
-
-
 def dense_rank_in_group(counts: DataFrame) -> DataFrame:
     """Ties share a rank and the next rank follows without a gap."""
-    return counts.withColumn("rank", F.dense_rank().over(_by_counts()))
+    return dense_rank_within(counts, ["subject"], "counts")
 
 
 def rank_in_group(counts: DataFrame) -> DataFrame:
     """Ties share a rank and leave a gap after them."""
-    return counts.withColumn("rank", F.rank().over(_by_counts()))
+    return rank_within(counts, ["subject"], "counts")
 
 
 def row_number_in_group(counts: DataFrame) -> DataFrame:
     """Every teacher gets its own position; ties go by teacher name."""
-    w = Window.partitionBy("subject").orderBy(F.col("counts").desc(), F.col("teacher").asc())
-    return counts.withColumn("rank", F.row_number().over(w))
+    return row_number_within(counts, ["subject"], "counts", "teacher")
 
 
 _ORACLE_COUNTS = """

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import field, fields, parse_ymd
+from quarry.operators.ranks import row_number_within
 
 SEARCH_FIELDS = ["date", "user_id", "keyword", "city", "platform", "version"]
 
@@ -108,9 +109,13 @@ def keyword_uv_approx(searches: DataFrame, rsd: float = 0.02) -> DataFrame:
 
 
 def rank_keywords(uv: DataFrame) -> DataFrame:
-    """Number each day's keywords 1, 2, ... from least to most searched, ties by keyword."""
-    w = Window.partitionBy("date").orderBy(F.col("uv").asc(), F.col("keyword").asc())
-    return uv.withColumn("rank", F.row_number().over(w))
+    """Number each day's keywords 1, 2, ... from least to most searched, ties by keyword.
+
+    Computed from per-day counts of each uv value and bucketed positions
+    inside ties, so a day with millions of keywords is numbered by many
+    tasks rather than sorted by one.
+    """
+    return row_number_within(uv, ["date"], "uv", "keyword", descending=False).select("date", "keyword", "uv", "rank")
 
 
 def top_keywords(uv: DataFrame, n: int = 2) -> DataFrame:

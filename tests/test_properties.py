@@ -88,3 +88,31 @@ def test_top_n_limits_each_group_before_the_shuffle(spark, sf_dir):
 
     for job in (keyed.leaderboard_slice, search.top_keywords):
         assert "WindowGroupLimit" in _plan(job(spark, sf_dir)), job.__name__
+
+
+@SETTINGS
+@given(
+    rows=st.lists(
+        st.tuples(st.sampled_from(["g1", "g2"]), st.text(min_size=0, max_size=10), st.integers(0, 4)),
+        min_size=1,
+        max_size=50,
+        unique_by=lambda t: (t[0], t[1]),
+    ),
+    descending=st.booleans(),
+)
+def test_level_rankings_equal_window_rankings(spark, rows, descending):
+    from quarry.operators.ranks import dense_rank_within, rank_within, row_number_within
+
+    df = spark.createDataFrame(rows, "g string, name string, v bigint")
+    order = F.col("v").desc() if descending else F.col("v").asc()
+    w = Window.partitionBy("g").orderBy(order)
+    want = df.select(
+        "g", "name",
+        F.rank().over(w).alias("r"), F.dense_rank().over(w).alias("d"),
+        F.row_number().over(Window.partitionBy("g").orderBy(order, F.col("name"))).alias("n"),
+    )
+    want = {(r.g, r.name): (r.r, r.d, r.n) for r in want.collect()}
+    r = {(x.g, x.name): x.rank for x in rank_within(df, ["g"], "v", descending).collect()}
+    d = {(x.g, x.name): x.rank for x in dense_rank_within(df, ["g"], "v", descending).collect()}
+    n = {(x.g, x.name): x.rank for x in row_number_within(df, ["g"], "v", "name", descending, width=1 << 40).collect()}
+    assert {k: (r[k], d[k], n[k]) for k in want} == want
