@@ -22,11 +22,12 @@ BLOCKED_ROWS = 5_000_000
 
 def parse_clicks(records: DataFrame) -> DataFrame:
     """Click records with ``user_id`` (null when the line has no field 1) and ``ad_id``."""
-    parts = fields("value", " ")
-    return records.select(
-        "*",
-        F.when(F.size(parts) >= 2, field(parts, 1)).alias("user_id"),
-        F.when(F.size(parts) >= 3, field(parts, 2)).alias("ad_id"),
+    parts = F.col("_f")
+    return (
+        records.withColumn("_f", fields("value", " "))
+        .withColumn("user_id", F.when(F.size(parts) >= 2, field(parts, 1)))
+        .withColumn("ad_id", F.when(F.size(parts) >= 3, field(parts, 2)))
+        .drop("_f")
     )
 
 

@@ -21,7 +21,8 @@ RULE_ROWS = 5_000_000
 
 
 def _classify_rules(lines: DataFrame, column: str = "line") -> DataFrame:
-    parts = fields(column, "|")
+    lines = lines.withColumn("_f", fields(column, "|"))
+    parts = F.col("_f")
     start_txt = F.trim(field(parts, 2))
     end_txt = F.trim(field(parts, 3))
     reason = (

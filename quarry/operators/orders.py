@@ -24,13 +24,14 @@ def classify_orders(records: DataFrame) -> DataFrame:
 
     Reasons: ``null_value``, ``too_few_fields``, ``bad_amount``.
     """
-    parts = fields("value", " ")
+    staged = records.withColumn("_f", fields("value", " "))
+    parts = F.col("_f")
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(F.size(parts) < 5, F.lit("too_few_fields"))
         .when(~is_plain_decimal(field(parts, 4)), F.lit("bad_amount"))
     )
-    return records.select(
+    return staged.select(
         "topic",
         "partition",
         "offset",
@@ -38,7 +39,7 @@ def classify_orders(records: DataFrame) -> DataFrame:
         "key",
         "value",
         *[field(parts, i).alias(name) for i, name in enumerate(ORDER_FIELDS)],
-        F.expr(f"try_cast(get(split(value, ' ', -1), 4) AS {MONEY})").alias("amount"),
+        field(parts, 4).try_cast(MONEY).alias("amount"),
         reason.alias("reason"),
     )
 

@@ -38,7 +38,8 @@ def positions_within_groups(
     """
     tiers = list(tiers or [])
     order_by = list(order_by) if order_by else [order_key]
-    bucketed = df.withColumn("_bucket", F.floor(F.col(order_key) / F.lit(width)))
+    # integer division: exact for 64-bit keys and never decreasing as the key grows
+    bucketed = df.withColumn("_bucket", F.expr(f"`{order_key}` div {int(width)}"))
     counts = bucketed.groupBy(*group, *tiers, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy(*tiers, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))

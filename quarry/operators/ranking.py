@@ -15,9 +15,10 @@ from quarry.operators.ranks import dense_rank_within, rank_within, row_number_wi
 
 
 def parse_votes(lines: DataFrame, column: str = "line") -> DataFrame:
-    parts = fields(column, " ")
+    parts = F.col("_f")
     return (
-        lines.select(field(parts, 0).alias("subject"), field(parts, 1).alias("teacher"))
+        lines.select(fields(column, " ").alias("_f"))
+        .select(field(parts, 0).alias("subject"), field(parts, 1).alias("teacher"))
         .where(F.col("teacher").isNotNull() & (F.col("subject") != "") & (F.col("teacher") != ""))
     )
 

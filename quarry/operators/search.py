@@ -27,24 +27,27 @@ def parse_search_log(lines: DataFrame, column: str = "line") -> DataFrame:
     """Every input line with ``status`` (ok or rejected), ``reason`` and its typed fields.
 
     Rejected lines keep their text and null fields; the first reason that
-    applies wins: ``too_few_fields``, ``empty_user``, ``bad_date``.
+    applies wins: ``too_few_fields``, ``empty_user``, ``bad_date``. Each
+    line is split once; the fields are read from the array.
     """
-    line = F.col(column)
-    parts = fields(line, ",")
-    date = parse_ymd(field(parts, 0))
+    staged = lines.select(F.col(column).alias("line"), fields(column, ",").alias("_f")).withColumn(
+        "_date", parse_ymd(field(F.col("_f"), 0))
+    )
+    parts = F.col("_f")
     reason = (
-        F.when(line.isNull() | (F.size(parts) < 6), F.lit("too_few_fields"))
+        F.when(F.col("line").isNull() | (F.size(parts) < 6), F.lit("too_few_fields"))
         .when(field(parts, 1) == "", F.lit("empty_user"))
-        .when(date.isNull(), F.lit("bad_date"))
+        .when(F.col("_date").isNull(), F.lit("bad_date"))
     )
-    ok = reason.isNull()
-    typed = [F.when(ok, date).alias("date")] + [
+    judged = staged.withColumn("reason", reason)
+    ok = F.col("reason").isNull()
+    typed = [F.when(ok, F.col("_date")).alias("date")] + [
         F.when(ok, field(parts, i)).alias(name) for i, name in enumerate(SEARCH_FIELDS) if i > 0
     ]
-    return lines.select(
+    return judged.select(
         F.when(ok, F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
-        reason.alias("reason"),
-        line.alias("line"),
+        "reason",
+        "line",
         *typed,
     )
 
