@@ -75,3 +75,16 @@ def test_job_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
     """The same over a small copy of the tables with nulls, repeated rows and repeated keys."""
     result = job(spark, odd_dir)
     assert_same_rows([tuple(r) for r in result.collect()], duck_odd.execute(sql).fetchall())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_approximate_uv_stays_within_its_error_bound(spark, duck, folder):
+    import os
+
+    from tests.conftest import data_root
+
+    approx = {(r.date, r.keyword): r.uv for r in p_search.keyword_uv_approx(spark, os.path.join(data_root(), folder)).collect()}
+    exact = {(r.date, r.keyword): r.uv for r in p_search.keyword_uv(spark, os.path.join(data_root(), folder)).collect()}
+    assert approx.keys() == exact.keys()
+    for k, e in exact.items():
+        assert approx[k] >= 1 and abs(approx[k] - e) <= max(1, 0.15 * e), (k, approx[k], e)
