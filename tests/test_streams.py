@@ -188,3 +188,18 @@ def test_stream_totals_equal_batch_totals_for_any_batching(spark, tmp_path, slic
     got = sorted((r.word, r["count"]) for r in snapshots.where(F.col("batch_id") == last).collect())
     want = sorted((r.word, r["count"]) for r in word_count(_records(spark, rows)).collect())
     assert got == want
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (streams.stream_running_totals, s_words.STREAM_RUNNING_TOTALS_SQL),
+        (streams.stream_drop_blacklisted, s_clicks.STREAM_DROP_BLACKLISTED_SQL),
+        (streams.order_stream_metrics, s_orders.ORDER_STREAM_METRICS_SQL),
+        (streams.word_counts_to_table, word_sink.WORD_COUNTS_TO_TABLE_SQL),
+    ],
+    ids=lambda x: getattr(x, "__name__", "sql"),
+)
+def test_stream_final_result_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
+    result = job(spark, odd_dir)
+    assert_same_rows([tuple(r) for r in result.collect()], duck_odd.execute(sql).fetchall())
