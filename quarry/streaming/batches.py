@@ -70,3 +70,10 @@ def run_until_caught_up(
         if query.exception() is not None:
             raise RuntimeError(str(query.exception()))
     return query
+
+
+def console_writer(stream: DataFrame, rows: int = 20, mode: str = "append") -> DataStreamWriter:
+    """Print the first ``rows`` rows of every micro-batch (a preview for development)."""
+    return stream.writeStream.format("console").outputMode(mode).option("numRows", str(rows)).option(
+        "truncate", "false"
+    )

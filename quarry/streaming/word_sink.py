@@ -10,6 +10,8 @@ Empty batches store nothing. A stopped job resumes from the stored offsets
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -31,14 +33,24 @@ def batch_rows(batch: DataFrame) -> DataFrame:
     )
 
 
-def word_counts_writer(records: DataFrame, out: str) -> DataStreamWriter:
-    """Store each non-empty batch's counts with its offset JSON and write time."""
+def word_counts_writer(
+    records: DataFrame, out: str, on_stored: Callable[[int], None] | None = None
+) -> DataStreamWriter:
+    """Store each non-empty batch's counts with its offset JSON and write time.
+
+    ``on_stored(batch_id)`` runs after a batch is stored, e.g. to report
+    progress.
+    """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        if not batch.isEmpty():
-            write_batch(batch_rows(batch), out, batch_id)
-        batch.unpersist()
+        try:
+            if not batch.isEmpty():
+                write_batch(batch_rows(batch), out, batch_id)
+                if on_stored is not None:
+                    on_stored(batch_id)
+        finally:
+            batch.unpersist()
 
     return records.writeStream.foreachBatch(per_batch)
 

@@ -203,3 +203,45 @@ def test_stream_totals_equal_batch_totals_for_any_batching(spark, tmp_path, slic
 def test_stream_final_result_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
     result = job(spark, odd_dir)
     assert_same_rows([tuple(r) for r in result.collect()], duck_odd.execute(sql).fetchall())
+
+
+def test_word_sink_crash_after_store_then_restart_stores_each_batch_once(spark, tmp_path):
+    rows = [("words", 0, i, _ts("2025-01-01 00:00:01"), None, f"w{i % 3} x") for i in range(9)]
+    landing = str(tmp_path / "landing")
+    stage_replay(_records(spark, rows), landing, 3, files_per_slice=1)
+    out = str(tmp_path / "out")
+    ck = str(tmp_path / "ck")
+    crashed = []
+
+    def crash_once(batch_id):
+        if batch_id == 1 and not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("simulated crash after batch 1 was stored")
+
+    with pytest.raises(Exception):
+        run_until_caught_up(word_sink.word_counts_writer(read_landing(spark, landing, 1), out, crash_once), ck)
+    run_until_caught_up(word_sink.word_counts_writer(read_landing(spark, landing, 1), out, crash_once), ck)
+    stored = spark.read.parquet(out)
+    assert sorted(r.batch_id for r in stored.select("batch_id").distinct().collect()) == [0, 1, 2]
+    totals = sorted((r.word, r["count"]) for r in word_sink.stored_word_counts(spark, out).collect())
+    assert totals == [("w0", 3), ("w1", 3), ("w2", 3), ("x", 9)]
+
+
+def test_sliding_counts_with_a_watermark_emit_final_windows_once(spark, tmp_path):
+    rows = [
+        ("w", 0, 0, _ts("2025-01-01 00:00:01"), None, "a b"),
+        ("w", 0, 1, _ts("2025-01-01 00:00:07"), None, "a"),
+        ("w", 0, 2, _ts("2025-01-01 00:10:00"), None, "c"),
+    ]
+    landing = str(tmp_path / "landing")
+    stage_replay(_records(spark, rows), landing, 3, files_per_slice=1)
+    counts, hot = str(tmp_path / "counts"), str(tmp_path / "hot")
+    writer = s_words.sliding_counts_writer(
+        spark, read_landing(spark, landing, 1), counts, hot, watermark="1 minute", topic=None
+    )
+    run_until_caught_up(writer, str(tmp_path / "ck"))
+    got = spark.read.parquet(counts)
+    # windows up to 00:00:25 are final once the watermark passes them; each is stored once
+    assert got.groupBy("window_start", "word").count().where("count > 1").count() == 0
+    first = {(r.window_start.second, r.word): r["count"] for r in got.where("window_start < '2025-01-01 00:01:00'").collect()}
+    assert first[(0, "a")] == 2 and first[(0, "b")] == 1 and first[(5, "a")] == 1 and (5, "b") not in first
