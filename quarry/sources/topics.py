@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.joins import broadcast_if_small
+
 RECORD_KEY = ["topic", "partition", "offset"]
 
 TOPIC_RECORD = T.StructType(
@@ -87,13 +89,12 @@ def stage_replay(records: DataFrame, landing_dir: str, batches: int, files_per_s
     trigger sees one slice per micro-batch. Returns the slice folders.
     """
     recs = distinct_records(records)
-    # one row per topic partition: bounded by the topic's partition count
     bounds = recs.groupBy("topic", "partition").agg(
         F.min("offset").alias("_lo"), F.max("offset").alias("_hi")
     )
     span = F.col("_hi") - F.col("_lo") + F.lit(1)
     sliced = (
-        recs.join(F.broadcast(bounds), ["topic", "partition"])
+        recs.join(broadcast_if_small(bounds), ["topic", "partition"])
         .withColumn(
             "_slice",
             F.least(

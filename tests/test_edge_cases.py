@@ -349,3 +349,20 @@ def test_list_range_counts_negative_positions_from_the_tail(spark):
     w = _writes(spark, [(i, "rpush", "l", None, v, None) for i, v in enumerate("abcde")])
     lists = keyed.ordered_lists(w)
     assert [r.value for r in keyed.list_range(lists, 1, -2).orderBy("position").collect()] == ["b", "c", "d"]
+
+
+def test_broadcast_only_below_both_bounds(spark):
+    from quarry.operators.joins import broadcast_if_small
+
+    def hinted(df):
+        import io, contextlib
+
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain(True)
+        return "broadcast" in out.getvalue().lower()
+
+    small = spark.range(10).select(F.col("id").cast("string").alias("s"))
+    assert hinted(broadcast_if_small(small, max_rows=10, max_bytes=100))
+    assert not hinted(broadcast_if_small(small, max_rows=9))
+    assert not hinted(broadcast_if_small(small, max_rows=10, max_bytes=5))
