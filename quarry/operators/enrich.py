@@ -76,12 +76,22 @@ def read_ip_ranges(lines: DataFrame, column: str = "line") -> DataFrame:
     return rules
 
 
+# Smallest bucket width (as a bit shift) allowed: the bucket table then has
+# at most (number of rules + 2**(32 - shift)) rows for non-overlapping rules.
+MIN_SHIFT = 12
+
+
 def rule_buckets(rules: DataFrame, shift: int = 16) -> DataFrame:
     """Every rule listed under each ``2**shift``-wide address bucket it touches.
 
-    Broadcast when small enough (the check reads at most the bound);
-    otherwise left for a shuffle join on the bucket.
+    Rules do not overlap, so a bucket is shared only by the rules that start
+    or end inside it, and the table has at most ``rules + 2**(32 - shift)``
+    rows (65,536 plus the rules at the default shift). Broadcast when small
+    enough (the check reads at most the bound); otherwise left for a
+    shuffle join on the bucket.
     """
+    if not MIN_SHIFT <= shift <= 32:
+        raise ValueError(f"shift must be between {MIN_SHIFT} and 32, got {shift}")
     buckets = rules.select(
         F.col("start_ip").alias("_start"),
         F.col("end_ip").alias("_end"),

@@ -9,11 +9,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(app: str = "quarry", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(
+    app: str = "quarry", cores: str = "*", shuffle_partitions: int = 8, driver_memory: str = "4g"
+) -> SparkSession:
     """A local session for development and tests: UTC, adaptive execution, no UI."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))

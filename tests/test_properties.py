@@ -30,7 +30,7 @@ def _dotted(n):
 
 
 @SETTINGS
-@given(data=rules_and_addresses(), shift=st.sampled_from([8, 16, 24]))
+@given(data=rules_and_addresses(), shift=st.sampled_from([12, 16, 24]))
 def test_bucketed_range_lookup_equals_brute_force(spark, data, shift):
     rules, numbers = data
     rules_df = spark.createDataFrame(rules, "start_ip bigint, end_ip bigint, province string")
