@@ -366,3 +366,32 @@ def test_broadcast_only_below_both_bounds(spark):
     assert hinted(broadcast_if_small(small, max_rows=10, max_bytes=100))
     assert not hinted(broadcast_if_small(small, max_rows=9))
     assert not hinted(broadcast_if_small(small, max_rows=10, max_bytes=5))
+
+
+def test_json_files_and_line_streams(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from quarry.sources.text import read_json_as, read_line_stream
+    from quarry.streaming.batches import run_until_caught_up, write_batch
+
+    folder = tmp_path / "json"
+    folder.mkdir()
+    # made-up employee lines for the test
+    (folder / "a.json").write_text('{"name": "A", "age": 3}\nnot json\n{"name": "B", "age": "4"}\n', encoding="utf-8")
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("age", T.LongType())])
+    accepted, rejected = read_json_as(spark, str(folder), schema)
+    assert sorted(tuple(r) for r in accepted.collect()) == [("A", 3), ("B", None)]
+    assert [r.line for r in rejected.collect()] == ["not json"]
+
+    out = str(tmp_path / "lines")
+    stream = read_line_stream(spark, str(folder), files_per_trigger=1)
+    run_until_caught_up(stream.writeStream.foreachBatch(lambda df, i: write_batch(df, out, i)), str(tmp_path / "ck"))
+    assert spark.read.parquet(out).count() == 3
+
+
+def test_checkpoint_root_comes_from_the_session(spark):
+    from quarry.session import checkpoint_root, scratch_path
+
+    root = checkpoint_root(spark)
+    assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    assert scratch_path(spark, "x").startswith(root + "/x-")
