@@ -54,6 +54,29 @@ def lookup_keys(spark: SparkSession, writes: DataFrame, wanted: list[str]) -> Da
     return F.broadcast(wanted_df).join(current, "key", "left").select("key", "value")
 
 
+def lookup_table(writes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Current string values for a table of wanted keys (column ``key``), null for a miss.
+
+    For a long or computed list: the log is reduced to one row per key and
+    joined, keeping every wanted row in its order-free form.
+    """
+    current = writes.where(F.col("op") == "set").groupBy("key").agg(_last("value").alias("value"))
+    return wanted.select("key").join(current, "key", "left")
+
+
+def lookup_hash_fields(writes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Current values of wanted hash fields (columns ``key``, ``field``), null for a miss.
+
+    A wanted row with a null ``field`` asks for every field of its key.
+    """
+    current = writes.where(F.col("op") == "hset").groupBy("key", "field").agg(_last("value").alias("value"))
+    w = wanted.select("key", F.col("field").alias("_want"))
+    cond = (w["key"] == current["key"]) & (w["_want"].isNull() | (w["_want"] == current["field"]))
+    return w.join(current, cond, "left").select(
+        w["key"], F.coalesce(current["field"], w["_want"]).alias("field"), current["value"]
+    )
+
+
 def set_members(writes: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Members of each set: values whose last ``sadd``/``srem`` write is an ``sadd``."""
     ops = writes.where(F.col("op").isin("sadd", "srem"))

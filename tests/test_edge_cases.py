@@ -395,3 +395,13 @@ def test_checkpoint_root_comes_from_the_session(spark):
     root = checkpoint_root(spark)
     assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     assert scratch_path(spark, "x").startswith(root + "/x-")
+
+
+def test_lookups_by_table_of_keys_and_hash_fields(spark):
+    w = _writes(spark, [(1, "set", "a", None, "1", None), (2, "set", "a", None, "2", None),
+                        (3, "hset", "h", "f", "x", None), (4, "hset", "h", "g", "y", None), (5, "hset", "h", "f", "z", None)])
+    wanted = spark.createDataFrame([("a",), ("missing",)], "key string")
+    assert sorted((r.key, r.value or "") for r in keyed.lookup_table(w, wanted).collect()) == [("a", "2"), ("missing", "")]
+    fields = spark.createDataFrame([("h", "f"), ("h", "nope"), ("h", None)], "key string, field string")
+    got = sorted((r.key, r.field or "", r.value or "") for r in keyed.lookup_hash_fields(w, fields).collect())
+    assert got == [("h", "f", "z"), ("h", "f", "z"), ("h", "g", "y"), ("h", "nope", "")]
