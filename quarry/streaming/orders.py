@@ -43,10 +43,11 @@ def add_increments(previous: DataFrame, increments: DataFrame) -> DataFrame:
 
 
 def _previous_snapshot(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    """The snapshot stored by the batch before ``batch_id``.
+    """The latest snapshot stored before ``batch_id``; nothing before the first batch.
 
-    Batches run in order and every batch stores a snapshot, so the one
-    before is batch ``batch_id - 1``; the first batch starts from nothing.
+    Batches run in order and every batch stores a snapshot, so this is
+    normally batch ``batch_id - 1``, read directly; otherwise the stored
+    snapshots are searched for the latest earlier one.
     """
     empty = spark.createDataFrame([], METRIC_SCHEMA)
     if batch_id == 0:
@@ -54,9 +55,13 @@ def _previous_snapshot(spark: SparkSession, path: str, batch_id: int) -> DataFra
     try:
         return spark.read.schema(METRIC_SCHEMA).parquet(f"{path}/batch_id={batch_id - 1}")
     except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return empty
-        raise
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+    earlier = read_batches(spark, path, METRIC_SCHEMA).where(F.col("batch_id") < batch_id)
+    last = earlier.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return empty
+    return earlier.where(F.col("batch_id") == F.lit(last)).select("metric", "name", "orders", "amount")
 
 
 def order_metrics_writer(
@@ -113,6 +118,5 @@ def final_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
     return snapshots.where(F.col("batch_id") == F.lit(last)).select("metric", "name", "orders", "amount")
 
 
-
 # Final cumulative order metrics equal the batch metrics over the whole topic; for checking order_stream_metrics.
 ORDER_STREAM_METRICS_SQL = ORDER_METRICS_SQL
