@@ -53,3 +53,44 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+# Target size of one shuffle or scan partition: fits comfortably in an executor core's memory.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, total_cores: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Spark settings for a job reading ``input_bytes`` on ``total_cores`` executor cores.
+
+    Shuffle partitions are sized so each holds about ``partition_bytes``
+    (and at least two per core); adaptive execution then merges small ones
+    and splits skewed ones at run time. Streams keep state in RocksDB so
+    large keyed state spills to local disk instead of the heap.
+    """
+    shuffle_partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }
+
+
+def configure_for_scale(spark: SparkSession, input_bytes: int, total_cores: int | None = None) -> dict[str, str]:
+    """Apply ``scale_settings`` to a running session (SQL settings only) and return them.
+
+    Streaming state settings take effect for checkpoints created afterwards.
+    """
+    cores = total_cores or spark.sparkContext.defaultParallelism
+    settings = scale_settings(input_bytes, cores)
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    return settings

@@ -405,3 +405,12 @@ def test_lookups_by_table_of_keys_and_hash_fields(spark):
     fields = spark.createDataFrame([("h", "f"), ("h", "nope"), ("h", None)], "key string, field string")
     got = sorted((r.key, r.field or "", r.value or "") for r in keyed.lookup_hash_fields(w, fields).collect())
     assert got == [("h", "f", "z"), ("h", "f", "z"), ("h", "g", "y"), ("h", "nope", "")]
+
+
+def test_scale_settings_size_partitions_from_input():
+    from quarry.session import PARTITION_BYTES, scale_settings
+
+    big = scale_settings(100 * 2**40, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // PARTITION_BYTES
+    small = scale_settings(10 * 2**20, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
