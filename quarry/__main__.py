@@ -62,6 +62,7 @@ JOBS = {
     "word_count": words.word_count,
     "top_words": words.top_words,
     "staff_ingest": staff.staff_ingest,
+    "staff_rejects": staff.staff_rejects,
     "teen_members": staff.teen_members,
     "name_labels": staff.name_labels,
     "rows_to_map": staff.rows_to_map,

@@ -162,3 +162,15 @@ LOCATED_ORACLE = """
   FROM n LEFT JOIN rules ON n.ip_num BETWEEN rules.start_ip AND rules.end_ip
 )
 """.replace("{o}", _OCTET)
+
+# Ignored rule lines with reasons, for checking ignored_rules.
+IGNORED_RULES_SQL = """
+WITH rp AS (SELECT line, string_split(line, '|') AS f FROM ip_rules)
+SELECT line,
+       CASE WHEN line IS NULL OR len(f) < 7 THEN 'too_few_fields'
+            WHEN NOT coalesce(regexp_full_match(trim(f[3]), '[+-]?[0-9]+'), false) THEN 'bad_start'
+            ELSE 'bad_end' END AS reason
+FROM rp
+WHERE line IS NULL OR len(f) < 7 OR NOT coalesce(regexp_full_match(trim(f[3]), '[+-]?[0-9]+'), false)
+   OR NOT coalesce(regexp_full_match(trim(f[4]), '[+-]?[0-9]+'), false)
+"""

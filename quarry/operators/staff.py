@@ -112,3 +112,8 @@ NAME_LABELS_SQL = STAFF_ORACLE + "SELECT 'name:' || name AS label FROM s"
 ROWS_TO_MAP_SQL = STAFF_ORACLE + """
 SELECT MAP {'name': name, 'age': CAST(age AS VARCHAR)} AS "values" FROM s WHERE age BETWEEN 13 AND 19
 """
+# Lines set aside by the reader, for checking staff_rejects.
+STAFF_REJECTS_SQL = """
+SELECT line FROM staff_json
+WHERE NOT coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END, false)
+"""

@@ -24,6 +24,11 @@ def staff_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return people
 
 
+def staff_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that are empty, not JSON or not a JSON object, for quarantine."""
+    return staff.staff_rejects(load(spark, tables_dir, "staff_json"))
+
+
 def write_staff(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict[str, str]:
     """Write accepted records as a typed table and rejected lines to quarantine."""
     out_dir = out_dir or scratch_path(spark, "staff")

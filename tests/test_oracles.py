@@ -34,6 +34,7 @@ CASES = [
     (p_orders.orders_by_category, orders.ORDERS_BY_CATEGORY_SQL),
     (p_orders.volume_by_category, orders.VOLUME_BY_CATEGORY_SQL),
     (p_orders.read_ip_ranges, enrich.READ_IP_RANGES_SQL),
+    (p_orders.ignored_rules, enrich.IGNORED_RULES_SQL),
     (p_orders.locate_ip, orders.LOCATE_IP_SQL),
     (p_orders.orders_by_province, orders.ORDERS_BY_PROVINCE_SQL),
     (p_orders.publish_order_records, orders.PUBLISH_ORDER_RECORDS_SQL),
@@ -58,6 +59,7 @@ CASES = [
     (p_words.word_count, words.WORD_COUNT_SQL),
     (p_words.top_words, words.TOP_WORDS_SQL),
     (p_staff.staff_ingest, staff.STAFF_INGEST_SQL),
+    (p_staff.staff_rejects, staff.STAFF_REJECTS_SQL),
     (p_staff.teen_members, staff.TEEN_MEMBERS_SQL),
     (p_staff.name_labels, staff.NAME_LABELS_SQL),
     (p_staff.rows_to_map, staff.ROWS_TO_MAP_SQL),
