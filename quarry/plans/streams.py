@@ -24,13 +24,12 @@ from quarry.streaming import words as s_words
 from quarry.streaming.batches import latest_per_key, rows_of_latest_batch, run_until_caught_up
 
 REPLAY_SLICES = 4
-FILES_PER_SLICE = 8
 
 
 def _replay(spark: SparkSession, records: DataFrame, name: str) -> tuple[DataFrame, str]:
     base = scratch_path(spark, name)
-    stage_replay(records, f"{base}/landing", REPLAY_SLICES, FILES_PER_SLICE)
-    return read_landing(spark, f"{base}/landing", FILES_PER_SLICE), base
+    replay = stage_replay(records, f"{base}/landing", REPLAY_SLICES)
+    return read_landing(spark, replay.landing_dir, replay.files_per_slice), base
 
 
 def _topic(spark: SparkSession, tables_dir: str, table: str, topic: str) -> DataFrame:

@@ -7,6 +7,8 @@ timestamp, key, value``. Archives may hold the same record more than once;
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,17 +79,34 @@ def read_topic(
     )
 
 
-def stage_replay(records: DataFrame, landing_dir: str, batches: int, files_per_slice: int = 8) -> list[str]:
+class Replay(NamedTuple):
+    """A staged replay: the landing folder, its slice folders and the most files in one slice."""
+
+    landing_dir: str
+    slices: list[str]
+    files_per_slice: int
+
+
+def _data_files(spark: SparkSession, folder: str) -> int:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sum(1 for st in fs.listStatus(path) if not st.getPath().getName().startswith(("_", ".")))
+
+
+def stage_replay(records: DataFrame, landing_dir: str, batches: int, files_per_slice: int | None = None) -> Replay:
     """Write archived records into ``landing_dir`` as ``batches`` ordered slices.
 
     Each record lands once. Slice ``i`` holds, for every topic partition, the
     i-th share of its offset range, so replaying the slices in order feeds a
     stream the way the topic delivered it. The de-duplicated records are
-    persisted once and each slice is then written as its own job, of at most
-    ``files_per_slice`` files, so the slices' files get increasing
-    modification times and a reader taking ``files_per_slice`` files per
-    trigger sees one slice per micro-batch. Returns the slice folders.
+    persisted once and each slice is then written as its own job, so the
+    slices' files get increasing modification times. Slices keep the
+    records' partitioning unless ``files_per_slice`` caps their file count
+    (for small test inputs). A reader taking ``Replay.files_per_slice``
+    files per trigger sees about one slice per micro-batch.
     """
+    spark = records.sparkSession
     recs = distinct_records(records)
     bounds = recs.groupBy("topic", "partition").agg(
         F.min("offset").alias("_lo"), F.max("offset").alias("_hi")
@@ -106,20 +125,19 @@ def stage_replay(records: DataFrame, landing_dir: str, batches: int, files_per_s
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     folders = []
+    most_files = 1
     try:
         for i in range(batches):
             folder = f"{landing_dir.rstrip('/')}/slice={i:05d}"
-            (
-                sliced.where(F.col("_slice") == i)
-                .drop("_slice")
-                .coalesce(files_per_slice)
-                .write.mode("errorifexists")
-                .parquet(folder)
-            )
+            part = sliced.where(F.col("_slice") == i).drop("_slice")
+            if files_per_slice is not None:
+                part = part.coalesce(files_per_slice)
+            part.write.mode("errorifexists").parquet(folder)
             folders.append(folder)
+            most_files = max(most_files, _data_files(spark, folder))
     finally:
         sliced.unpersist()
-    return folders
+    return Replay(landing_dir, folders, most_files)
 
 
 def read_landing(spark: SparkSession, landing_dir: str, files_per_trigger: int = 8) -> DataFrame:
