@@ -12,12 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import field, fields
-from quarry.operators.joins import broadcast_if_small
 from quarry.sources.topics import topic_records
 
 CLICK_TOPIC = "ad-clicks"
-# Blocked users that may be broadcast to every task; a longer list is shuffle-joined.
-BLOCKED_ROWS = 5_000_000
 
 
 def parse_clicks(records: DataFrame) -> DataFrame:
@@ -37,8 +34,13 @@ def blocked_users(blacklist: DataFrame) -> DataFrame:
 
 
 def without_blocked(clicks: DataFrame, blocked: DataFrame) -> DataFrame:
-    """Clicks whose user is not blocked; clicks without a user pass."""
-    return clicks.join(broadcast_if_small(blocked, BLOCKED_ROWS), "user_id", "left_anti")
+    """Clicks whose user is not blocked; clicks without a user pass.
+
+    The blocked users are an aggregate of the blacklist: adaptive execution
+    measures them once computed and broadcasts them when small, otherwise
+    both sides shuffle on the user (with skewed users split).
+    """
+    return clicks.join(blocked, "user_id", "left_anti")
 
 
 def drop_blacklisted(records: DataFrame, blacklist: DataFrame, topic: str = CLICK_TOPIC) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.joins import broadcast_if_small
 from quarry.sources.topics import topic_records
 
 OFFSET_RANGE = T.StructType(
@@ -26,8 +25,6 @@ OFFSET_RANGE = T.StructType(
     ]
 )
 OFFSET_RANGES = T.ArrayType(OFFSET_RANGE)
-# One row per topic partition: small enough to broadcast by construction, checked anyway.
-POSITION_ROWS = 1_000_000
 
 
 def offset_ranges(records: DataFrame) -> DataFrame:
@@ -95,11 +92,15 @@ def resume_from_latest_row(results: DataFrame, column: str = "offsets", id_colum
 
 
 def read_from_positions(records: DataFrame, positions: DataFrame, topic: str | None = None) -> DataFrame:
-    """Records at or after their partition's next offset; unknown partitions from the start."""
+    """Records at or after their partition's next offset; unknown partitions from the start.
+
+    Positions have one row per topic partition; adaptive execution
+    broadcasts them once it has measured them.
+    """
     recs = topic_records(records, topic)
     pos = positions.select("topic", "partition", "next_offset")
     return (
-        recs.join(broadcast_if_small(pos, POSITION_ROWS), ["topic", "partition"], "left")
+        recs.join(pos, ["topic", "partition"], "left")
         .where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
         .select("topic", "partition", "offset", "timestamp", "key", "value")
     )

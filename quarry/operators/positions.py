@@ -5,7 +5,9 @@ is cut into fixed-width buckets, so no bucket holds more than ``width``
 rows whatever the size of the group. Counting rows per (group, bucket) gives
 a small table whose running sums are each bucket's first position; a row's
 position is that start plus its rank inside its bucket. A group holding a
-third of all rows is therefore spread over many buckets and tasks.
+third of all rows is therefore spread over many buckets and tasks. The small
+table is joined back plainly: adaptive execution measures it once computed
+and broadcasts it when small.
 """
 
 from __future__ import annotations
@@ -13,10 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import broadcast_if_small
-
-# Rows of the per-bucket count table that may still be broadcast.
-BUCKET_ROWS = 2_000_000
 
 
 def positions_within_groups(
@@ -48,7 +46,7 @@ def positions_within_groups(
     starts = starts.drop("_n")
     in_bucket = Window.partitionBy(*group, *tiers, "_bucket").orderBy(*order_by)
     return (
-        bucketed.join(broadcast_if_small(starts, BUCKET_ROWS), [*group, *tiers, "_bucket"])
+        bucketed.join(starts, [*group, *tiers, "_bucket"])
         .withColumn(position, (F.col("_start") + F.row_number().over(in_bucket) - 1).cast("int"))
         .drop("_bucket", "_start")
     )

@@ -12,13 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import broadcast_if_small
 from quarry.operators.positions import positions_within_groups, text_order_key
 
-# Rows of the distinct-levels table that may still be broadcast.
-LEVEL_ROWS = 2_000_000
-
-
 def value_levels(df: DataFrame, group: list[str], value: str, descending: bool = True) -> DataFrame:
     """Per (group, value): ``_rank`` (1 + rows with a better value) and ``_dense`` (1 + better values).
 
@@ -36,7 +31,9 @@ def value_levels(df: DataFrame, group: list[str], value: str, descending: bool =
 
 
 def _with_levels(df: DataFrame, group: list[str], value: str, descending: bool) -> DataFrame:
-    levels = broadcast_if_small(value_levels(df, group, value, descending), LEVEL_ROWS)
+    # The levels table is an aggregate; adaptive execution measures it once
+    # computed and broadcasts it when it is small, else shuffles both sides.
+    levels = value_levels(df, group, value, descending)
     return df.join(levels, [*group, value]).select(*df.columns, "_rank", "_dense")
 
 

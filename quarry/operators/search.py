@@ -70,6 +70,7 @@ def _allowed(column: str, values: list[str]) -> Column:
 
 # Lists up to this length become IN predicates; longer ones a broadcast semi join.
 IN_LIST_MAX = 1000
+BROADCAST_LIST_MAX = 1_000_000
 
 
 def filter_allowed(searches: DataFrame, allowed: dict[str, list[str]] | None = None) -> DataFrame:
@@ -91,7 +92,8 @@ def filter_allowed(searches: DataFrame, allowed: dict[str, list[str]] | None = N
     spark = searches.sparkSession
     for column, values in long_lists.items():
         table = spark.createDataFrame([(v,) for v in dict.fromkeys(values)], f"{column} string")
-        out = out.join(F.broadcast(table), column, "left_semi")
+        # the list is already held in the driver's memory; broadcast it unless it is very long
+        out = out.join(F.broadcast(table) if len(values) <= BROADCAST_LIST_MAX else table, column, "left_semi")
     return out
 
 

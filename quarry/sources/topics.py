@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.joins import broadcast_if_small
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -113,7 +112,7 @@ def stage_replay(records: DataFrame, landing_dir: str, batches: int, files_per_s
     )
     span = F.col("_hi") - F.col("_lo") + F.lit(1)
     sliced = (
-        recs.join(broadcast_if_small(bounds), ["topic", "partition"])
+        recs.join(bounds, ["topic", "partition"])
         .withColumn(
             "_slice",
             F.least(
