@@ -3,8 +3,10 @@
 Each job stages the archived records of its topic, once each and in offset
 order, as ordered slices in a landing folder, streams them with a rate limit
 of one slice per micro-batch, runs until caught up and returns what its
-sink stored. On a live cluster the same writers take a Kafka stream from
-``quarry.sources.topics.read_topic`` instead.
+sink stored. Streams run in a child session whose shuffle and state
+partitions are sized for the staged bytes. On a live cluster the same
+writers take a Kafka stream from ``quarry.sources.topics.read_topic``
+instead.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.enrich import read_ip_ranges
 from quarry.operators.offsets import read_from_positions, resume_offsets
-from quarry.session import scratch_path
+from quarry.session import scratch_path, sized_session
 from quarry.sources.tables import load, table_path
 from quarry.sources.topics import read_landing, stage_replay
 from quarry.streaming import clicks as s_clicks
@@ -29,7 +31,8 @@ REPLAY_SLICES = 4
 def _replay(spark: SparkSession, records: DataFrame, name: str) -> tuple[DataFrame, str]:
     base = scratch_path(spark, name)
     replay = stage_replay(records, f"{base}/landing", REPLAY_SLICES)
-    return read_landing(spark, replay.landing_dir, replay.files_per_slice), base
+    stream_spark = sized_session(spark, replay.total_bytes)
+    return read_landing(stream_spark, replay.landing_dir, replay.files_per_slice), base
 
 
 def _topic(spark: SparkSession, tables_dir: str, table: str, topic: str) -> DataFrame:

@@ -94,3 +94,20 @@ def configure_for_scale(spark: SparkSession, input_bytes: int, total_cores: int
     for k, v in settings.items():
         spark.conf.set(k, v)
     return settings
+
+
+def sized_session(spark: SparkSession, input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> SparkSession:
+    """A child session with the parent's settings and shuffle partitions sized for ``input_bytes``.
+
+    Streaming state is split into as many partitions as the shuffle when its
+    checkpoint is created, so a stream started from this session keeps
+    partitions of about ``partition_bytes`` (at least one per core) for its
+    whole life, whatever the parent session uses for batch jobs.
+    """
+    child = spark.newSession()
+    for k, v in spark.conf.getAll.items():
+        if k.startswith("spark.sql.") and child.conf.isModifiable(k):
+            child.conf.set(k, v)
+    parts = max(spark.sparkContext.defaultParallelism, -(-input_bytes // partition_bytes))
+    child.conf.set("spark.sql.shuffle.partitions", str(parts))
+    return child

@@ -79,18 +79,21 @@ def read_topic(
 
 
 class Replay(NamedTuple):
-    """A staged replay: the landing folder, its slice folders and the most files in one slice."""
+    """A staged replay: the landing folder, its slice folders, the most files in one slice and its bytes."""
 
     landing_dir: str
     slices: list[str]
     files_per_slice: int
+    total_bytes: int
 
 
-def _data_files(spark: SparkSession, folder: str) -> int:
+def _data_files(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """Number and total size of the data files in ``folder``."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sum(1 for st in fs.listStatus(path) if not st.getPath().getName().startswith(("_", ".")))
+    files = [st for st in fs.listStatus(path) if not st.getPath().getName().startswith(("_", "."))]
+    return len(files), sum(st.getLen() for st in files)
 
 
 def stage_replay(records: DataFrame, landing_dir: str, batches: int, files_per_slice: int | None = None) -> Replay:
@@ -125,6 +128,7 @@ def stage_replay(records: DataFrame, landing_dir: str, batches: int, files_per_s
     )
     folders = []
     most_files = 1
+    total_bytes = 0
     try:
         for i in range(batches):
             folder = f"{landing_dir.rstrip('/')}/slice={i:05d}"
@@ -133,10 +137,12 @@ def stage_replay(records: DataFrame, landing_dir: str, batches: int, files_per_s
                 part = part.coalesce(files_per_slice)
             part.write.mode("errorifexists").parquet(folder)
             folders.append(folder)
-            most_files = max(most_files, _data_files(spark, folder))
+            files, size = _data_files(spark, folder)
+            most_files = max(most_files, files)
+            total_bytes += size
     finally:
         sliced.unpersist()
-    return Replay(landing_dir, folders, most_files)
+    return Replay(landing_dir, folders, most_files, total_bytes)
 
 
 def read_landing(spark: SparkSession, landing_dir: str, files_per_trigger: int = 8) -> DataFrame:
