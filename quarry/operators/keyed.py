@@ -9,6 +9,8 @@ are exact text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -104,15 +106,21 @@ def set_intersection(writes: DataFrame, a: str, b: str) -> DataFrame:
     return m.where(F.col("key") == a).select("member").intersect(m.where(F.col("key") == b).select("member"))
 
 
-def sample_members(writes: DataFrame, n: int = 3, seed: str = "0") -> DataFrame:
+def sample_members(
+    writes: DataFrame, n: int = 3, seed: str = "0", materialize_members: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Every set member with ``drawn`` true for ``min(n, size)`` members of its set.
 
     The draw orders members by a hash of the seed and the member, so the same
     input and seed draw the same members. Only the ``n`` smallest per set are
     ranked, with Spark cutting each set to ``n`` rows on both sides of the
-    shuffle; a large set is never sorted whole.
+    shuffle; a large set is never sorted whole. The members are read twice;
+    ``materialize_members`` (e.g. ``quarry.session.materialize``) can compute
+    them once first.
     """
     members = set_members(writes).withColumn("_draw", F.xxhash64(F.lit(seed), "member"))
+    if materialize_members is not None:
+        members = materialize_members(members)
     w = Window.partitionBy("key").orderBy("_draw", "member")
     drawn = (
         members.withColumn("_pos", F.row_number().over(w))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import keyed
+from quarry.session import materialize
 from quarry.sources.tables import load
 
 # The two sets compared by the set reports.
@@ -43,7 +44,7 @@ def set_intersection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return keyed.sample_members(_writes(spark, tables_dir), n=3, seed="0")
+    return keyed.sample_members(_writes(spark, tables_dir), n=3, seed="0", materialize_members=materialize)
 
 
 def leaderboard_slice(spark: SparkSession, tables_dir: str) -> DataFrame:

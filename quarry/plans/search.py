@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import search
-from quarry.session import scratch_path
+from quarry.session import materialize, scratch_path
 from quarry.sources.tables import load
 
 
@@ -41,8 +41,12 @@ def keyword_uv_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyword_uv_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unique users per keyword and day, numbered from least to most searched."""
-    return search.rank_keywords(search.keyword_uv(_allowed(spark, tables_dir)))
+    """Unique users per keyword and day, numbered from least to most searched.
+
+    The per-day counts are computed once into the checkpoint folder; the
+    ranking reads them three times.
+    """
+    return search.rank_keywords(materialize(search.keyword_uv(_allowed(spark, tables_dir))))
 
 
 def top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:

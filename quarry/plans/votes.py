@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import ranking
+from quarry.session import materialize
 from quarry.sources.tables import load
 
 
@@ -16,13 +17,17 @@ def pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _counts(spark, tables_dir)
 
 
+# The rankings read the vote counts more than once, so the counts are computed
+# once into the checkpoint folder first.
+
+
 def subject_teacher_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking.dense_rank_in_group(_counts(spark, tables_dir))
+    return ranking.dense_rank_in_group(materialize(_counts(spark, tables_dir)))
 
 
 def rank_in_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking.rank_in_group(_counts(spark, tables_dir))
+    return ranking.rank_in_group(materialize(_counts(spark, tables_dir)))
 
 
 def row_number_in_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking.row_number_in_group(_counts(spark, tables_dir))
+    return ranking.row_number_in_group(materialize(_counts(spark, tables_dir)))

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(
@@ -111,3 +111,16 @@ def sized_session(spark: SparkSession, input_bytes: int, partition_bytes: int =
     parts = max(spark.sparkContext.defaultParallelism, -(-input_bytes // partition_bytes))
     child.conf.set("spark.sql.shuffle.partitions", str(parts))
     return child
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it back.
+
+    For an intermediate result that several branches of a plan read (Spark
+    cannot always reuse the branches' shuffles), and to cut a long lineage
+    so a lost executor does not recompute it from the raw input.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
