@@ -47,3 +47,30 @@ def test_store_writes_round_trip_to_the_metrics(spark, sf_dir):
             assert commands[("hset", "orders:province_orders", m.name)] == str(m.orders)
             assert commands[("hset", "orders:province_volume", m.name)] == str(m.amount)
     assert len(commands) == 2 * len(metrics)
+
+
+def test_written_tables_read_back_as_the_query_results(spark, sf_dir, tmp_path):
+    from quarry.plans import sales, search
+    from quarry.sources.tables import load
+
+    paths = sales.write_sales_report(spark, sf_dir, str(tmp_path / "sales"))
+    written = sorted(tuple(r) for r in spark.read.parquet(paths["report"]).collect())
+    assert written == sorted(tuple(r) for r in sales.sales_by_period(spark, sf_dir).collect())
+    headers = load(spark, sf_dir, "order_headers").dropDuplicates(["ordernumber"])
+    assert spark.read.parquet(paths["rejected_headers"]).count() == headers.where(
+        "dateid IS NULL OR NOT dateid RLIKE '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$' OR try_to_date(dateid, 'yyyy-M-d') IS NULL"
+    ).count()
+
+    paths = search.write_search_log(spark, sf_dir, str(tmp_path / "search"))
+    accepted = spark.read.parquet(paths["accepted"])
+    rejected = spark.read.parquet(paths["rejected"])
+    assert accepted.count() + rejected.count() == load(spark, sf_dir, "search_log").count()
+    ingest = search.search_log_ingest(spark, sf_dir).where("status = 'ok'").drop("status", "reason", "line")
+    cols = ["date", "user_id", "keyword", "city", "platform", "version"]
+    assert accepted.select(*cols).exceptAll(ingest.select(*cols)).count() == 0
+    assert ingest.select(*cols).exceptAll(accepted.select(*cols)).count() == 0
+
+    paths = staff.write_staff(spark, sf_dir, str(tmp_path / "staff"))
+    back = spark.read.parquet(paths["accepted"])
+    assert back.exceptAll(staff.staff_ingest(spark, sf_dir)).count() == 0
+    assert back.count() + spark.read.parquet(paths["rejected"]).count() == load(spark, sf_dir, "staff_json").count()
