@@ -26,8 +26,14 @@ def stream_words(records: DataFrame, topic: str | None = "words") -> DataFrame:
     )
 
 
-def batch_counts_writer(records: DataFrame, out: str) -> DataStreamWriter:
-    """Word counts within each micro-batch; nothing carries over between batches."""
+def batch_counts_writer(records: DataFrame, out: str, topic: str | None = "words") -> DataStreamWriter:
+    """Word counts within each micro-batch; nothing carries over between batches.
+
+    A streaming aggregation would be cumulative, so each batch is counted on
+    its own inside ``foreachBatch``.
+    """
+    if topic is not None:
+        records = records.where(F.col("topic") == topic)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(word_count(batch), out, batch_id)

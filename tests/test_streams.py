@@ -62,7 +62,7 @@ def test_counting_streams_emit_per_batch_running_and_per_record(spark, tmp_path)
     stream = read_landing(spark, landing, 1)
 
     out = str(tmp_path / "batch")
-    run_until_caught_up(s_words.batch_counts_writer(stream, out), str(tmp_path / "ck1"))
+    run_until_caught_up(s_words.batch_counts_writer(stream, out, topic=None), str(tmp_path / "ck1"))
     got = sorted((r.batch_id, r.word, r["count"]) for r in spark.read.parquet(out).collect())
     assert got == [(0, "a", 2), (0, "b", 1), (1, "b", 1), (1, "c", 1), (2, "a", 1)]
 
