@@ -86,6 +86,22 @@ def sales_report(facts: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def sales_by_calendar(headers: DataFrame, lines: DataFrame, calendar: DataFrame, grain: list[str]) -> DataFrame:
+    """Distinct orders and net amount per any calendar attributes (e.g. ``["theyear", "quarter"]``).
+
+    The grain is a parameter: any columns of the calendar table, such as
+    ``years`` (yyyyMM), ``theyear``, ``quarter``, ``week`` or ``ten_day``.
+    """
+    days = calendar.select(parse_ymd("dateid").alias("order_date"), *grain).where(F.col("order_date").isNotNull())
+    dated = clean_headers(headers).where(F.col("order_date").isNotNull()).join(
+        broadcast_if_small(days, CALENDAR_ROWS), "order_date"
+    )
+    facts = lines.repartition("ordernumber").distinct().join(dated, "ordernumber").select(
+        "ordernumber", F.col("amount").cast(MONEY).alias("amount"), *grain
+    )
+    return sales_report(facts, grain)
+
+
 def sales_by_period(headers: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per calendar month (``years``, yyyyMM): distinct orders and net amount, by month."""
     facts = sales_lines(headers, lines, calendar)

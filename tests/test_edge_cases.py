@@ -414,3 +414,14 @@ def test_scale_settings_size_partitions_from_input():
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // PARTITION_BYTES
     small = scale_settings(10 * 2**20, 8)
     assert small["spark.sql.shuffle.partitions"] == "16"
+
+
+def test_sales_at_any_calendar_grain(spark, sf_dir):
+    from quarry.sources.tables import load
+
+    h, l, c = (load(spark, sf_dir, t) for t in ("order_headers", "order_lines", "calendar_days"))
+    by_month = sorted(tuple(r) for r in sales.sales_by_period(h, l, c).collect())
+    generic = sorted(tuple(r) for r in sales.sales_by_calendar(h, l, c, ["years"]).collect())
+    assert generic == by_month
+    quarters = sales.sales_by_calendar(h, l, c, ["theyear", "quarter"]).collect()
+    assert sum(r.total_orders for r in quarters) == sum(r[1] for r in by_month)
