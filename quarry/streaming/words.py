@@ -88,6 +88,62 @@ def running_counts_writer(records: DataFrame, out: str, topic: str | None = "wor
     return running.writeStream.outputMode("append").foreachBatch(per_batch)
 
 
+TOTALS_SCHEMA = "word string, total bigint"
+
+
+def running_counts_snapshot_writer(
+    spark: SparkSession,
+    records: DataFrame,
+    out: str,
+    totals_dir: str,
+    topic: str | None = "words",
+    chunk: int = 1 << 20,
+) -> DataStreamWriter:
+    """The per-record running counts without Python: state kept as per-batch snapshot tables.
+
+    Each batch counts its words (partial aggregation, so a frequent word
+    costs one row per task), adds them to the previous batch's totals and
+    stores the new totals under its batch id. Its output rows are the
+    ranges ``previous + 1 .. previous + n`` per word, generated in chunks
+    of ``chunk`` numbers that are spread over tasks, so a word holding a
+    third of a batch is not expanded by one task. The snapshot rewrites
+    every known word each batch; the state-store version
+    (``running_counts_writer``) touches only the words of the batch.
+    """
+    words = stream_words(records, topic).select("word")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+        earlier = read_batches(spark, totals_dir, TOTALS_SCHEMA).where(F.col("batch_id") < batch_id)
+        last = earlier.agg(F.max("batch_id")).first()[0]
+        previous = earlier.where(F.col("batch_id") == F.lit(last)).select("word", "total")
+        joined = counts.join(previous, "word", "left").select(
+            "word", "n", F.coalesce("total", F.lit(0)).alias("before")
+        )
+        pieces = joined.select(
+            "word", "n", "before",
+            F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"(n - 1) div {int(chunk)}"))).alias("piece"),
+        )
+        rows = pieces.repartition("word", "piece").select(
+            "word",
+            F.explode(
+                F.sequence(
+                    F.col("before") + F.col("piece") * F.lit(chunk) + 1,
+                    F.least(F.col("before") + F.col("n"), F.col("before") + (F.col("piece") + 1) * F.lit(chunk)),
+                )
+            ).alias("running_count"),
+        )
+        write_batch(rows, out, batch_id)
+        totals = (
+            previous.unionByName(counts.select("word", F.col("n").alias("total")))
+            .groupBy("word")
+            .agg(F.sum("total").alias("total"))
+        )
+        write_batch(totals, totals_dir, batch_id)
+
+    return words.writeStream.foreachBatch(per_batch)
+
+
 SLIDING_SCHEMA = "window_start timestamp, window_end timestamp, word string, count bigint"
 HOT_SCHEMA = "window_start timestamp, window_end timestamp, position int, word string, count bigint"
 

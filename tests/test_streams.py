@@ -245,3 +245,37 @@ def test_sliding_counts_with_a_watermark_emit_final_windows_once(spark, tmp_path
     assert got.groupBy("window_start", "word").count().where("count > 1").count() == 0
     first = {(r.window_start.second, r.word): r["count"] for r in got.where("window_start < '2025-01-01 00:01:00'").collect()}
     assert first[(0, "a")] == 2 and first[(0, "b")] == 1 and first[(5, "a")] == 1 and (5, "b") not in first
+
+
+def test_snapshot_running_counts_match_the_state_store_version(spark, tmp_path):
+    rows = [
+        ("w", 0, 10, _ts("2025-01-01 00:00:01"), None, "a b a"),
+        ("w", 0, 11, _ts("2025-01-01 00:00:02"), None, "b c " + "a " * 7),
+        ("w", 0, 12, _ts("2025-01-01 00:00:03"), None, "a"),
+    ]
+    landing = str(tmp_path / "landing")
+    stage_replay(_records(spark, rows), landing, 3, files_per_slice=1)
+    out = str(tmp_path / "snap")
+    writer = s_words.running_counts_snapshot_writer(
+        spark, read_landing(spark, landing, 1), out, str(tmp_path / "totals"), topic=None, chunk=3
+    )
+    run_until_caught_up(writer, str(tmp_path / "ck"))
+    got = sorted((r.batch_id, r.word, r.running_count) for r in spark.read.parquet(out).collect())
+    want = [(0, "a", 1), (0, "a", 2), (0, "b", 1)]
+    want += [(1, "a", i) for i in range(3, 10)] + [(1, "b", 2), (1, "c", 1)]
+    want += [(2, "a", 10)]
+    assert got == sorted(want)
+
+
+def test_snapshot_running_counts_over_the_words_topic_match_sql(spark, sf_dir, duck, tmp_path):
+    from quarry.sources.tables import load
+
+    words = load(spark, sf_dir, "line_topic").where("topic = 'words'")
+    replay = stage_replay(words, str(tmp_path / "landing"), 3)
+    out = str(tmp_path / "out")
+    writer = s_words.running_counts_snapshot_writer(
+        spark, read_landing(spark, replay.landing_dir, replay.files_per_slice), out, str(tmp_path / "totals"), chunk=64
+    )
+    run_until_caught_up(writer, str(tmp_path / "ck"))
+    got = [tuple(r) for r in spark.read.parquet(out).select("word", "running_count").collect()]
+    assert_same_rows(got, duck.execute(s_words.STREAM_RUNNING_COUNTS_SQL).fetchall())
