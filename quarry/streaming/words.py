@@ -198,7 +198,14 @@ def sliding_counts_writer(
             if watermark is not None:
                 write_batch(top_per_window(changed, k), hot_out, batch_id)
             else:
-                earlier = read_batches(spark, hot_out, HOT_SCHEMA).where(F.col("batch_id") < batch_id)
+                lo, hi = changed.agg(F.min("window_start"), F.max("window_start")).first()
+                # the time range of the touched windows lets Parquet statistics skip
+                # the files of batches that hold only other windows
+                earlier = (
+                    read_batches(spark, hot_out, HOT_SCHEMA)
+                    .where(F.col("batch_id") < batch_id)
+                    .where(F.col("window_start").between(F.lit(lo), F.lit(hi)))
+                )
                 touched = changed.select("window_start").distinct()
                 last_hot = (
                     earlier.join(touched, "window_start", "left_semi")
