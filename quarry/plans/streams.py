@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quarry.operators.enrich import read_ip_ranges
 from quarry.operators.offsets import read_from_positions, resume_offsets
 from quarry.session import scratch_path, sized_session
+from quarry.sources.kvstore import record_store_writes
 from quarry.sources.tables import load, table_path
 from quarry.sources.topics import read_landing, stage_replay
 from quarry.streaming import clicks as s_clicks
@@ -97,7 +98,9 @@ def order_stream_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative order metrics after the whole order topic has streamed through."""
     rules = read_ip_ranges(load(spark, tables_dir, "ip_rules")).persist()
     stream, base = _replay(spark, load(spark, tables_dir, "order_topic"), "order-metrics")
-    writer = s_orders.order_metrics_writer(spark, stream, rules, f"{base}/out")
+    writer = s_orders.order_metrics_writer(
+        spark, stream, rules, f"{base}/out", publish=record_store_writes(f"{base}/out/store_writes")
+    )
     run_until_caught_up(writer, f"{base}/checkpoint")
     return s_orders.final_metrics(spark, f"{base}/out")
 

@@ -78,10 +78,24 @@ def publish_commands(commands: DataFrame, client_factory: Callable[[], Any], flu
     commands.foreachPartition(send_partition)
 
 
-def publish_metrics(client_factory: Callable[[], Any], prefix: str = "orders") -> Callable[[DataFrame], None]:
-    """A ``publish`` callback for the order-metrics stream."""
+def publish_metrics(client_factory: Callable[[], Any], prefix: str = "orders") -> Callable[[DataFrame, int], None]:
+    """A ``publish`` callback for the order-metrics stream that sends to a live store."""
 
-    def publish(changed: DataFrame) -> None:
+    def publish(changed: DataFrame, batch_id: int) -> None:
         publish_commands(metric_commands(changed, prefix), client_factory)
 
     return publish
+
+
+def record_store_writes(path: str, prefix: str = "orders") -> Callable[[DataFrame, int], None]:
+    """A ``publish`` callback that keeps each batch's store writes as partition ``batch_id`` at ``path``.
+
+    Useful as an audit of what was sent, or where no store is reachable;
+    a re-run batch replaces its own writes.
+    """
+    from quarry.streaming.batches import write_batch
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        write_batch(metric_commands(changed, prefix), path, batch_id)
+
+    return publish

@@ -69,13 +69,13 @@ def order_metrics_writer(
     records: DataFrame,
     rules: DataFrame,
     out_dir: str,
-    publish: Callable[[DataFrame], None] | None = None,
+    publish: Callable[[DataFrame, int], None] | None = None,
 ) -> DataStreamWriter:
     """The order-metrics stream; stores live under ``out_dir``.
 
     ``rules`` are the IP range rules, a fixed lookup. ``publish`` receives the
-    changed cumulative rows of each batch, e.g.
-    ``quarry.sources.kvstore.publish_metrics``.
+    changed cumulative rows of each batch and the batch id, e.g.
+    ``quarry.sources.kvstore.publish_metrics`` or ``record_store_writes``.
     """
     buckets = rule_buckets(rules).persist()
     paths = {
@@ -104,7 +104,7 @@ def order_metrics_writer(
             changed = spark.read.schema(METRIC_SCHEMA).parquet(f"{paths['snapshots']}/batch_id={batch_id}").join(
                 increments.select("metric", "name"), ["metric", "name"], "left_semi"
             )
-            publish(changed)
+            publish(changed, batch_id)
         increments.unpersist()
         classified.unpersist()
 

@@ -125,7 +125,7 @@ def test_order_metrics_survive_a_crash_and_restart(spark, sf_dir, tmp_path):
 
     crashed = {"done": False}
 
-    def publish_then_crash(changed):
+    def publish_then_crash(changed, batch_id):
         changed.count()
         if not crashed["done"]:
             crashed["done"] = True
@@ -279,3 +279,23 @@ def test_snapshot_running_counts_over_the_words_topic_match_sql(spark, sf_dir, d
     run_until_caught_up(writer, str(tmp_path / "ck"))
     got = [tuple(r) for r in spark.read.parquet(out).select("word", "running_count").collect()]
     assert_same_rows(got, duck.execute(s_words.STREAM_RUNNING_COUNTS_SQL).fetchall())
+
+
+def test_recorded_store_writes_replay_to_the_final_metrics(spark, sf_dir, tmp_path):
+    from quarry.operators.enrich import read_ip_ranges
+    from quarry.sources.kvstore import metric_commands, record_store_writes
+    from quarry.sources.tables import load
+    from quarry.streaming.batches import latest_per_key
+
+    rules = read_ip_ranges(load(spark, sf_dir, "ip_rules"))
+    replay = stage_replay(load(spark, sf_dir, "order_topic"), str(tmp_path / "landing"), 3)
+    out = str(tmp_path / "out")
+    writer = s_orders.order_metrics_writer(
+        spark, read_landing(spark, replay.landing_dir, replay.files_per_slice), rules, out,
+        publish=record_store_writes(str(tmp_path / "store")),
+    )
+    run_until_caught_up(writer, str(tmp_path / "ck"))
+    sent = spark.read.parquet(str(tmp_path / "store")).withColumn("field", F.coalesce("field", F.lit("")))
+    store = latest_per_key(sent, ["command", "key", "field"]).select("command", "key", "field", "value")
+    final = metric_commands(s_orders.final_metrics(spark, out)).withColumn("field", F.coalesce("field", F.lit("")))
+    assert_same_rows([tuple(r) for r in store.collect()], [tuple(r) for r in final.collect()])
