@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             links.select(F.col("b").alias("node"), F.col("a").alias("other"))
         )
         large = (
-            both.join(_lowest(both), "node")
+            both.join(stored(_lowest(both)), "node")
             .where("other > node and other != root")
             .select(F.col("other").alias("node"), F.col("root").alias("other"))
             .distinct()

@@ -17,6 +17,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.tables import stored
+
 DIGEST_BUCKETS = 32
 
 
@@ -71,7 +73,7 @@ def decide(rows: DataFrame, index: DigestIndex) -> DataFrame:
     with the kept doc_id is marked kept both times.
     """
     sizes = rows.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"))
-    groups = sizes.join(index.table(), "digest")
+    groups = stored(sizes.join(index.table(), "digest"))
     return rows.join(groups, "digest").withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 
 

@@ -215,6 +215,7 @@ def _cells(members: DataFrame) -> DataFrame:
         .where((F.col("shingles") > TILE_SHINGLES) | (F.col("documents") > TILE_DOCUMENTS))
         .select("group", "tiles_of")
     )
+    large = stored(large)
     own = F.pmod(F.xxhash64("node"), F.col("tiles_of")[F.col("step")]).cast("int")
 
     def meetings(other_step: F.Column, cell) -> F.Column:
@@ -252,13 +253,14 @@ def near_copy_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
         .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "n_shingles", "keys")).alias("first"))
         .select("node", "first.doc_id", "first.text_key", "first.n_shingles", "first.keys")
     )
+    classes = stored(classes)
     keyed = classes.select("node", F.explode("keys").alias("key"))
-    partners = keyed.groupBy("key").agg(F.min("node").alias("partner"))
-    near = keyed.join(partners, "key").where("node != partner").select(F.col("node").alias("a"), F.col("partner").alias("b"))
+    partners = keyed.groupBy("key").agg(F.min("node").alias("partner"), F.max("node").alias("last")).where("partner != last")
+    near = keyed.join(stored(partners.select("key", "partner")), "key").where("node != partner").select(F.col("node").alias("a"), F.col("partner").alias("b"))
     groups = connected_components(near)
     members = stored(
         _cells(
-            classes.select("node", "doc_id", "text_key", "n_shingles").join(groups.withColumnRenamed("component", "group"), "node")
+            stored(classes.select("node", "doc_id", "text_key", "n_shingles").join(groups.withColumnRenamed("component", "group"), "node"))
         ).select("cell", "node", "doc_id", "text_key")
     )
     row_key = [F.coalesce("doc_id", F.lit(-1)).alias("row_id"), "text_key"]
@@ -273,7 +275,7 @@ def near_copy_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     lowest = named.groupBy("component").agg(F.min("first_id").alias("lowest"))
     joined = named.join(lowest, "component").select("node", "lowest")
     own = classes.select("node", F.col("doc_id").alias("own")).join(joined, "node", "left")
-    result = sketches.withColumn("node", F.xxhash64("set_id")).join(own, "node", "left")
+    result = sketches.withColumn("node", F.xxhash64("set_id")).join(stored(own), "node", "left")
     component = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.coalesce("lowest", "own"))
     return result.select("doc_id", "text_key", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))

@@ -74,9 +74,9 @@ def without_repeated_runs(docs: DataFrame, run_lines: int = RUN_LINES, text: str
     )
     windows = stored(_windows(rows, run_lines))
     often = windows.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("fingerprint")
-    candidates = windows.join(often, "fingerprint")
+    candidates = stored(windows.join(stored(often), "fingerprint"))
     first = candidates.groupBy("run").agg(F.min(F.struct("row", "line")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = candidates.join(first.select("run", "first"), "run").where(F.struct("row", "line") != F.col("first"))
+    later = candidates.join(stored(first.select("run", "first")), "run").where(F.struct("row", "line") != F.col("first"))
     covered = later.groupBy("row").agg(F.sort_array(F.collect_set("line")).alias("starts"))
     marked = rows.join(covered, "row", "left").withColumn("lines", F.split("text", "\n", -1))
     gone = F.array_sort(

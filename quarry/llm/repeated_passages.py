@@ -203,7 +203,7 @@ def repeated_spans(rows: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
     """
     anchors = _anchors(rows, length)
     often = anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    anchors = stored(anchors.join(often, "gram"))
+    anchors = stored(anchors.join(stored(often), "gram"))
     contexts = anchors.groupBy("gram", "context").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "low", "high")).alias("one")
     )
@@ -217,6 +217,7 @@ def repeated_spans(rows: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
         .where("fewest = 1 and kinds > 1")
         .select("gram", F.ceil(F.col("kinds") / TILE_CONTEXTS).cast("int").alias("tiles"))
     )
+    groups = stored(groups)
     tile = F.pmod("context", "tiles").cast("int")
     cells = F.transform(
         F.sequence(F.lit(0), F.col("tiles") - 1), lambda other: F.xxhash64("gram", F.least(tile, other), F.greatest(tile, other))

@@ -11,6 +11,9 @@ def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet below the session's checkpoint folder and read it back.
 
     Later steps then start from the files, on whichever executors are left.
+    Grouped rows that are joined with many rows per key are stored first too:
+    Spark splits a very frequent key over tasks only if both sides of the join
+    are shuffled for it, and not if one side was grouped in the same stage.
     """
     path = scratch_path(df.sparkSession, "intermediate")
     df.write.parquet(path)
