@@ -13,17 +13,22 @@ import numpy as np
 _P = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _P_INVERSE = pow(_P, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_powers = {}
+_STEP = 1 << 12
 
 
-def _power(base: int, n: int) -> np.ndarray:
-    """``base**0 .. base**(n-1)`` modulo 2**64, kept between calls."""
-    have = _powers.get(base)
-    if have is None or len(have) < n:
-        steps = np.full(max(n, 1 << 16), base, np.uint64)
-        steps[0] = 1
-        have = _powers[base] = np.multiply.accumulate(steps)
-    return have[:n]
+def _table(base: int, n: int) -> np.ndarray:
+    steps = np.full(n, base, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
+
+
+_near = {base: _table(base, _STEP) for base in (_P, _P_INVERSE)}
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """``base**0 .. base**(n-1)`` modulo 2**64."""
+    far = _table(pow(base, _STEP, 1 << 64), n // _STEP + 1)
+    return (far[:, None] * _near[base][None, :]).reshape(-1)[:n]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -40,19 +45,20 @@ class RangeHasher:
 
     def __init__(self, data: np.ndarray):
         terms = _BYTE_VALUES[data]
-        terms *= _power(_P, len(data))
+        terms *= _powers(_P, len(data))
         self.sums = np.empty(len(data) + 1, np.uint64)
         self.sums[0] = 0
         np.cumsum(terms, out=self.sums[1:])
+        self.shifts = _powers(_P_INVERSE, len(self.sums))
 
     def ranges(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hash of each range ``[start, end)``; equal bytes give equal hashes wherever they lie."""
-        return mix((self.sums[ends] - self.sums[starts]) * _power(_P_INVERSE, len(self.sums))[starts])
+        return mix((self.sums[ends] - self.sums[starts]) * self.shifts[starts])
 
     def windows(self, width: int) -> np.ndarray:
         """Hash of every window of ``width`` bytes, by start."""
         n = max(0, len(self.sums) - width)
-        return mix((self.sums[width:] - self.sums[:n]) * _power(_P_INVERSE, n)) if n else np.empty(0, np.uint64)
+        return mix((self.sums[width:] - self.sums[:n]) * self.shifts[:n]) if n else np.empty(0, np.uint64)
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:

@@ -26,7 +26,7 @@ LETTER_BUCKETS = 4_096
 KNOWN_WORDS = 20_000
 
 # The training sample: at most this many texts of each class, none above this many bytes.
-TRAINING_TEXTS, TRAINING_BYTES = 2_000, 32_768
+TRAINING_TEXTS, TRAINING_BYTES = 1_600, 8_192
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -191,7 +191,7 @@ class Network:
         return best
 
 
-def train(texts: list[str], labels: list[int], epochs: int = 9, rate: float = 0.01, seed: int = 6) -> Network:
+def train(texts: list[str], labels: list[int], epochs: int = 12, rate: float = 0.01, seed: int = 6) -> Network:
     """Fit a network to labelled texts.
 
     A toxic text need not be toxic throughout, so each text is trained on its
