@@ -86,7 +86,7 @@ def held_out(doc_id: F.Column) -> F.Column:
 def toxicity_network(docs: DataFrame, labels: DataFrame) -> toxicity.Network:
     """Train on labelled documents that are not held out; a document labelled more than once is toxic if any label says so."""
     known = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return toxicity.fit(docs.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.fit(docs, known)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ _P = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _P_INVERSE = pow(_P, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = 1 << 12
+_BLOCK = 1 << 20
 
 
 def _table(base: int, n: int) -> np.ndarray:
@@ -25,12 +26,18 @@ def _table(base: int, n: int) -> np.ndarray:
 _near = {base: _table(base, _STEP) for base in (_P, _P_INVERSE)}
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    """``base**0 .. base**(n-1)`` modulo 2**64."""
-    far = _table(pow(base, _STEP, 1 << 64), n // _STEP + 1)
+def _powers(base: int, start: int, n: int) -> np.ndarray:
+    """``base**start .. base**(start+n-1)`` modulo 2**64."""
+    far = _table(pow(base, _STEP, 1 << 64), n // _STEP + 1) * np.uint64(pow(base, start, 1 << 64))
     return (far[:, None] * _near[base][None, :]).reshape(-1)[:n]
 
 
+def _powers_at(base: int, places: np.ndarray) -> np.ndarray:
+    """``base**place`` modulo 2**64 for each place."""
+    far = _table(pow(base, _STEP, 1 << 64), int(places.max(initial=0)) // _STEP + 1)
+    return far[places // _STEP] * _near[base][places % _STEP]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values, so that order and remainders look random."""
     x = x ^ (x >> np.uint64(31))
@@ -44,21 +51,22 @@ class RangeHasher:
     """Hashes of any byte ranges of one buffer."""
 
     def __init__(self, data: np.ndarray):
-        terms = _BYTE_VALUES[data]
-        terms *= _powers(_P, len(data))
         self.sums = np.empty(len(data) + 1, np.uint64)
         self.sums[0] = 0
-        np.cumsum(terms, out=self.sums[1:])
-        self.shifts = _powers(_P_INVERSE, len(self.sums))
+        for at in range(0, len(data), _BLOCK):
+            part = data[at : at + _BLOCK]
+            terms = _BYTE_VALUES[part] * _powers(_P, at, len(part))
+            terms[0] += self.sums[at]
+            np.cumsum(terms, out=self.sums[at + 1 : at + 1 + len(part)])
 
     def ranges(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hash of each range ``[start, end)``; equal bytes give equal hashes wherever they lie."""
-        return mix((self.sums[ends] - self.sums[starts]) * self.shifts[starts])
+        return mix((self.sums[ends] - self.sums[starts]) * _powers_at(_P_INVERSE, starts))
 
     def windows(self, width: int) -> np.ndarray:
         """Hash of every window of ``width`` bytes, by start."""
         n = max(0, len(self.sums) - width)
-        return mix((self.sums[width:] - self.sums[:n]) * self.shifts[:n]) if n else np.empty(0, np.uint64)
+        return mix((self.sums[width:] - self.sums[:n]) * _powers(_P_INVERSE, 0, n)) if n else np.empty(0, np.uint64)
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:

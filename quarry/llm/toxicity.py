@@ -257,18 +257,23 @@ def train(texts: list[str], labels: list[int], epochs: int = 12, rate: float = 0
     return network
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id") -> Network:
+def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id") -> Network:
     """Train on at most TRAINING_TEXTS texts of each class, drawn by a hash of ``key``.
 
-    Rows without a label or text, and texts above TRAINING_BYTES, are not drawn.
+    ``labels`` has one row per key. Rows without a label or text, and texts
+    above TRAINING_BYTES, are not drawn. Only the drawn texts leave the tasks.
     """
-    rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    rows = rows.where((F.octet_length("text") <= TRAINING_BYTES) & F.col("label").isin(0, 1))
+    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    labels = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+    short = docs.where(F.octet_length("text") <= TRAINING_BYTES).select("key")
+    order = F.xxhash64("key")
     sample = []
     for value in (0, 1):
-        drawn = rows.where(F.col("label") == value).orderBy(F.xxhash64("key"), "key", "text").limit(TRAINING_TEXTS)
-        sample += drawn.select("text", "label").collect()
-    return train([r["text"] for r in sample], [r["label"] for r in sample])
+        able = labels.where(F.col("label") == value).join(short, "key").select("key")
+        drawn = able.orderBy(order, "key").limit(TRAINING_TEXTS).distinct()
+        texts = docs.join(F.broadcast(drawn), "key").where(F.octet_length("text") <= TRAINING_BYTES)
+        sample += [(row["text"], value) for row in texts.select("text").limit(TRAINING_TEXTS).collect()]
+    return train([text for text, _ in sample], [label for _, label in sample])
 
 
 def score(docs: DataFrame, network: Network, text: str = "text") -> DataFrame:
