@@ -39,7 +39,7 @@ SIMILAR_PERCENT = 80
 CHUNKS, CHUNK_PLACES = 9, 5
 
 # Shingles and documents that one tile holds; a confirmation task holds two tiles at a time.
-TILE_SHINGLES, TILE_DOCUMENTS = 1_000_000, 1_500
+TILE_SHINGLES, TILE_DOCUMENTS = 500_000, 700
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
