@@ -45,6 +45,8 @@ JOBS = {
     "billable_clicks_by_ad": clicks.billable_clicks_by_ad,
     "latest_by_key": keyed.latest_by_key,
     "lookup_keys": keyed.lookup_keys,
+    "lookup_hash_fields": keyed.lookup_hash_fields,
+    "list_range": keyed.list_range,
     "set_members": keyed.set_members,
     "set_union": keyed.set_union,
     "set_difference": keyed.set_difference,
@@ -94,7 +96,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing TABLES_DIR")
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"quarry-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"quarry-{args.job}").config("spark.sql.session.timeZone", "UTC").getOrCreate()
     result = JOBS[args.job](spark, args.tables_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

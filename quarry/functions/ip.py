@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # One octet 0-255 written in decimal without leading zeros.
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9][0-9]|[0-9])"
 # Exactly four such octets separated by dots.
-IPV4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+IPV4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 
 
 def ipv4_to_long(c: str | Column) -> Column:

@@ -7,10 +7,11 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end with \z: $ would also match before a final line feed.
 # A plain decimal number: digits, optionally a point and more digits (no sign, no exponent).
-PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
 # A calendar date written year-month-day with optional zero padding of month and day.
-YMD_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+YMD_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def _col(c: str | Column) -> Column:

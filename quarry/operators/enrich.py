@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions import field, fields, ipv4_to_long
 from quarry.operators.joins import broadcast_if_small
 
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 UNKNOWN = "unknown"
 # Rule rows (after spreading over address buckets) that may still be broadcast.
 RULE_ROWS = 5_000_000
@@ -25,15 +25,16 @@ def _classify_rules(lines: DataFrame, column: str = "line") -> DataFrame:
     parts = F.col("_f")
     start_txt = F.trim(field(parts, 2))
     end_txt = F.trim(field(parts, 3))
+    start, end = start_txt.try_cast("bigint"), end_txt.try_cast("bigint")
     reason = (
         F.when(F.col(column).isNull() | (F.size(parts) < 7), F.lit("too_few_fields"))
-        .when(~F.coalesce(start_txt.rlike(_INTEGER), F.lit(False)), F.lit("bad_start"))
-        .when(~F.coalesce(end_txt.rlike(_INTEGER), F.lit(False)), F.lit("bad_end"))
+        .when(~F.coalesce(start_txt.rlike(_INTEGER), F.lit(False)) | start.isNull(), F.lit("bad_start"))
+        .when(~F.coalesce(end_txt.rlike(_INTEGER), F.lit(False)) | end.isNull(), F.lit("bad_end"))
     )
     return lines.select(
         F.col(column).alias("line"),
-        F.when(reason.isNull(), start_txt.cast("bigint")).alias("start_ip"),
-        F.when(reason.isNull(), end_txt.cast("bigint")).alias("end_ip"),
+        F.when(reason.isNull(), start).alias("start_ip"),
+        F.when(reason.isNull(), end).alias("end_ip"),
         F.when(reason.isNull(), field(parts, 6)).alias("province"),
         reason.alias("reason"),
     )
@@ -92,7 +93,11 @@ def rule_buckets(rules: DataFrame, shift: int = 16) -> DataFrame:
     """
     if not MIN_SHIFT <= shift <= 32:
         raise ValueError(f"shift must be between {MIN_SHIFT} and 32, got {shift}")
-    buckets = rules.select(
+    # Only the part of a rule within IPv4 can match an address.
+    inside = rules.withColumns(
+        {"start_ip": F.greatest("start_ip", F.lit(0)), "end_ip": F.least("end_ip", F.lit((1 << 32) - 1))}
+    ).where("start_ip <= end_ip")
+    buckets = inside.select(
         F.col("start_ip").alias("_start"),
         F.col("end_ip").alias("_end"),
         F.col("province").alias("_province"),

@@ -71,12 +71,11 @@ def lookup_hash_fields(writes: DataFrame, wanted: DataFrame) -> DataFrame:
 
     A wanted row with a null ``field`` asks for every field of its key.
     """
-    current = writes.where(F.col("op") == "hset").groupBy("key", "field").agg(_last("value").alias("value"))
+    hashes = writes.where(F.col("op") == "hset").select(F.col("key").alias("_key"), F.col("field").alias("_field"), "value", "seq")
+    current = hashes.groupBy("_key", "_field").agg(_last("value").alias("value"))
     w = wanted.select("key", F.col("field").alias("_want"))
-    cond = (w["key"] == current["key"]) & (w["_want"].isNull() | (w["_want"] == current["field"]))
-    return w.join(current, cond, "left").select(
-        w["key"], F.coalesce(current["field"], w["_want"]).alias("field"), current["value"]
-    )
+    cond = (F.col("key") == F.col("_key")) & (F.col("_want").isNull() | (F.col("_want") == F.col("_field")))
+    return w.join(current, cond, "left").select("key", F.coalesce("_field", "_want").alias("field"), "value")
 
 
 def set_members(writes: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -253,3 +252,14 @@ SELECT key, CAST(row_number() OVER (PARTITION BY key ORDER BY CASE WHEN op = 'lp
        value, count(*) OVER (PARTITION BY key) AS length
 FROM keyed_writes WHERE op IN ('lpush', 'rpush')
 """
+
+# The first 21 elements of each list, for checking list_range.
+LIST_RANGE_SQL = "SELECT key, position, value FROM (" + ORDERED_LISTS_SQL + ") WHERE position <= 20"
+
+# Name and tier of every hash key, for checking lookup_hash_fields.
+LOOKUP_HASH_FIELDS_SQL = """
+WITH k AS (SELECT DISTINCT key FROM keyed_writes WHERE op = 'hset'),
+f AS (SELECT key, unnest(['name', 'tier']) AS field FROM k),
+v AS (SELECT key, field, arg_max(struct_pack(v := value), seq).v AS value FROM keyed_writes WHERE op = 'hset' GROUP BY key, field)
+SELECT f.key, f.field, v.value FROM f LEFT JOIN v ON v.key = f.key AND v.field = f.field
+"""

@@ -34,7 +34,10 @@ def _with_levels(df: DataFrame, group: list[str], value: str, descending: bool)
     # The levels table is an aggregate; adaptive execution measures it once
     # computed and broadcasts it when it is small, else shuffles both sides.
     levels = value_levels(df, group, value, descending)
-    return df.join(levels, [*group, value]).select(*df.columns, "_rank", "_dense")
+    keys = [*group, value]
+    levels = levels.withColumnsRenamed({c: f"_level_{c}" for c in keys})
+    same = [F.col(c).eqNullSafe(F.col(f"_level_{c}")) for c in keys]
+    return df.join(levels, same).select(*df.columns, "_rank", "_dense")
 
 
 def rank_within(df: DataFrame, group: list[str], value: str, descending: bool = True, out: str = "rank") -> DataFrame:

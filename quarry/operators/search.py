@@ -47,7 +47,7 @@ def parse_search_log(lines: DataFrame, column: str = "line") -> DataFrame:
     return judged.select(
         F.when(ok, F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
         "reason",
-        "line",
+        F.when(~ok, F.col("line")).alias("line"),
         *typed,
     )
 
@@ -94,7 +94,7 @@ def filter_allowed(searches: DataFrame, allowed: dict[str, list[str]] | None = N
         table = spark.createDataFrame([(v,) for v in dict.fromkeys(values)], f"{column} string")
         # the list is already held in the driver's memory; broadcast it unless it is very long
         out = out.join(F.broadcast(table) if len(values) <= BROADCAST_LIST_MAX else table, column, "left_semi")
-    return out
+    return out.select(*searches.columns)
 
 
 def keyword_uv(searches: DataFrame) -> DataFrame:
@@ -106,10 +106,10 @@ def keyword_uv(searches: DataFrame) -> DataFrame:
     return searches.groupBy("date", "keyword").agg(F.count_distinct("user_id").alias("uv"))
 
 
-def keyword_uv_approx(searches: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct users per (date, keyword) from mergeable HyperLogLog++ sketches."""
+def keyword_uv_approx(searches: DataFrame, log2_size: int = 12) -> DataFrame:
+    """Estimated distinct users per (date, keyword) from mergeable sketches, which start small and grow with their users."""
     return searches.groupBy("date", "keyword").agg(
-        F.greatest(F.approx_count_distinct("user_id", rsd), F.lit(1)).cast("bigint").alias("uv")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(log2_size))).alias("uv")
     )
 
 
@@ -161,7 +161,8 @@ WITH p AS (
 
 # Typed ingestion with reasons, for checking search_log_ingest.
 SEARCH_LOG_INGEST_SQL = _ORACLE_PARSED + """
-SELECT CASE WHEN reason IS NULL THEN 'ok' ELSE 'rejected' END AS status, reason, line,
+SELECT CASE WHEN reason IS NULL THEN 'ok' ELSE 'rejected' END AS status, reason,
+       CASE WHEN reason IS NOT NULL THEN line END AS line,
        CASE WHEN reason IS NULL THEN d END AS date,
        CASE WHEN reason IS NULL THEN f[2] END AS user_id,
        CASE WHEN reason IS NULL THEN f[3] END AS keyword,

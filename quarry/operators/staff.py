@@ -66,10 +66,10 @@ def rows_to_map(people: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def vertex_table(people: DataFrame) -> DataFrame:
-    """Distinct people as graph vertices: a stable 64-bit id and nested attributes."""
+    """Distinct people as graph vertices: a stable id, the digest of all fields, and nested attributes."""
     distinct = people.distinct()
     return distinct.select(
-        F.xxhash64(*STAFF_FIELDS).alias("id"),
+        F.sha2(F.to_json(F.struct(*STAFF_FIELDS)), 256).alias("id"),
         F.struct("name", "age").alias("attr"),
         F.struct("depId", "gender", "salary").alias("props"),
     )

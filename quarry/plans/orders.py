@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import enrich, orders
+from quarry.session import scratch_path
 from quarry.sources import kvstore
 from quarry.sources.tables import load
 
@@ -67,8 +68,14 @@ def orders_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid orders as keyed records, ready for ``quarry.sources.sinks.publish_records``."""
-    return orders.order_records_to_publish(_orders(spark, tables_dir))
+    """Valid orders as keyed records, written to a table in topic form and read back.
+
+    ``quarry.sources.sinks.publish_records`` sends the same rows to Kafka.
+    """
+    records = orders.order_records_to_publish(_orders(spark, tables_dir))
+    target = scratch_path(spark, "order-records")
+    records.write.parquet(target)
+    return spark.read.schema(records.schema).parquet(target)
 
 
 def order_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

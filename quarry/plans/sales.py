@@ -18,8 +18,11 @@ def _inputs(spark: SparkSession, tables_dir: str):
 
 
 def sales_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly report: distinct orders and net amount per year-month, ascending."""
-    return sales.sales_by_period(*_inputs(spark, tables_dir))
+    """Monthly report: distinct orders and net amount per year-month, ascending.
+
+    The report and the rows set aside are written first; the report is read back.
+    """
+    return spark.read.parquet(write_sales_report(spark, tables_dir)["report"]).orderBy("period")
 
 
 def sales_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import search
 from quarry.session import materialize, scratch_path
@@ -14,8 +15,14 @@ def _allowed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line with its status, reason and typed fields."""
-    return search.parse_search_log(load(spark, tables_dir, "search_log"))
+    """Write the typed table and the quarantine, and return both: every line's status, reason and typed fields."""
+    paths = write_search_log(spark, tables_dir)
+    typed = "date date, user_id string, keyword string, city string, platform string, version string"
+    accepted = spark.read.schema(typed).parquet(paths["accepted"])
+    rejected = spark.read.schema("reason string, line string").parquet(paths["rejected"])
+    none = F.lit(None).cast("string")
+    ok = accepted.select(F.lit("ok").alias("status"), none.alias("reason"), none.alias("line"), *search.SEARCH_FIELDS)
+    return ok.unionByName(rejected.withColumn("status", F.lit("rejected")), allowMissingColumns=True)
 
 
 def write_search_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict[str, str]:

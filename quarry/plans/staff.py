@@ -18,8 +18,8 @@ def _people(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staff_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed records, registered as the ``staff`` view for SQL."""
-    people = _people(spark, tables_dir)
+    """Write typed records and rejected lines; return the records, registered as the ``staff`` view for SQL."""
+    people = spark.read.schema(staff.STAFF_SCHEMA).parquet(write_staff(spark, tables_dir)["accepted"])
     people.createOrReplaceTempView("staff")
     return people
 

@@ -3,7 +3,8 @@
 Each job stages the archived records of its topic, once each and in offset
 order, as ordered slices in a landing folder, streams them with a rate limit
 of one slice per micro-batch, runs until caught up and returns what its
-sink stored. Streams run in a child session whose shuffle and state
+sink stored. Given a ``folder``, a job keeps its checkpoint and output there, and
+a later call resumes an interrupted run. Streams run in a child session whose shuffle and state
 partitions are sized for the staged bytes. On a live cluster the same
 writers take a Kafka stream from ``quarry.sources.topics.read_topic``
 instead.
@@ -11,6 +12,8 @@ instead.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,80 +27,95 @@ from quarry.streaming import clicks as s_clicks
 from quarry.streaming import orders as s_orders
 from quarry.streaming import word_sink
 from quarry.streaming import words as s_words
-from quarry.streaming.batches import latest_per_key, rows_of_latest_batch, run_until_caught_up
+from quarry.streaming.batches import latest_per_key, read_batches, rows_of_latest_batch, run_until_caught_up
+
+# Records of a topic that one micro-batch takes; a topic of ten times the size has ten times the batches.
+BATCH_RECORDS = 25_000
 
-REPLAY_SLICES = 4
 
+def _replay(spark: SparkSession, records: DataFrame, name: str, folder: str | None) -> tuple[DataFrame, str]:
+    """A stream over the records and the folder for its checkpoint and output.
 
-def _replay(spark: SparkSession, records: DataFrame, name: str) -> tuple[DataFrame, str]:
-    base = scratch_path(spark, name)
-    replay = stage_replay(records, f"{base}/landing", REPLAY_SLICES)
-    stream_spark = sized_session(spark, replay.total_bytes)
-    return read_landing(stream_spark, replay.landing_dir, replay.files_per_slice), base
+    In a ``folder`` where an earlier run staged the records, that staging is
+    used again, so the stream's checkpoint resumes where it stopped.
+    """
+    base = folder or scratch_path(spark, name)
+    staged = read_batches(spark, f"{base}/staged", "landing string, files int, bytes bigint").first()
+    if staged is None:
+        # Staging that was interrupted left no note; a new landing folder takes its place.
+        landing = f"{base}/landing-{uuid.uuid4().hex[:8]}"
+        replay = stage_replay(records, landing, max(1, -(-records.count() // BATCH_RECORDS)))
+        note = [(landing, replay.files_per_slice, replay.total_bytes)]
+        spark.createDataFrame(note, "landing string, files int, bytes bigint").write.parquet(f"{base}/staged")
+        staged = spark.read.parquet(f"{base}/staged").first()
+    stream_spark = sized_session(spark, staged["bytes"])
+    return read_landing(stream_spark, staged["landing"], staged["files"]), base
 
 
 def _topic(spark: SparkSession, tables_dir: str, table: str, topic: str) -> DataFrame:
     return load(spark, tables_dir, table).where(F.col("topic") == topic)
 
 
-def stream_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_batch_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Word counts of each micro-batch, with its ``batch_id``."""
-    stream, base = _replay(spark, _topic(spark, tables_dir, "line_topic", "words"), "batch-counts")
+    stream, base = _replay(spark, _topic(spark, tables_dir, "line_topic", "words"), "batch-counts", folder)
     run_until_caught_up(s_words.batch_counts_writer(stream, f"{base}/out"), f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out").select("batch_id", "word", "count")
+    return read_batches(spark, f"{base}/out", "word string, count bigint").select("batch_id", "word", "count")
 
 
-def stream_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_running_totals(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The last snapshot of cumulative word counts."""
-    stream, base = _replay(spark, _topic(spark, tables_dir, "line_topic", "words"), "running-totals")
+    stream, base = _replay(spark, _topic(spark, tables_dir, "line_topic", "words"), "running-totals", folder)
     run_until_caught_up(s_words.running_totals_writer(stream, f"{base}/out"), f"{base}/checkpoint")
-    snapshots = spark.read.parquet(f"{base}/out")
-    return rows_of_latest_batch(snapshots.withColumn("_all", F.lit(1)), ["_all"]).select("word", "count")
+    snapshots = read_batches(spark, f"{base}/out", "word string, count bigint")
+    last = snapshots.agg(F.max("batch_id")).first()[0]
+    return snapshots.where(F.col("batch_id") == F.lit(last)).select("word", "count")
 
 
-def stream_running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_running_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """One row per word occurrence with the word's running count."""
-    stream, base = _replay(spark, _topic(spark, tables_dir, "line_topic", "words"), "running-counts")
-    run_until_caught_up(s_words.running_counts_writer(stream, f"{base}/out"), f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out").select("word", "running_count")
+    stream, base = _replay(spark, _topic(spark, tables_dir, "line_topic", "words"), "running-counts", folder)
+    run_until_caught_up(s_words.running_counts_snapshot_writer(spark, stream, f"{base}/out", f"{base}/totals"), f"{base}/checkpoint")
+    return read_batches(spark, f"{base}/out", "word string, running_count bigint").select("word", "running_count")
 
 
-def _sliding(spark: SparkSession, tables_dir: str, name: str) -> str:
-    stream, base = _replay(spark, _topic(spark, tables_dir, "line_topic", "words"), name)
-    writer = s_words.sliding_counts_writer(spark, stream, f"{base}/counts", f"{base}/hot")
+def _sliding(spark: SparkSession, tables_dir: str, name: str, folder: str | None, hot: bool) -> str:
+    stream, base = _replay(spark, _topic(spark, tables_dir, "line_topic", "words"), name, folder)
+    writer = s_words.sliding_counts_writer(spark, stream, f"{base}/counts", f"{base}/hot" if hot else None)
     run_until_caught_up(writer, f"{base}/checkpoint")
     return base
 
 
-def stream_sliding_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_sliding_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Final counts per 20-second window sliding by 5 seconds and word."""
-    base = _sliding(spark, tables_dir, "sliding-counts")
-    counts = spark.read.parquet(f"{base}/counts")
+    base = _sliding(spark, tables_dir, "sliding-counts", folder, hot=False)
+    counts = read_batches(spark, f"{base}/counts", s_words.SLIDING_SCHEMA)
     return latest_per_key(counts, ["window_start", "word"]).select("window_start", "window_end", "word", "count")
 
 
-def stream_hot_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_hot_terms(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Final three most frequent words of each sliding window."""
-    base = _sliding(spark, tables_dir, "hot-terms")
-    hot = spark.read.parquet(f"{base}/hot")
+    base = _sliding(spark, tables_dir, "hot-terms", folder, hot=True)
+    hot = read_batches(spark, f"{base}/hot", s_words.HOT_SCHEMA)
     return rows_of_latest_batch(hot, ["window_start"]).select(
         "window_start", "window_end", "position", "word", "count"
     )
 
 
-def stream_drop_blacklisted(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_drop_blacklisted(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Clicks passed on by the stream; the blacklist is re-read every batch."""
-    stream, base = _replay(spark, _topic(spark, tables_dir, "line_topic", "ad-clicks"), "drop-blacklisted")
+    stream, base = _replay(spark, _topic(spark, tables_dir, "line_topic", "ad-clicks"), "drop-blacklisted", folder)
     blacklist = table_path(tables_dir, "blacklist")
     writer = s_clicks.drop_blacklisted_writer(stream, lambda: spark.read.parquet(blacklist), f"{base}/out")
     run_until_caught_up(writer, f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out").select("partition", "offset", "value")
+    kept = read_batches(spark, f"{base}/out", "partition int, offset bigint, user_id string, value string")
+    return kept.select("partition", "offset", "value")
 
 
-def order_stream_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_stream_metrics(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Cumulative order metrics after the whole order topic has streamed through."""
     rules = read_ip_ranges(load(spark, tables_dir, "ip_rules")).persist()
-    stream, base = _replay(spark, load(spark, tables_dir, "order_topic"), "order-metrics")
+    stream, base = _replay(spark, load(spark, tables_dir, "order_topic"), "order-metrics", folder)
     writer = s_orders.order_metrics_writer(
         spark, stream, rules, f"{base}/out", publish=record_store_writes(f"{base}/out/store_writes")
     )
@@ -105,10 +123,10 @@ def order_stream_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return s_orders.final_metrics(spark, f"{base}/out")
 
 
-def word_counts_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_counts_to_table(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Resume the words topic from the stored offsets and store counts per batch with offsets."""
     positions = resume_offsets(load(spark, tables_dir, "offset_commits"))
     pending = read_from_positions(load(spark, tables_dir, "line_topic"), positions, topic="words")
-    stream, base = _replay(spark, pending, "word-counts")
+    stream, base = _replay(spark, pending, "word-counts", folder)
     run_until_caught_up(word_sink.word_counts_writer(stream, f"{base}/out"), f"{base}/checkpoint")
     return word_sink.stored_word_counts(spark, f"{base}/out")

@@ -77,16 +77,21 @@ def bind_json_lines(lines: DataFrame, schema: T.StructType, column: str = "line"
     into Spark's VARIANT type and the fields read from it, all inside
     generated code.
     """
-    v = F.try_parse_json(F.col(column))
-    parsed = lines.select(F.col(column).alias("_line"), v.alias("_v"))
-    accepted = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
+    # A field given twice counts with its last value instead of spoiling the line.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after the first complete value; inside brackets of both kinds, text after it is an error.
+    as_field = F.try_parse_json(F.concat(F.lit('{"v":'), F.col(column), F.lit("}")))
+    as_element = F.try_parse_json(F.concat(F.lit("["), F.col(column), F.lit("]")))
+    parsed = lines.select(F.col(column).alias("_line"), F.when(as_element.isNotNull(), as_field).alias("_v"))
+    kind = F.schema_of_variant(F.try_variant_get(F.col("_v"), "$.v", "variant"))
+    accepted = F.coalesce(kind.startswith("OBJECT"), F.lit(False))
     cols = []
     for f in schema.fields:
-        path = f"$.{f.name}"
+        path = f"$.v.{f.name}"
         kinds = _json_kind(f.dataType)
         value = F.try_variant_get(F.col("_v"), path, f.dataType.simpleString())
         if kinds:
-            json_type = F.schema_of_variant(F.variant_get(F.col("_v"), path, "variant"))
+            json_type = F.schema_of_variant(F.try_variant_get(F.col("_v"), path, "variant"))
             value = F.when(json_type.isin(kinds), value)
         cols.append(F.when(accepted, value).alias(f.name))
     return parsed.select(F.col("_line"), accepted.alias("_accepted"), *cols)

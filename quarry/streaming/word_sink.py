@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quarry.operators.offsets import offset_ranges, offset_ranges_json
 from quarry.operators.words import word_count
-from quarry.streaming.batches import write_batch
+from quarry.streaming.batches import read_batches, write_batch
 
 
 def batch_rows(batch: DataFrame) -> DataFrame:
@@ -57,7 +57,25 @@ def word_counts_writer(
 
 def stored_word_counts(spark: SparkSession, out: str) -> DataFrame:
     """Counts summed over all stored batches."""
-    return spark.read.parquet(out).groupBy("word").agg(F.sum("count").alias("count"))
+    stored = read_batches(spark, out, "word string, count bigint, offsets string, time timestamp")
+    return stored.groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def clear_staged(
+    spark: SparkSession, url: str, stage: str, query_name: str, batch_id: int, properties: dict[str, str]
+) -> None:
+    """Drop rows that an earlier attempt of the batch staged and never promoted; their write time differs."""
+    java_props = spark.sparkContext._jvm.java.util.Properties()
+    for k, v in properties.items():
+        java_props.setProperty(k, v)
+    conn = spark.sparkContext._jvm.java.sql.DriverManager.getConnection(url, java_props)
+    try:
+        clear = conn.prepareStatement(f"DELETE FROM {stage} WHERE query_name = ? AND batch_id = ?")
+        clear.setString(1, query_name)
+        clear.setLong(2, int(batch_id))
+        clear.executeUpdate()
+    finally:
+        conn.close()
 
 
 def write_batch_jdbc(
@@ -82,6 +100,7 @@ def write_batch_jdbc(
     props = dict(properties or {})
     stage = f"{table}_stage"
     tagged = rows.withColumn("query_name", F.lit(query_name)).withColumn("batch_id", F.lit(int(batch_id)))
+    clear_staged(spark, url, stage, query_name, batch_id, props)
     tagged.write.jdbc(url, stage, mode="append", properties=props)
     cols = ", ".join(rows.columns)
     jvm = spark.sparkContext._jvm

@@ -22,7 +22,6 @@ def spark():
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None):
         root = tempfile.mkdtemp(prefix="quarry-test-ckpt-")
-        s.conf.set("spark.checkpoint.dir", root)
         s.sparkContext.setCheckpointDir(root)
     yield s
     s.stop()
