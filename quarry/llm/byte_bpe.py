@@ -24,7 +24,7 @@ from quarry.llm.batches import slices, with_fields
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Pieces whose ids a task keeps for reuse; the table starts anew when it is full.
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 200_000
 # Only pieces up to this many characters are kept for reuse.
 SHORT_PIECE = 64
 

@@ -30,6 +30,7 @@ from quarry.llm.batches import slices, text_bytes
 from quarry.llm.components import connected_components
 from quarry.llm.rolling import RangeHasher, mix
 from quarry.llm.tables import stored
+from quarry.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 80
@@ -41,6 +42,9 @@ CHUNKS, CHUNK_PLACES = 9, 5
 # Shingles and documents that one tile holds; a confirmation task holds two tiles at a time.
 TILE_SHINGLES, TILE_DOCUMENTS = 500_000, 700
 
+# Rows and bytes up to which the texts to compare, or to drop, are named to every task; beyond, texts are shuffled.
+BROADCAST = 500_000, 32 << 20
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, bool)
@@ -264,7 +268,7 @@ def near_copy_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
         ).select("cell", "node", "doc_id", "text_key")
     )
     row_key = [F.coalesce("doc_id", F.lit(-1)).alias("row_id"), "text_key"]
-    texts = rows.select(*row_key, "text").join(members.select(*row_key, "cell", "node"), ["row_id", "text_key"])
+    texts = rows.select(*row_key, "text").join(broadcast_if_small(members.select(*row_key, "cell", "node"), *BROADCAST), ["row_id", "text_key"])
     dealt = texts.select("cell", "node", "text").repartition("cell").sortWithinPartitions("cell", "node")
     components = connected_components(_confirm(dealt))
     named = (
@@ -284,6 +288,6 @@ def near_copy_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
 
 def without_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """The documents with one of each group of near copies, the one with the smallest doc_id; all columns stay."""
-    gone = near_copy_groups(docs, text, doc_id).where("not kept").select(F.struct("doc_id", "text_key").alias("__row")).distinct()
+    gone = near_copy_groups(docs, text, doc_id).where("not kept").select(F.struct("doc_id", "text_key").alias("__row"))
     row = F.struct(F.col(doc_id).cast("bigint").alias("doc_id"), F.xxhash64(F.col(text)).alias("text_key"))
-    return docs.withColumn("__row", row).join(gone, "__row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return docs.withColumn("__row", row).join(broadcast_if_small(stored(gone.distinct()), *BROADCAST), "__row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

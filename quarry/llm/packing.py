@@ -9,9 +9,9 @@ logarithmic time. Only the open sequences' remaining room is held in memory.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,14 @@ GROUP_PIECES = 50_000
 KNOWN_WORDS = 400_000
 
 
+def _parts(word: bytes) -> tuple[bytes, ...]:
+    """A lower-case word apart from the marks after its last letter, which are always tokens of their own."""
+    core = word.rstrip(b".,!")
+    if len(core) < len(word) and core[-1:].isalpha():
+        return core, word[len(core) :]
+    return (word,)
+
+
 def token_pieces(
     docs: DataFrame, tokenizer_json: str, capacity: int = SEQUENCE_TOKENS, text: str = "text", doc_id: str = "doc_id"
 ) -> DataFrame:
@@ -33,8 +41,8 @@ def token_pieces(
 
     Returns (doc_id, piece, start, length, ids), ids being little-endian
     unsigned 32-bit numbers. ``tokenizer_json`` is the content of a tokenizer
-    file whose pre-tokenizer never joins text across ASCII white space, so each
-    word is encoded once and its ids are reused. A null or empty text is the
+    file that ignores case and whose pre-tokenizer never joins text across ASCII
+    white space, so each word is encoded once and its ids are reused. A null or empty text is the
     single id 0.
     """
     content = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
@@ -48,12 +56,14 @@ def token_pieces(
         tokenizer.encode_special_tokens = True
         known: dict[bytes, bytes] = {}
         for batch in slices(batches, "text"):
-            texts = [(t or "").encode().split() for t in batch.column(1).to_pylist()]
+            texts = [(t or "").encode().lower().split() for t in batch.column(1).to_pylist()]
             if len(known) > KNOWN_WORDS:
                 known.clear()
-            new = list({word for words in texts for word in words if word not in known})
-            encoded = tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-            known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, encoded))
+            new = {word: _parts(word) for words in texts for word in words if word not in known}
+            parts = list({part for pair in new.values() for part in pair if part not in known})
+            encoded = tokenizer.encode_batch_fast([part.decode() for part in parts], add_special_tokens=False)
+            known.update((part, array("I", e.ids).tobytes()) for part, e in zip(parts, encoded))
+            known.update((word, b"".join([known[part] for part in pair])) for word, pair in new.items() if len(pair) > 1)
             out = []
             for key, words in zip(batch.column(0).to_pylist(), texts):
                 ids = b"".join(map(known.__getitem__, words)) + bytes(4)
