@@ -31,7 +31,9 @@ def test_stream_final_result_matches_sql(spark, sf_dir, duck, job, sql):
     assert_same_rows([tuple(r) for r in result.collect()], duck.execute(sql).fetchall())
 
 
-def test_batch_counts_add_up_to_the_whole_count(spark, sf_dir, duck):
+def test_batch_counts_add_up_to_the_whole_count(spark, sf_dir, duck, monkeypatch):
+    # few records per batch, so that this small topic has several
+    monkeypatch.setattr("quarry.plans.streams.BATCH_RECORDS", 500)
     per_batch = streams.stream_batch_counts(spark, sf_dir)
     assert per_batch.select("batch_id").distinct().count() > 1
     summed = per_batch.groupBy("word").agg(F.sum("count").alias("count"))
