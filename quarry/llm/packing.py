@@ -9,9 +9,12 @@ logarithmic time. Only the open sequences' remaining room is held in memory.
 
 from __future__ import annotations
 
+import json
+import os
 from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +37,58 @@ def _parts(word: bytes) -> tuple[bytes, ...]:
     return (word,)
 
 
+def word_ends(tokenizer_json: str) -> np.ndarray:
+    """Per token id, whether the token ends a word."""
+    content = json.loads(tokenizer_json)
+    vocabulary, suffix = content["model"]["vocab"], content["model"].get("end_of_word_suffix")
+    ids = [*vocabulary.values(), *[token["id"] for token in content.get("added_tokens") or ()]]
+    ends = np.zeros(max(ids, default=0) + 1, bool)
+    if suffix:
+        ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+    return ends
+
+
+class WordEncoder:
+    """Encodes words with a tokenizer from the tokenizers library, plain ones many at a time.
+
+    Words of letters only are joined by spaces and encoded as one text, and the
+    ids are dealt back to them at the tokens that end a word. If their number
+    is not that of the words, or the tokenizer has no such tokens, each word is
+    encoded on its own, as words with other characters always are.
+    """
+
+    TOGETHER = 1_000
+
+    def __init__(self, tokenizer_json: str, ends: np.ndarray):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.encode_special_tokens = True
+        # Words come once each, so the library's own cache only costs time, and a worker keeps it after the task.
+        self.tokenizer.model._resize_cache(0)
+        self.ends = ends
+
+    def encode(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of each word, as little-endian unsigned 32-bit numbers."""
+        plain, single = [], []
+        for word in words:
+            (plain if word.isalpha() else single).append(word)
+        groups = [plain[i : i + self.TOGETHER] for i in range(0, len(plain), self.TOGETHER)]
+        found: dict[str, bytes] = {}
+        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(encoded.ids, "<u4")
+            ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+            if len(ends) == len(group) and ends[-1] == 4 * len(ids):
+                content = ids.tobytes()
+                found.update((word, content[start:end]) for word, start, end in zip(group, [0, *ends], ends))
+            else:
+                single += group
+        encoded = self.tokenizer.encode_batch_fast(single, add_special_tokens=False)
+        found.update((word, array("I", e.ids).tobytes()) for word, e in zip(single, encoded))
+        return found
+
+
 def token_pieces(
     docs: DataFrame, tokenizer_json: str, capacity: int = SEQUENCE_TOKENS, text: str = "text", doc_id: str = "doc_id"
 ) -> DataFrame:
@@ -45,15 +100,12 @@ def token_pieces(
     white space, so each word is encoded once and its ids are reused. A null or empty text is the
     single id 0.
     """
-    content = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    content = docs.sparkSession.sparkContext.broadcast((tokenizer_json, word_ends(tokenizer_json)))
     width = 4 * capacity
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(content.value)
-        tokenizer.encode_special_tokens = True
+        encoder = WordEncoder(*content.value)
         known: dict[bytes, bytes] = {}
         for batch in slices(batches, "text"):
             texts = [(t or "").encode().lower().split() for t in batch.column(1).to_pylist()]
@@ -61,8 +113,7 @@ def token_pieces(
                 known.clear()
             new = {word: _parts(word) for words in texts for word in words if word not in known}
             parts = list({part for pair in new.values() for part in pair if part not in known})
-            encoded = tokenizer.encode_batch_fast([part.decode() for part in parts], add_special_tokens=False)
-            known.update((part, array("I", e.ids).tobytes()) for part, e in zip(parts, encoded))
+            known.update((part.encode(), ids) for part, ids in encoder.encode([part.decode() for part in parts]).items())
             known.update((word, b"".join([known[part] for part in pair])) for word, pair in new.items() if len(pair) > 1)
             out = []
             for key, words in zip(batch.column(0).to_pylist(), texts):
