@@ -112,11 +112,11 @@ class Surrogates:
             name, _, end = value.rpartition(".")
             return f"{self.letters(name, 'email')}.{end}"
         if kind == "ip":
-            # Addresses that can belong to a host stay such addresses.
-            number, hosts = int.from_bytes(bytes(map(int, value.split("."))), "big"), range(1 << 24, 224 << 24)
-            if number not in hosts:
-                return value
-            return ".".join(map(str, (self.permute(number - hosts.start, len(hosts), "ip") + hosts.start).to_bytes(4, "big")))
+            # Addresses that can belong to a host, 1.0.0.0 to 223.255.255.255, stay such addresses, and all others stay others.
+            first, hosts, every = 1 << 24, 223 << 24, 1 << 32
+            place = (int.from_bytes(bytes(map(int, value.split("."))), "big") - first) % every
+            start, size = (0, hosts) if place < hosts else (hosts, every - hosts)
+            return ".".join(map(str, ((self.permute(place - start, size, "ip") + start + first) % every).to_bytes(4, "big")))
         if kind == "secret":
             if re.fullmatch("[0-9a-fA-F]+", value):
                 new = self.letters(value.lower(), "hex", dict.fromkeys("0123456789abcdef", "0123456789abcdef"))

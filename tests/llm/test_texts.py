@@ -94,6 +94,18 @@ def test_surrogates_are_one_to_one():
     assert len({mapping.name(a + b + c, "male") for a in "BCD" for b in "aeiou" for c in "bcdfg"}) == 75
 
 
+def test_no_address_survives():
+    mapping, draw = surrogates.Surrogates(b"key"), random.Random(4)
+    # Addresses made up for the test, from every first number.
+    old = [f"{first}.{draw.randrange(256)}.{draw.randrange(256)}.{last}" for first in range(256) for last in (0, 7, 255)]
+    text, found = mapping.apply(" , ".join(old))
+    new = text.split(" , ")
+    assert [f[1] for f in found] == old and [f[2] for f in found] == new
+    assert not set(old) & set(new) and len(set(new)) == len(old)
+    host = lambda address: 0 < int(address.split(".")[0]) < 224
+    assert [host(a) for a in old] == [host(a) for a in new]
+
+
 def test_licences(spark):
     texts = [
         (1, "Released under the MIT License."), (2, None), (3, "GNU Lesser General Public License, version 2.1"),
