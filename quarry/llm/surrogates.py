@@ -55,8 +55,8 @@ NUMBERED = re.compile(
     r"|(?<![\w.-])(?P<id>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])",
     re.IGNORECASE,
 )
-_NAME = r"[^\W\d_]+(?:-[^\W\d_]+)*"
-NAMED = re.compile(rf"\b({'|'.join(t for titles in TITLES.values() for t in titles)})\b\.?[ ]({_NAME}(?:[ ]{_NAME}){{0,2}})")
+TITLE = re.compile(rf"\b({'|'.join(t for titles in TITLES.values() for t in titles)})\b\.?[ ](?=[^\W\d_])")
+NAME = re.compile(r"(?:[^\W\d_]['’])?[^\W\d_]+(?:-[^\W\d_]+)*")
 
 
 class Surrogates:
@@ -144,34 +144,57 @@ class Surrogates:
         if new is None:
             new = word
             known = self.next_name[f"{script} {gender}"]
-            while (new := self.letters(new[:-1], "surname " + new[-1]) + new[-1]).lower() in known:
+            while (new := self.letters(new[:-1], "surname " + new[-1].lower()) + new[-1]).lower() in known:
                 pass
             return new
         return new.upper() if word.isupper() and len(word) > 1 else new.capitalize() if word[0].isupper() else new
 
-    def apply(self, text: str) -> tuple[str, list[tuple[str, str, str]]]:
-        """The text with surrogates, and (kind, original, surrogate) of each replaced value."""
-        found = []
-
-        def value(match: re.Match) -> str:
-            kind = match.lastgroup
-            new = self.replace(kind, match[kind])
-            found.append((kind, match[kind], new))
-            return match[0][: match.start(kind) - match.start()] + new
-
-        def person(match: re.Match) -> str:
-            gender, words, out = _GENDER[match[1].lower()], match[2].split(" "), []
-            for i, word in enumerate(words):
-                if not word[0].isupper():
-                    out += words[i:]
+    def people(self, text: str) -> list[tuple[int, int, str, str]]:
+        """(start, end, kind, surrogate) of up to three names behind each title, and of all other places that have one of them.
+
+        A name elsewhere counts if it begins with a capital letter, in the gender
+        of its first title. Single letters are only replaced behind a title.
+        """
+        titled, genders = {}, {}
+        for title in TITLE.finditer(text):
+            at, gender = title.end(), _GENDER[title[1].lower()]
+            for _ in range(3):
+                word = NAME.match(text, at)
+                if not word or not word[0][0].isupper() or word[0].lower() in _GENDER:
                     break
-                out.append(self.name(word, gender))
-                found.append((f"{gender} name", word, out[-1]))
-            return match[0][: match.start(2) - match.start()] + " ".join(out)
+                titled[word.start()] = (word[0], gender)
+                genders.setdefault(word[0].lower(), gender)
+                at = word.end() + 1
+                if text[word.end() : at] != " ":
+                    break
+        if known := sorted((re.escape(name) for name in genders if len(name) > 1), key=len, reverse=True):
+            for word in re.finditer(rf"(?<![^\W\d_])(?:{'|'.join(known)})(?![^\W\d_])", text, re.IGNORECASE):
+                if word[0][0].isupper() and word[0].lower() in genders:
+                    titled.setdefault(word.start(), (word[0], genders[word[0].lower()]))
+        name = lru_cache(None)(self.name)
+        return [(at, at + len(word), f"{gender} name", name(word, gender)) for at, (word, gender) in sorted(titled.items())]
 
+    def apply(self, text: str) -> tuple[str, list[tuple[str, str, str]]]:
+        """The text with surrogates, and (kind, original, surrogate) of each replaced value."""
+        values = []
         if "@" in text or re.search("[0-9]", text) or re.search("password|secret|token|key", text, re.IGNORECASE):
-            text = NUMBERED.sub(value, text)
-        return NAMED.sub(person, text), found
+            for match in NUMBERED.finditer(text):
+                kind = match.lastgroup
+                values.append((*match.span(kind), kind, self.replace(kind, match[kind])))
+        if TITLE.search(text):
+            # Names are not looked for inside the other values.
+            values += self.people(_put(text, [(start, end, "\0" * (end - start)) for start, end, _, _ in values]))
+        found = [(kind, text[start:end], new) for start, end, kind, new in values]
+        return _put(text, sorted((start, end, new) for start, end, _, new in values)), found
+
+
+def _put(text: str, spans: list[tuple[int, int, str]]) -> str:
+    """The text with each span (start, end, new) replaced; spans are in order and don't overlap."""
+    parts, at = [], 0
+    for start, end, new in spans:
+        parts += text[at:start], new
+        at = end
+    return "".join(parts) + text[at:]
 
 
 def _check(digits: str) -> int:
@@ -187,9 +210,9 @@ def replace_personal_data(docs: DataFrame, secret: bytes, text: str = "text", re
 
     That is an array of (kind, original, surrogate), in the order found:
     e-mail addresses, secrets behind words such as "token =", IP addresses,
-    account, card, phone and identity numbers, and names behind a title. It
-    holds personal data: count or check it, but don't publish it. A null text
-    stays null. All other columns stay; an existing ``replaced`` is replaced.
+    account, card, phone and identity numbers, and names that stand behind a
+    title somewhere in the text, wherever else it has them. It holds personal
+    data: count or check it, but don't publish it. A null text stays null. All other columns stay; an existing ``replaced`` is replaced.
     """
     docs = docs.drop(replaced)
     schema = with_fields(docs.schema, f"`{replaced}` array<struct<kind: string, original: string, surrogate: string>>")

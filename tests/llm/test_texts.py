@@ -106,6 +106,22 @@ def test_no_address_survives():
     assert [host(a) for a in old] == [host(a) for a in new]
 
 
+def test_names_are_replaced_wherever_the_text_has_them():
+    # People made up for the test.
+    text = (
+        "SMITH wrote. Mr John Smith and Mrs Jones came; Smith's son John saw Jones and Mr O'Brien. The smith left, O'Brien too. "
+        "Smithson stayed. Mail Smith@mail.example.com, token = aSmith-99Jones"
+    )
+    mapping = surrogates.Surrogates(b"key")
+    new, found = mapping.apply(text)
+    names = [f for f in found if f[0].endswith("name")]
+    assert [f[1] for f in names] == ["SMITH", "John", "Smith", "Jones", "Smith", "John", "Jones", "O'Brien", "O'Brien"]
+    assert len({(old.lower(), surrogate.lower()) for _, old, surrogate in names}) == 4
+    assert not any(old in new.replace("Smithson", "") for _, old, _ in found)
+    assert "The smith left" in new and "Smithson stayed" in new
+    assert mapping.replace("email", "Smith@mail.example.com") in new and mapping.replace("secret", "aSmith-99Jones") in new
+
+
 def test_licences(spark):
     texts = [
         (1, "Released under the MIT License."), (2, None), (3, "GNU Lesser General Public License, version 2.1"),
