@@ -16,6 +16,9 @@ from quarry.llm.tables import stored
 from quarry.session import scratch_path
 from quarry.sources.tables import load
 
+# Near copies share runs of five words: shorter runs also link texts that only have common phrases in common.
+NEAR_COPY_WORDS = 5
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     network = jobs.toxicity_network(docs, load(spark, tables_dir, "labels"))
@@ -28,7 +31,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return near_copies.without_near_copies(docs)
+    return near_copies.without_near_copies(docs, words=NEAR_COPY_WORDS)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

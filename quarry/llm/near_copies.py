@@ -100,13 +100,13 @@ def _index_keys(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     return keys.reshape(-1)
 
 
-def _sketches(docs: DataFrame) -> DataFrame:
+def _sketches(docs: DataFrame, words: int) -> DataFrame:
     """(doc_id, text_key, n_shingles, set_id, keys) per row of (doc_id, text_key, text)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         multipliers = np.random.default_rng(45).integers(0, 2**63, CHUNKS * CHUNK_PLACES, np.uint64) * np.uint64(2) + np.uint64(1)
         for batch in slices(batches, "text"):
-            sets = shingle_sets(batch.column(2))
+            sets = shingle_sets(batch.column(2), words)
             ids = [mix(s).sum().tobytes() + (s * mix(s ^ np.uint64(len(s)))).sum().tobytes() if len(s) else None for s in sets]
             keys = [_index_keys(s, multipliers).view(np.int64) if len(s) else np.empty(0, np.int64) for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -166,7 +166,7 @@ def link_labels(sets: list[np.ndarray], percent: int = SIMILAR_PERCENT) -> np.nd
     return labels
 
 
-def _confirm(members: DataFrame) -> DataFrame:
+def _confirm(members: DataFrame, words: int) -> DataFrame:
     """Links (a, b) that join all linked members of each cell; members are (cell, node, text), sorted by cell."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +179,7 @@ def _confirm(members: DataFrame) -> DataFrame:
         cell, nodes, sets = None, [], []
         for batch in slices(batches, "text"):
             a, b = [], []
-            for at, node, shingles in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), shingle_sets(batch.column(2))):
+            for at, node, shingles in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), shingle_sets(batch.column(2), words)):
                 if at != cell:
                     left, right = links(nodes, sets)
                     a += left
@@ -239,9 +239,10 @@ def _cells(members: DataFrame) -> DataFrame:
     return sized.join(large, "group", "left").withColumn("tile", own).withColumn("cell", F.explode(cells))
 
 
-def near_copy_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def near_copy_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, text_key, n_shingles, component_id, kept) per row; ``text_key`` is a 64-bit hash of the text.
 
+    Texts are compared by their runs of ``words`` words; longer runs link fewer.
     ``component_id`` is the smallest doc_id that can be reached over links and
     ``kept`` marks the rows that carry it. A null or empty text, or one of
     white space, has no shingles and is linked with nothing. A null doc_id is
@@ -250,7 +251,7 @@ def near_copy_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     rows = docs.select(
         F.col(doc_id).cast("bigint").alias("doc_id"), F.xxhash64(F.col(text)).alias("text_key"), F.col(text).alias("text")
     )
-    sketches = stored(_sketches(rows))
+    sketches = stored(_sketches(rows, words))
     classes = (
         sketches.where("set_id is not null")
         .groupBy(F.xxhash64("set_id").alias("node"))
@@ -270,7 +271,7 @@ def near_copy_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     row_key = [F.coalesce("doc_id", F.lit(-1)).alias("row_id"), "text_key"]
     texts = rows.select(*row_key, "text").join(broadcast_if_small(members.select(*row_key, "cell", "node"), *BROADCAST), ["row_id", "text_key"])
     dealt = texts.select("cell", "node", "text").repartition("cell").sortWithinPartitions("cell", "node")
-    components = connected_components(_confirm(dealt))
+    components = connected_components(_confirm(dealt, words))
     named = (
         classes.select("node", "doc_id")
         .join(components, "node")
@@ -286,8 +287,8 @@ def near_copy_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     )
 
 
-def without_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def without_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = SHINGLE_WORDS) -> DataFrame:
     """The documents with one of each group of near copies, the one with the smallest doc_id; all columns stay."""
-    gone = near_copy_groups(docs, text, doc_id).where("not kept").select(F.struct("doc_id", "text_key").alias("__row"))
+    gone = near_copy_groups(docs, text, doc_id, words).where("not kept").select(F.struct("doc_id", "text_key").alias("__row"))
     row = F.struct(F.col(doc_id).cast("bigint").alias("doc_id"), F.xxhash64(F.col(text)).alias("text_key"))
     return docs.withColumn("__row", row).join(broadcast_if_small(stored(gone.distinct()), *BROADCAST), "__row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

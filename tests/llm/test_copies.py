@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from quarry.llm import exact_copies, near_copies, repeated_lines, repeated_passages
 
 ODD = [(None, "null id"), (900, None), (901, ""), (902, " \t\n"), (903, "one"), (904, "ONE"), (905, "two words"), (3, "same id")]
@@ -77,6 +78,16 @@ def test_near_copies(docs, texts):
     assert ids((r.doc_id, r.n_shingles, r.component_id) for r in got) == ids(expected)
 
 
+def test_training_documents_are_near_copies_by_runs_of_five_words(spark):
+    # One changed word in the middle of 44 breaks four of 41 runs of four words, and five of 40 runs of five.
+    words = [f"w{i}" for i in range(44)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:20], "new", *words[21:]]))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    four = near_copies.without_near_copies(docs)
+    assert [r.doc_id for r in four.collect()] == [1]
+    assert ids(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [1, 2]
+
+
 def test_large_groups_meet_in_tiles(docs, monkeypatch):
     whole = near_copies.near_copy_groups(docs).collect()
     monkeypatch.setattr(near_copies, "TILE_DOCUMENTS", 2)
