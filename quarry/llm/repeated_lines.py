@@ -1,7 +1,8 @@
 """Runs of lines that an earlier place of the corpus already has, found by winnowing and deleted.
 
-Of every window of ``run_lines`` lines the smallest line hash is a fingerprint, so
-two equal runs of that length share one at the same place. Fingerprints that
+Runs have ``run_lines`` lines, or fewer with many words, so that copies of long
+texts without line breaks are found too. Of every window of ``run_lines`` lines
+the smallest line hash is a fingerprint, so two equal runs of that length share one at the same place. Fingerprints that
 occur once are dropped. Around the others a match is extended both ways: each
 window that holds the fingerprint is joined to the first place of its lines in
 the corpus, and windows that are not that place make up the repeated run.
@@ -22,47 +23,67 @@ from quarry.llm.tables import stored
 
 RUN_LINES = 3
 
+# Shorter runs count if they hold so many words.
+LONG_WORDS = 50
 
-def _windows(rows: DataFrame, run_lines: int) -> DataFrame:
-    """Per window of lines: (row, line, fingerprint, run), run being the hash of its lines."""
+_SPACE = np.zeros(256, bool)
+_SPACE[[9, 10, 11, 12, 13, 32]] = True
+
+
+def _windows(rows: DataFrame, run_lines: int, long_words: int) -> DataFrame:
+    """Per window of lines: (row, line, size, fingerprint, run), run being the hash of its lines.
+
+    Windows have ``run_lines`` lines, or fewer that hold ``long_words`` words.
+    """
     kind = rows.schema["row"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = mix(np.arange(1, run_lines + 1, dtype=np.uint64)) | np.uint64(1)
         for batch in slices(batches, "text"):
             data, offsets = text_bytes(batch.column(1))
-            hasher, owners, places, prints, runs = RangeHasher(data), [], [], [], []
+            hasher, found = RangeHasher(data), []
             breaks = np.flatnonzero(data == 10)
+            inside = np.append(~_SPACE[data], False)
+            begins = inside & ~np.append(False, inside[:-1])
+            begins[offsets] = inside[offsets]
+            words = np.flatnonzero(begins)
             for row, (start, end) in enumerate(zip(offsets[:-1], offsets[1:])):
                 inner = breaks[np.searchsorted(breaks, start) : np.searchsorted(breaks, end)]
-                count = len(inner) + 2 - run_lines
-                if count <= 0:
-                    continue
-                lines = hasher.ranges(np.concatenate([[start], inner + 1]), np.append(inner, end))
-                owners.append(np.full(count, row))
-                places.append(np.arange(count))
-                prints.append(window_minima(lines, run_lines))
-                runs.append(mix(sum(lines[i : i + count] * factors[i] for i in range(run_lines))))
-            if owners:
+                starts, ends = np.append(start, inner + 1), np.append(inner, end)
+                lines, before, until = hasher.ranges(starts, ends), np.searchsorted(words, starts), np.searchsorted(words, ends)
+                for size in range(1, min(run_lines, len(lines)) + 1):
+                    count = len(lines) + 1 - size
+                    at = np.arange(count) if size == run_lines else np.flatnonzero(until[size - 1 :] - before[:count] >= long_words)
+                    if len(at):
+                        runs = mix(sum(lines[at + i] * factors[i] for i in range(size)))
+                        prints = window_minima(lines, size) if size == run_lines else runs
+                        found.append((np.full(len(at), row), at, np.full(len(at), size), prints, runs))
+            if found:
+                owners, places, sizes, prints, runs = map(np.concatenate, zip(*found))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).take(pa.array(np.concatenate(owners))),
-                        pa.array(np.concatenate(places), pa.int32()),
-                        pa.array(np.concatenate(prints).view(np.int64)),
-                        pa.array(np.concatenate(runs).view(np.int64)),
+                        batch.column(0).take(pa.array(owners)),
+                        pa.array(places, pa.int32()),
+                        pa.array(sizes, pa.int32()),
+                        pa.array(prints.view(np.int64)),
+                        pa.array(runs.view(np.int64)),
                     ],
-                    ["row", "line", "fingerprint", "run"],
+                    ["row", "line", "size", "fingerprint", "run"],
                 )
 
-    return rows.mapInArrow(run, f"row {kind}, line int, fingerprint bigint, run bigint")
+    return rows.mapInArrow(run, f"row {kind}, line int, size int, fingerprint bigint, run bigint")
 
 
-def without_repeated_runs(docs: DataFrame, run_lines: int = RUN_LINES, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def without_repeated_runs(
+    docs: DataFrame, run_lines: int = RUN_LINES, text: str = "text", doc_id: str = "doc_id", long_words: int = LONG_WORDS
+) -> DataFrame:
     """(doc_id, n_lines, removed, text) per row of ``docs``.
 
-    A line goes if it lies in a run of ``run_lines`` lines that begins at an
-    earlier place too, by doc_id and then line, so the first place of a run
-    keeps it unless other runs that overlap it came earlier. ``removed`` lists
+    A line goes if it lies in a run of ``run_lines`` lines, or of fewer with
+    ``long_words`` words or more, that begins at an earlier place too, by doc_id
+    and then line, so the first place of a run keeps it unless other runs that
+    overlap it came earlier. Short common lines stay. Words lie between ASCII
+    white space. ``removed`` lists
     the line numbers that went, from 0, and ``text`` is the rest. Lines end at
     line feeds and are compared as they are. A null text stays null and has no
     lines; a null doc_id comes first. Rows repeated with doc_id and text count
@@ -72,15 +93,15 @@ def without_repeated_runs(docs: DataFrame, run_lines: int = RUN_LINES, text: str
         F.struct(F.col(doc_id).cast("bigint").alias("doc_id"), F.xxhash64(F.col(text)).alias("text_key")).alias("row"),
         F.col(text).alias("text"),
     )
-    windows = stored(_windows(rows, run_lines))
+    windows = stored(_windows(rows, run_lines, long_words))
     often = windows.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("fingerprint")
     candidates = stored(windows.join(stored(often), "fingerprint"))
     first = candidates.groupBy("run").agg(F.min(F.struct("row", "line")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     later = candidates.join(stored(first.select("run", "first")), "run").where(F.struct("row", "line") != F.col("first"))
-    covered = later.groupBy("row").agg(F.sort_array(F.collect_set("line")).alias("starts"))
+    covered = later.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("line", "size"))).alias("starts"))
     marked = rows.join(covered, "row", "left").withColumn("lines", F.split("text", "\n", -1))
     gone = F.array_sort(
-        F.array_distinct(F.flatten(F.transform("starts", lambda at: F.sequence(at, at + F.lit(run_lines - 1)))))
+        F.array_distinct(F.flatten(F.transform("starts", lambda at: F.sequence(at["line"], at["line"] + at["size"] - 1))))
     )
     removed = F.coalesce(F.when(F.col("starts").isNotNull(), gone), F.array().cast("array<int>"))
     rest = F.filter("lines", lambda line, at: ~F.array_contains("removed", at))

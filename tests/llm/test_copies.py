@@ -111,6 +111,16 @@ def test_repeated_lines(docs, texts):
     assert ids((r.doc_id, r.n_lines, tuple(r.removed), r.text) for r in got) == ids(wanted)
 
 
+def test_long_runs_of_one_or_two_lines(spark):
+    # Lines made up for the test.
+    line = lambda name, words: " ".join(f"{name}{i}" for i in range(words))
+    whole, half, other = line("a", 50), line("b", 25), line("c", 25)
+    texts = [whole, f"x\n{half}\n{other}", whole, f"{half}\n{other}\ny\nz", f"{half}\nshort", line("a", 49), f"{half}\nshort", f"{whole}\n{half}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    got = {r.doc_id: r.removed for r in repeated_lines.without_repeated_runs(docs).collect()}
+    assert got == {0: [], 1: [], 2: [0], 3: [0, 1], 4: [], 5: [], 6: [], 7: [0]}
+
+
 @pytest.mark.parametrize("tile", [4096, 8])
 def test_repeated_passages(docs, texts, monkeypatch, tile):
     monkeypatch.setattr(repeated_passages, "TILE_CONTEXTS", tile)
