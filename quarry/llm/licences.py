@@ -24,6 +24,7 @@ PHRASES = {
 GATES = ("licen", "copyright", "reserved", "public domain", "cc by", "cc0", "spdx", "copyleft", "gpl", "warranty")
 
 # (label, strength, keyword, regular expressions over lower-case words), earlier rules first.
+# Every match of a rule's expressions holds its keyword, or else it would not be looked for.
 # Strength: 1.0 a grant or identifier, 0.8 a licence's name, 0.5 a hint.
 RULES = [
     ("agpl-3", 1.0, "affero", ["gnu affero general public licen[sc]e( as published by the free software foundation)?( either)? v(ersion )?3( 0)?( or (any )?later( version)?)?", "affero gpl v?3( 0)?"]),
@@ -46,13 +47,16 @@ RULES = [
     ("gfdl", 1.0, "free documentation", ["gnu free documentation licen[sc]e( version 1 [123])?( or (any )?later( version)?)?"]),
     ("gfdl", 0.8, "gfdl", ["gfdl( 1 [123])?( only| or later)?"]),
     ("apache-1.1", 1.0, "apache", ["apache software licen[sc]e version 1 1", "apache 1 1", "the apache group for use in the apache http server project"]),
-    ("apache-2", 1.0, "apache", ["(licensed under the )?apache licen[sc]e v(ersion )?2( 0)?( the license)?", "apache (software )?licen[sc]e 2 0", "apache 2( 0)?( licen[sc]ed?)?", "apache org licenses license 2 0( txt| html)?", "asl 2 0"]),
+    ("apache-2", 1.0, "apache", ["(licensed under the )?apache licen[sc]e v(ersion )?2( 0)?( the license)?", "apache (software )?licen[sc]e 2 0", "apache 2( 0)?( licen[sc]ed?)?", "apache org licenses license 2 0( txt| html)?"]),
+    ("apache-2", 1.0, "asl 2 0", ["asl 2 0"]),
     ("apache", 0.8, "apache", ["apache (software )?licen[sc]e", "apache licensed"]),
     ("mit", 1.0, "permission is hereby granted", ["permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "permission is hereby granted free of charge to any person obtaining a copy of this software"]),
     ("mit", 1.0, " mit ", ["(released|licensed|distributed|available) under (the )?(terms of the )?mit licen[sc]e", "spdx license identifier mit", "opensource org licenses mit( license php)?"]),
     ("mit", 0.8, " mit ", ["(the )?mit (x11 |expat )?licen[sc]e", "mit licensed", "licen[sc]e mit", "mit style licen[sc]e"]),
-    ("mit-0", 1.0, "no attribution", ["mit no attribution( licen[sc]e)?", "mit 0 licen[sc]e"]),
-    ("x11", 0.8, "x11", ["x11 licen[sc]e", "x consortium licen[sc]e"]),
+    ("mit-0", 1.0, "no attribution", ["mit no attribution( licen[sc]e)?"]),
+    ("mit-0", 1.0, "mit 0", ["mit 0 licen[sc]e"]),
+    ("x11", 0.8, "x11", ["x11 licen[sc]e"]),
+    ("x11", 0.8, "x consortium", ["x consortium licen[sc]e"]),
     ("expat", 0.8, "expat", ["expat licen[sc]e"]),
     ("isc", 1.0, "permission to use copy modify", ["permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"]),
     ("isc", 0.8, " isc ", ["(the )?isc licen[sc]e", "isc licensed", "spdx license identifier isc"]),
@@ -90,8 +94,9 @@ RULES = [
     ("artistic-2", 1.0, "artistic", ["artistic licen[sc]e( version)? 2( 0)?"]),
     ("artistic", 0.8, "artistic", ["(the )?artistic licen[sc]e"]),
     ("perl", 0.8, "same terms as perl", ["under the same terms as perl itself"]),
-    ("python-2", 1.0, "python", ["python software foundation licen[sc]e( version)?( 2)?", "psf licen[sc]e( agreement)?", "psf 2 0"]),
-    ("php-3", 1.0, "php", ["php licen[sc]e( version)? 3 0?1?", "php licen[sc]e"]),
+    ("python-2", 1.0, "python", ["python software foundation licen[sc]e( version)?( 2)?"]),
+    ("python-2", 1.0, "psf", ["psf licen[sc]e( agreement)?", "psf 2 0"]),
+    ("php-3", 1.0, "php", ["php licen[sc]e( version)? 3( 01?)?", "php licen[sc]e"]),
     ("ruby", 0.8, "ruby", ["ruby licen[sc]e", "same licen[sc]e as ruby"]),
     ("postgresql", 1.0, "postgresql", ["(the )?postgresql licen[sc]e"]),
     ("openssl", 1.0, "openssl", ["openssl licen[sc]e", "openssl project for use in the openssl toolkit"]),
@@ -106,7 +111,8 @@ RULES = [
     ("upl-1", 1.0, "universal permissive", ["universal permissive licen[sc]e( v(ersion )?1 0)?"]),
     ("vim", 0.8, " vim ", ["vim licen[sc]e"]),
     ("beerware", 1.0, "beer", ["the beer ?ware licen[sc]e( revision 42)?"]),
-    ("odbl-1", 1.0, "open database", ["open database licen[sc]e( odbl)?( v?1 0)?", "odbl( 1 0)?"]),
+    ("odbl-1", 1.0, "open database", ["open database licen[sc]e( odbl)?( v?1 0)?"]),
+    ("odbl-1", 1.0, "odbl", ["odbl( 1 0)?"]),
     ("odc-by-1", 1.0, "open data commons attribution", ["open data commons attribution licen[sc]e( v?1 0)?"]),
     ("pddl-1", 1.0, "open data commons public", ["open data commons public domain dedication( and licen[sc]e)?"]),
     ("ogl-uk", 1.0, "open government", ["open government licen[sc]e( v(ersion )?[123]( 0)?)?"]),
@@ -119,7 +125,8 @@ RULES = [
     ("cc-by-nd", 1.0, "cc by nd", ["(creative commons )?cc by nd( [1234] [05])?"]),
     ("cc-by-sa", 1.0, "cc by sa", ["(licensed under )?(creative commons )?cc by sa( [1234] [05])?"]),
     ("cc-by", 1.0, "cc by", ["(licensed under )?(creative commons )?cc by( [1234] [05])?"]),
-    ("cc-by-nc-nd", 1.0, "attribution noncommercial", ["creative commons attribution non ?commercial no ?deriv(ative)?s?( works)?( [1234] [05])?( international| unported)?( licen[sc]e)?"]),
+    ("cc-by-nc-nd", 1.0, "attribution noncommercial", ["creative commons attribution noncommercial no ?deriv(ative)?s?( works)?( [1234] [05])?( international| unported)?( licen[sc]e)?"]),
+    ("cc-by-nc-nd", 1.0, "attribution non commercial", ["creative commons attribution non commercial no ?deriv(ative)?s?( works)?( [1234] [05])?( international| unported)?( licen[sc]e)?"]),
     ("cc-by-nc-sa", 1.0, "attribution noncommercial", ["creative commons attribution noncommercial share ?alike( [1234] [05])?( international| unported)?( licen[sc]e)?"]),
     ("cc-by-nc", 1.0, "attribution noncommercial", ["creative commons attribution noncommercial( [1234] [05])?( international| unported)?( licen[sc]e)?"]),
     ("cc-by-nc-sa", 1.0, "attribution non commercial", ["creative commons attribution non commercial share ?alike( [1234] [05])?( international| unported)?( licen[sc]e)?"]),
@@ -138,7 +145,7 @@ RULES = [
     ("public-domain", 1.0, "public domain", ["(released|placed|dedicated|put) (in|into|to) the public domain", "this work is in the public domain"]),
     ("public-domain", 0.5, "public domain", ["public domain"]),
     ("proprietary", 1.0, "proprietary", ["proprietary and confidential", "proprietary licen[sc]e", "confidential and proprietary"]),
-    ("proprietary", 0.8, "without prior written", ["may not be (reproduced|copied|distributed)( .{0,60}?)? without (the )?prior written (permission|consent)"]),
+    ("proprietary", 0.8, "prior written", ["may not be (reproduced|copied|distributed)( .{0,60}?)? without (the )?prior written (permission|consent)"]),
     ("copyleft", 0.5, "copyleft", ["copyleft( all wrongs reserved)?"]),
     ("copyright-notice", 0.5, "copyright", ["copyright( c)?( [12]\\d{3})( [12]\\d{3})?"]),
 ]

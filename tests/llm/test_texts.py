@@ -1,6 +1,7 @@
 """Tokens, packing, surrogates, licences, toxicity and nearest vectors on small made-up rows."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -136,6 +137,22 @@ def test_licences(spark):
     assert got[6].labels == [] and got[6].score == 0
 
 
+def _examples(pattern):
+    """All texts that a rule's expression stands for, with gaps as short as they can be."""
+    pattern = re.sub(r"\.\{(\d+),\d+\}\?", lambda gap: "x" * int(gap[1]), pattern.replace(r"[12]\d{3}", "2020"))
+    part = re.search(r"\(([^()]*)\)(\??)|\[(\w+)\]|([\w ])\?", pattern)
+    if not part:
+        return [" ".join(pattern.split())]
+    options = part[1].split("|") + [""] * bool(part[2]) if part[1] is not None else part[3] or [part[4], ""]
+    return [text for option in options for text in _examples(pattern[: part.start()] + option + pattern[part.end() :])]
+
+
+def test_every_licence_match_holds_its_keyword():
+    for _, _, keyword, patterns in licences.RULES:
+        for pattern in patterns:
+            assert all(keyword in f" {text} " for text in _examples(pattern)), pattern
+
+
 def test_toxicity_of_held_out_texts(spark):
     # Made-up words; "zark" and "vlim" stand for insults.
     draw = random.Random(2)
