@@ -10,6 +10,8 @@ is not also the plain GPL. Everything happens within a row; nothing is shuffled.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +22,6 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Every rule's text holds one of these, so texts without any are not searched further.
-GATES = ("licen", "copyright", "reserved", "public domain", "cc by", "cc0", "spdx", "copyleft", "gpl", "warranty")
-
 # (label, strength, keyword, regular expressions over lower-case words), earlier rules first.
 # Every match of a rule's expressions holds its keyword, or else it would not be looked for.
 # Strength: 1.0 a grant or identifier, 0.8 a licence's name, 0.5 a hint.
@@ -151,6 +150,17 @@ RULES = [
 ]
 
 
+def _gate_words() -> list[str]:
+    """Every match of any rule holds one of these, so texts without any are not searched further."""
+    words = set()
+    for _, _, keyword, patterns in RULES:
+        for pattern in patterns:
+            while pattern != (pattern := re.sub(r"\([^()]*\)\??", "", pattern)):
+                pass
+            words.add("licen" if "licen" in pattern else keyword)
+    return sorted(word for word in words if not any(other != word and other in word for other in words))
+
+
 def spoken_words(text: F.Column) -> F.Column:
     """The text's lower-case words with one space before, between and after them; a space if there are none.
 
@@ -221,8 +231,8 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     words = F.col("__words")
     phrases = [F.col(f"__phrase{i}") for i in range(len(PHRASES))]
-    gate = words.contains(GATES[0])
-    for gate_word in GATES[1:]:
+    gate = F.lit(False)
+    for gate_word in _gate_words():
         gate = gate | words.contains(gate_word)
     live = F.filter(_rule_table(), lambda rule: F.contains(words, rule["keyword"]) & F.rlike(words, rule["pattern"]))
     matches = F.when(gate, F.flatten(F.transform(live, lambda rule: _matches(words, rule))))

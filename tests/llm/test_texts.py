@@ -153,6 +153,23 @@ def test_every_licence_match_holds_its_keyword():
             assert all(keyword in f" {text} " for text in _examples(pattern)), pattern
 
 
+def test_every_licence_expression_is_found(spark):
+    expressions = [(label, pattern) for label, _, _, patterns in licences.RULES for pattern in patterns]
+    texts = {}
+    for _, pattern in expressions:
+        examples = _examples(pattern)
+        for text in (examples[0], min(examples, key=len)):
+            # The first expression that covers the whole text gives the label.
+            texts[text] = next(label for label, other in expressions if re.fullmatch(other, text))
+    texts |= {
+        "Apache 2.0": "apache-2", "BSD 3-Clause": "bsd-3-clause", "MPL 2.0": "mpl-2", "WTFPL": "wtfpl", "Creative Commons Attribution 4.0": "cc-by",
+        "proprietary and confidential": "proprietary", "MIT-0 License": "mit-0", "PSF License": "python-2", "ASL 2.0": "apache-2", "ODbL 1.0": "odbl-1",
+        "Creative Commons Attribution-Non-Commercial-NoDerivs": "cc-by-nc-nd",
+    }
+    found = licences.scan(spark.createDataFrame(list(texts.items()), "text string, label string")).select("text", "label", "licence.labels").collect()
+    assert [r for r in found if r.label not in r.labels] == []
+
+
 def test_toxicity_of_held_out_texts(spark):
     # Made-up words; "zark" and "vlim" stand for insults.
     draw = random.Random(2)
