@@ -116,6 +116,61 @@ RULES = [
     ("pddl-1", 1.0, "open data commons public", ["open data commons public domain dedication( and licen[sc]e)?"]),
     ("ogl-uk", 1.0, "open government", ["open government licen[sc]e( v(ersion )?[123]( 0)?)?"]),
     ("cdla", 1.0, "community data", ["community data licen[sc]e agreement( permissive| sharing)?( v(ersion )?[12] 0)?"]),
+    ("cecill", 1.0, "cecill", ["cecill( (b|c|v?2( [01])?))?( free software)?( licen[sc]e)?( agreement)?"]),
+    ("mulanpsl-2", 1.0, "mulan", ["mulan permissive software licen[sc]e( v(ersion )?[12])?"]),
+    ("blueoak-1", 1.0, "blue oak", ["blue oak model licen[sc]e( 1 0 0)?"]),
+    ("ipl-1", 1.0, "ibm public", ["ibm public licen[sc]e( v(ersion )?1 0)?"]),
+    ("apsl-2", 1.0, "apple public source", ["apple public source licen[sc]e( v(ersion )?[12] [012])?"]),
+    ("spl-1", 1.0, "sun public", ["sun public licen[sc]e( v(ersion )?1 0)?"]),
+    ("npl-1", 1.0, "netscape public", ["netscape public licen[sc]e( v(ersion )?1 [01])?"]),
+    ("qpl-1", 1.0, "q public", ["q public licen[sc]e( v(ersion )?1 0)?"]),
+    ("rpl-1.5", 1.0, "reciprocal public", ["reciprocal public licen[sc]e( v(ersion )?1 [15])?"]),
+    ("rpsl-1", 1.0, "realnetworks public", ["realnetworks public source licen[sc]e( v(ersion )?1 0)?"]),
+    ("sleepycat", 1.0, "sleepycat", ["(the )?sleepycat licen[sc]e"]),
+    ("watcom-1", 1.0, "open watcom", ["sybase open watcom public licen[sc]e( 1 0)?"]),
+    ("w3c", 1.0, "w3c", ["w3c (software|document)( notice)?( and document)? licen[sc]e"]),
+    ("zpl-2", 1.0, "zope public", ["zope public licen[sc]e( v(ersion )?[12] [01])?"]),
+    ("curl", 1.0, "curl", ["curl licen[sc]e"]),
+    ("ftl", 1.0, "freetype", ["freetype (project )?licen[sc]e"]),
+    ("ijg", 1.0, "independent jpeg", ["independent jpeg group licen[sc]e"]),
+    ("ijg", 1.0, "independent jpeg", ["based in part on the work of the independent jpeg group"]),
+    ("libpng-2", 1.0, "libpng", ["libpng licen[sc]e( version 2)?"]),
+    ("imagemagick", 1.0, "imagemagick", ["imagemagick licen[sc]e"]),
+    ("info-zip", 1.0, "info zip", ["info zip licen[sc]e"]),
+    ("tcl", 1.0, "tcl", ["tcl( tk)? licen[sc]e"]),
+    ("unicode", 1.0, "unicode", ["unicode licen[sc]e( v3| agreement)?"]),
+    ("icu", 1.0, " icu ", ["icu licen[sc]e"]),
+    ("hpnd", 1.0, "historical permission", ["historical permission notice and disclaimer"]),
+    ("catosl-1.1", 1.0, "computer associates", ["computer associates trusted open source licen[sc]e( 1 1)?"]),
+    ("intel", 1.0, "intel", ["intel open source licen[sc]e"]),
+    ("lpl-1", 1.0, "lucent public", ["lucent public licen[sc]e( v(ersion )?1 0?[02])?"]),
+    ("nasa-1.3", 1.0, "nasa", ["nasa open source agreement( 1 3)?"]),
+    ("nokia", 1.0, "nokia", ["nokia open source licen[sc]e"]),
+    ("oclc-2", 1.0, "oclc", ["oclc research public licen[sc]e( 2 0)?"]),
+    ("polyform-nc-1", 1.0, "polyform", ["polyform noncommercial( licen[sc]e)?( 1 0 0)?"]),
+    ("polyform-sb-1", 1.0, "polyform", ["polyform small business( licen[sc]e)?( 1 0 0)?"]),
+    ("parity-7", 1.0, "parity public", ["parity public licen[sc]e( 7 0 0)?"]),
+    ("prosperity-3", 1.0, "prosperity public", ["prosperity public licen[sc]e( 3 0 0)?"]),
+    ("hippocratic", 1.0, "hippocratic", ["hippocratic licen[sc]e( [123] [01])?"]),
+    ("json", 1.0, "good not evil", ["the software shall be used for good not evil"]),
+    ("json", 1.0, "json", ["json licen[sc]e"]),
+    ("commons-clause", 1.0, "commons clause", ["commons clause licen[sc]e condition( v1 0)?"]),
+    ("llama", 1.0, "llama", ["llama [234]( [0123])? community licen[sc]e( agreement)?"]),
+    ("openrail", 1.0, "openrail", ["(creativeml |bigscience )?openrail( m)?( licen[sc]e)?"]),
+    ("ofl-1.1", 1.0, "ofl 1 1", ["(sil )?ofl 1 1"]),
+    ("ubuntu-font", 1.0, "ubuntu font", ["ubuntu font licen[sc]e( 1 0)?"]),
+    ("free-art", 1.0, "free art", ["free art licen[sc]e( 1 3)?"]),
+    ("opl-1", 1.0, "open publication", ["open publication licen[sc]e( v(ersion )?1 0)?"]),
+    ("dsl", 1.0, "design science", ["design science licen[sc]e"]),
+    ("etalab-2", 1.0, "licence ouverte", ["licence ouverte( open licence)?( 2 0)?"]),
+    ("dl-de", 1.0, "datenlizenz", ["datenlizenz deutschland( namensnennung| zero)?( version)?( 2 0)?"]),
+    ("nlod", 1.0, "norwegian licen", ["norwegian licence for open government data( 2 0)?"]),
+    ("adobe", 1.0, "adobe", ["adobe (postscript afm|glyph list) licen[sc]e"]),
+    ("vsl-1", 1.0, "vovida", ["vovida software licen[sc]e( v(ersion )?1 0)?"]),
+    ("xnet", 1.0, "x net", ["x net licen[sc]e"]),
+    ("apl-1", 1.0, "adaptive public", ["adaptive public licen[sc]e( 1 0)?"]),
+    ("cpol", 1.0, "code project", ["code project open licen[sc]e( 1 02)?"]),
+    ("erlpl-1.1", 1.0, "erlang public", ["erlang public licen[sc]e( v(ersion )?1 1)?"]),
     ("cc0-1", 1.0, "cc0", ["cc0( 1 0)?( universal)?( public domain dedication)?", "creative commons( zero)? cc0"]),
     ("cc0-1", 1.0, "publicdomain zero", ["creativecommons org publicdomain zero 1 0"]),
     ("cc-by-nc-nd", 1.0, "cc by nc nd", ["(creative commons )?cc by nc nd( [1234] [05])?"]),
