@@ -1,11 +1,10 @@
-"""Runs of lines that an earlier place of the corpus already has, found by winnowing and deleted.
+"""Runs of lines that an earlier place of the corpus already has, found by hashes of line windows and deleted.
 
 Runs have ``run_lines`` lines, or fewer with many words, so that copies of long
-texts without line breaks are found too. Of every window of ``run_lines`` lines
-the smallest line hash is a fingerprint, so two equal runs of that length share one at the same place. Fingerprints that
-occur once are dropped. Around the others a match is extended both ways: each
-window that holds the fingerprint is joined to the first place of its lines in
-the corpus, and windows that are not that place make up the repeated run.
+texts without line breaks are found too. The smallest line hash of a window is
+its fingerprint. Windows whose fingerprint occurs once are dropped early; the
+others are grouped by the hash of all their lines, and those that are not the
+first place of their lines in the corpus make up the repeated runs.
 """
 
 from __future__ import annotations
