@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 import secrets
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import byte_bpe, exact_copies, licences, near_copies, neighbours, packing, repeated_lines, repeated_passages, surrogates, toxicity
+from quarry.llm import byte_bpe, exact_copies, licences, manifest, near_copies, neighbours, packing, repeated_lines, repeated_passages, surrogates, toxicity
 from quarry.llm.tables import stored
 from quarry.session import scratch_path
 from quarry.sources.tables import load
@@ -138,3 +139,18 @@ def byte_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def manifest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A manifest of all documents, tested by folding leaves with changed letters for a fifth of them.
+
+    A changed document must not lead to the manifest's root, an unchanged one must.
+    """
+    docs = load(spark, tables_dir, "documents")
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    tampered = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaf = manifest.row_digest(*others, F.col("text"))
+    leaves = docs.select("source", "doc_id", leaf.alias("leaf"), F.when(tampered, manifest.row_digest(*others, lowered)).alias("changed"))
+    proved = manifest.prove(leaves.withColumn("replacement", F.coalesce("changed", "leaf")))
+    return proved.withColumn("verified", F.col("folded_root") == F.col("root"))
