@@ -9,7 +9,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import byte_bpe, exact_copies, licences, manifest, near_copies, neighbours, packing, repeated_lines, repeated_passages, surrogates, toxicity
+from quarry.llm import byte_bpe, credentials, divergence, exact_copies, licences, manifest, near_copies, neighbours, packing, repeated_lines, repeated_passages, surrogates, toxicity
 from quarry.llm.tables import stored
 from quarry.session import scratch_path
 from quarry.sources.tables import load
@@ -154,3 +154,22 @@ def manifest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     leaves = docs.select("source", "doc_id", leaf.alias("leaf"), F.when(tampered, manifest.row_digest(*others, lowered)).alias("changed"))
     proved = manifest.prove(leaves.withColumn("replacement", F.coalesce("changed", "leaf")))
     return proved.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which sources of a language use other words than the rest, and which words those are."""
+    return divergence.audit(load(spark, tables_dir, "documents"))
+
+
+def credentials_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in each document: how many of each known kind, and where all of them stand."""
+    found = credentials.find(load(spark, tables_dir, "documents").select("doc_id", "text"))
+    known = F.filter("credentials", lambda span: span["kind"] != "format")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    count = lambda kind: F.size(F.filter("credentials", lambda span: span["kind"] == kind)).cast("bigint")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("credentials")).alias("spans"),
+    )
