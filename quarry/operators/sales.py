@@ -128,6 +128,30 @@ def sales_by_location(headers: DataFrame, lines: DataFrame, calendar: DataFrame)
     )
 
 
+def sales_highlights(headers: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per month the order and the item with the highest net amount, ties in code-point order.
+
+    Each line counts for its order and for its item in one aggregation; the best
+    of a month are then minima over one row per order and item, not a sort.
+    """
+    named = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(c).alias("name")) for k, c in (("order", "ordernumber"), ("item", "itemid"))]))
+    totals = (
+        sales_lines(headers, lines, calendar)
+        .select("years", named.alias("of"), "amount")
+        .groupBy("years", "of.kind", "of.name")
+        .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("amount"))
+    )
+    best = lambda kind: F.min(F.when(F.col("kind") == kind, F.struct((-F.col("amount")).alias("negative"), "name")))
+    months = totals.groupBy(F.col("years").alias("period")).agg(best("order").alias("o"), best("item").alias("i"))
+    return months.select(
+        "period",
+        F.col("o.name").alias("top_order"),
+        (-F.col("o.negative")).cast(MONEY).alias("top_order_amount"),
+        F.col("i.name").alias("top_item"),
+        (-F.col("i.negative")).cast(MONEY).alias("top_item_amount"),
+    )
+
+
 _ORACLE_INPUTS = """
 WITH h AS (
   SELECT DISTINCT ordernumber, locationid, dateid FROM order_headers
@@ -172,3 +196,13 @@ FROM f GROUP BY locationid, years
 SALES_LINES_SQL = _ORACLE_INPUTS + """
 SELECT ordernumber, rownum, itemid, number, amount, locationid, order_date, years, theyear FROM f
 """
+
+# The largest order and best-selling item of each month, for checking sales_highlights.
+SALES_HIGHLIGHTS_SQL = _ORACLE_INPUTS + """
+, o AS (SELECT years, ordernumber, coalesce(sum(amount), 0) AS amount FROM f GROUP BY years, ordernumber)
+, i AS (SELECT years, itemid, coalesce(sum(amount), 0) AS amount FROM f GROUP BY years, itemid)
+SELECT a.years AS period, ordernumber AS top_order, CAST(a.amount AS DECIMAL(18,2)) AS top_order_amount,
+       itemid AS top_item, CAST(b.amount AS DECIMAL(18,2)) AS top_item_amount
+FROM (SELECT * FROM o QUALIFY row_number() OVER (PARTITION BY years ORDER BY amount DESC, ordernumber) = 1) a
+JOIN (SELECT * FROM i QUALIFY row_number() OVER (PARTITION BY years ORDER BY amount DESC, itemid) = 1) b ON a.years = b.years
+"""

@@ -22,14 +22,14 @@ def tokenize(lines: DataFrame, column: str = "value", keep: list[str] | None = N
     )
 
 
-def words(lines: DataFrame, column: str = "value") -> DataFrame:
-    """The token column alone, for counting."""
-    return lines.select(F.explode(tokens(column)).alias("word"))
+def words(lines: DataFrame, column: str = "value", keys: list[str] | None = None) -> DataFrame:
+    """The token column, behind the columns ``keys``, for counting."""
+    return lines.select(*(keys or []), F.explode(tokens(column)).alias("word"))
 
 
-def word_count(lines: DataFrame, column: str = "value") -> DataFrame:
-    """Occurrences per word; partial counts are combined before the shuffle."""
-    return words(lines, column).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+def word_count(lines: DataFrame, column: str = "value", keys: list[str] | None = None) -> DataFrame:
+    """Occurrences per word (and ``keys``); partial counts are combined before the shuffle."""
+    return words(lines, column, keys).groupBy(*(keys or []), "word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def top_words(counts: DataFrame, k: int = 3) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import clicks
+from quarry.operators import attribution, clicks
 from quarry.sources.tables import load
 
 
@@ -14,3 +14,10 @@ def drop_blacklisted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def billable_clicks_by_ad(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clicks.billable_clicks_by_ad(load(spark, tables_dir, "line_topic"), load(spark, tables_dir, "blacklist"))
+
+
+def ad_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billable clicks per ad, and the orders and turnover credited to the buyer's last click."""
+    billable = attribution.billable_clicks(load(spark, tables_dir, "line_topic"), load(spark, tables_dir, "blacklist"))
+    orders = attribution.valid_orders(load(spark, tables_dir, "order_topic"), ["timestamp", "user_id", "amount"])
+    return attribution.ad_sales(billable, orders)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import offsets
+from quarry.operators import offsets, recount
+from quarry.session import scratch_path
 from quarry.sources.tables import load
 from quarry.sources.topics import distinct_records
 
@@ -39,3 +40,11 @@ def read_topic_from(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_records(load(spark, tables_dir, "order_topic"))
+
+
+def rebuild_committed_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Word counts of every stored batch, counted again from the topic, written as a table and read back."""
+    counts = recount.rebuild_committed_counts(load(spark, tables_dir, "offset_commits"), load(spark, tables_dir, "line_topic"))
+    out_dir = out_dir or scratch_path(spark, "committed-counts")
+    counts.write.parquet(out_dir)
+    return spark.read.schema(counts.schema).parquet(out_dir)

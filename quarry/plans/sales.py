@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import sales
+from quarry.operators import baskets, sales
 from quarry.session import scratch_path
-from quarry.sources.tables import load
+from quarry.sources.tables import load, load_delimited
 
 
-def _inputs(spark: SparkSession, tables_dir: str):
+def _inputs(spark: SparkSession, tables_dir: str, read=load):
     return (
-        load(spark, tables_dir, "order_headers"),
-        load(spark, tables_dir, "order_lines"),
-        load(spark, tables_dir, "calendar_days"),
+        read(spark, tables_dir, "order_headers"),
+        read(spark, tables_dir, "order_lines"),
+        read(spark, tables_dir, "calendar_days"),
     )
 
 
@@ -40,6 +40,20 @@ def sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.sales_lines(*_inputs(spark, tables_dir))
 
 
+def sales_highlights(spark: SparkSession, tables_dir: str, delimited: bool = False) -> DataFrame:
+    """Largest order and best-selling item of every month.
+
+    With ``delimited`` the inputs are folders of comma-separated text files
+    without headers: ``order_headers``, ``order_lines`` and ``calendar_days``.
+    """
+    return sales.sales_highlights(*_inputs(spark, tables_dir, load_delimited if delimited else load))
+
+
+def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of items bought in the same order, for cross-selling."""
+    return baskets.items_bought_together(load(spark, tables_dir, "order_lines"))
+
+
 def write_sales_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict[str, str]:
     """Run the monthly report and write it, with the set-aside rows, as Parquet tables.
 

@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from quarry.sources.text import read_delimited, read_lines
+
 # Declared schemas of the raw inputs. Reading with them fails fast on a changed
 # layout instead of producing wrong columns further down.
 ORDER_HEADERS = T.StructType(
@@ -64,3 +66,11 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
+
+
+def load_delimited(spark: SparkSession, folder: str, name: str, sep: str = ",") -> DataFrame:
+    """Table ``name`` from headerless text files at ``folder/name``, bound to its declared schema by position.
+
+    An empty field is an empty text, or null where the column holds numbers.
+    """
+    return read_delimited(read_lines(spark, os.path.join(folder, name)), SCHEMAS[name], sep).drop("_fields")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from quarry.operators import clicks, enrich, keyed, offsets, orders, ranking, sales, search, staff, words
+from quarry.operators import attribution, baskets, clicks, enrich, keyed, offsets, orders, ranking, recount, sales, search, staff, users, words
 from quarry.plans import clicks as p_clicks
 from quarry.plans import keyed as p_keyed
 from quarry.plans import offsets as p_offsets
@@ -10,6 +10,7 @@ from quarry.plans import orders as p_orders
 from quarry.plans import sales as p_sales
 from quarry.plans import search as p_search
 from quarry.plans import staff as p_staff
+from quarry.plans import users as p_users
 from quarry.plans import votes as p_votes
 from quarry.plans import words as p_words
 from tests.compare import assert_same_rows
@@ -63,6 +64,12 @@ CASES = [
     (p_staff.teen_members, staff.TEEN_MEMBERS_SQL),
     (p_staff.name_labels, staff.NAME_LABELS_SQL),
     (p_staff.rows_to_map, staff.ROWS_TO_MAP_SQL),
+    (p_clicks.ad_sales, attribution.AD_SALES_SQL),
+    (p_offsets.rebuild_committed_counts, recount.REBUILD_COMMITTED_COUNTS_SQL),
+    (p_sales.items_bought_together, baskets.ITEMS_BOUGHT_TOGETHER_SQL),
+    (p_users.buyer_retention, users.BUYER_RETENTION_SQL),
+    (p_sales.sales_highlights, sales.SALES_HIGHLIGHTS_SQL),
+    (p_users.user_activity, users.USER_ACTIVITY_SQL),
 ]
 
 
