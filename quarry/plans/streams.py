@@ -12,8 +12,6 @@ instead.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,34 +20,34 @@ from quarry.operators.offsets import read_from_positions, resume_offsets
 from quarry.session import scratch_path, sized_session
 from quarry.sources.kvstore import record_store_writes
 from quarry.sources.tables import load, table_path
+from quarry.sources.text import read_line_stream
 from quarry.sources.topics import read_landing, stage_replay
 from quarry.streaming import clicks as s_clicks
 from quarry.streaming import orders as s_orders
 from quarry.streaming import word_sink
 from quarry.streaming import words as s_words
 from quarry.streaming.batches import latest_per_key, read_batches, rows_of_latest_batch, run_until_caught_up
+from quarry.streaming.hot_terms import final_hot_terms_writer
 
 # Records of a topic that one micro-batch takes; a topic of ten times the size has ten times the batches.
 BATCH_RECORDS = 25_000
+# Bytes of text files that one micro-batch takes.
+TEXT_BATCH_BYTES = 1 << 30
 
 
-def _replay(spark: SparkSession, records: DataFrame, name: str, folder: str | None) -> tuple[DataFrame, str]:
+def _replay(
+    spark: SparkSession, records: DataFrame, name: str, folder: str | None, copies: bool = False
+) -> tuple[DataFrame, str]:
     """A stream over the records and the folder for its checkpoint and output.
 
-    In a ``folder`` where an earlier run staged the records, that staging is
-    used again, so the stream's checkpoint resumes where it stopped.
+    In a ``folder`` where an earlier run staged records, those that the topic
+    has got since then are added, and the stream's checkpoint resumes where it
+    stopped.
     """
     base = folder or scratch_path(spark, name)
-    staged = read_batches(spark, f"{base}/staged", "landing string, files int, bytes bigint").first()
-    if staged is None:
-        # Staging that was interrupted left no note; a new landing folder takes its place.
-        landing = f"{base}/landing-{uuid.uuid4().hex[:8]}"
-        replay = stage_replay(records, landing, max(1, -(-records.count() // BATCH_RECORDS)))
-        note = [(landing, replay.files_per_slice, replay.total_bytes)]
-        spark.createDataFrame(note, "landing string, files int, bytes bigint").write.parquet(f"{base}/staged")
-        staged = spark.read.parquet(f"{base}/staged").first()
-    stream_spark = sized_session(spark, staged["bytes"])
-    return read_landing(stream_spark, staged["landing"], staged["files"]), base
+    replay = stage_replay(records, f"{base}/landing", batch_records=BATCH_RECORDS, copies=copies)
+    stream_spark = sized_session(spark, replay.total_bytes)
+    return read_landing(stream_spark, replay.landing_dir, replay.files_per_slice), base
 
 
 def _topic(spark: SparkSession, tables_dir: str, table: str, topic: str) -> DataFrame:
@@ -112,6 +110,39 @@ def stream_drop_blacklisted(spark: SparkSession, tables_dir: str, folder: str |
     return kept.select("partition", "offset", "value")
 
 
+def stream_hot_terms_final(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Three most frequent words of each sliding window that all topic partitions have passed."""
+    words = _topic(spark, tables_dir, "line_topic", "words")
+    partitions = words.select("partition").distinct().count()
+    stream, base = _replay(spark, words, "hot-terms-final", folder)
+    run_until_caught_up(final_hot_terms_writer(spark, stream, f"{base}/out", f"{base}/state", partitions), f"{base}/checkpoint")
+    return read_batches(spark, f"{base}/out", s_words.HOT_SCHEMA).drop("batch_id")
+
+
+def billable_clicks_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Billable clicks and their users per ad and day after the whole click topic has streamed through, copies included."""
+    clicks = _topic(spark, tables_dir, "line_topic", "ad-clicks")
+    stream, base = _replay(spark, clicks, "billable-clicks", folder, copies=True)
+    blacklist = table_path(tables_dir, "blacklist")
+    writer = s_clicks.billable_clicks_writer(spark, stream, lambda: spark.read.parquet(blacklist), f"{base}/out", f"{base}/state")
+    run_until_caught_up(writer, f"{base}/checkpoint")
+    counts = read_batches(spark, f"{base}/out", "ad_id string, day date, clicks bigint, users bigint")
+    return latest_per_key(counts, ["ad_id", "day"]).select("ad_id", "day", "clicks", "users")
+
+
+def text_word_counts(
+    spark: SparkSession, text_dir: str, folder: str | None = None, bytes_per_trigger: int = TEXT_BATCH_BYTES
+) -> DataFrame:
+    """Words of all text files that have arrived in ``text_dir``, counted as a stream of lines.
+
+    Each micro-batch leaves its own counts in the job's folder; the result adds them up.
+    """
+    base = folder or scratch_path(spark, "text-word-counts")
+    lines = read_line_stream(spark, text_dir, bytes_per_trigger=bytes_per_trigger).withColumnRenamed("line", "value")
+    run_until_caught_up(s_words.batch_counts_writer(lines, f"{base}/out", topic=None), f"{base}/checkpoint")
+    return s_words.total_of_batches(read_batches(spark, f"{base}/out", "word string, count bigint"))
+
+
 def order_stream_metrics(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Cumulative order metrics after the whole order topic has streamed through."""
     rules = read_ip_ranges(load(spark, tables_dir, "ip_rules")).persist()

@@ -23,11 +23,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def read_line_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
-    """New text files in ``folder`` as an unbounded stream of ``line`` rows (replayable, parallel)."""
+def read_line_stream(
+    spark: SparkSession, folder: str, files_per_trigger: int | None = None, bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """New text files in ``folder`` as an unbounded stream of ``line`` rows (replayable, parallel).
+
+    A line ends at a line feed, a carriage return, both together, or the end
+    of its file. A micro-batch takes a number of files or about a number of bytes.
+    """
     reader = spark.readStream
     if files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
+    if bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", str(bytes_per_trigger))
     return reader.text(folder).withColumnRenamed("value", "line")
 
 

@@ -7,13 +7,17 @@ timestamp, key, value``. Archives may hold the same record more than once;
 
 from __future__ import annotations
 
+import time
+import uuid
+from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import materialize
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -79,70 +83,90 @@ def read_topic(
 
 
 class Replay(NamedTuple):
-    """A staged replay: the landing folder, its slice folders, the most files in one slice and its bytes."""
+    """A staged replay: the landing folder, the most files in one slice and the bytes of all slices in the folder."""
 
     landing_dir: str
-    slices: list[str]
     files_per_slice: int
     total_bytes: int
 
 
-def _data_files(spark: SparkSession, folder: str) -> tuple[int, int]:
-    """Number and total size of the data files in ``folder``."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = [st for st in fs.listStatus(path) if not st.getPath().getName().startswith(("_", "."))]
-    return len(files), sum(st.getLen() for st in files)
+# Milliseconds between the times given to the files of two slices.
+SLICE_TIME_STEP = 10
 
 
-def stage_replay(records: DataFrame, landing_dir: str, batches: int, files_per_slice: int | None = None) -> Replay:
-    """Write archived records into ``landing_dir`` as ``batches`` ordered slices.
+def _file_system(spark: SparkSession, folder: str):
+    """Hadoop's file system of a folder and a function that makes its paths."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
-    Each record lands once. Slice ``i`` holds, for every topic partition, the
-    i-th share of its offset range, so replaying the slices in order feeds a
-    stream the way the topic delivered it. The de-duplicated records are
-    persisted once and each slice is then written as its own job, so the
-    slices' files get increasing modification times. Slices keep the
-    records' partitioning unless ``files_per_slice`` caps their file count
-    (for small test inputs). A reader taking ``Replay.files_per_slice``
-    files per trigger sees about one slice per micro-batch.
+
+def _files(fs, folder) -> Iterator:
+    """Data files below a folder."""
+    found = fs.listFiles(folder, True)
+    while found.hasNext():
+        status = found.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            yield status
+
+
+def _beyond(records: DataFrame, landing_dir: str) -> DataFrame:
+    """Records behind the highest offset that the landing folder holds of their topic partition."""
+    staged = records.sparkSession.read.schema(TOPIC_RECORD).option("recursiveFileLookup", "true").parquet(landing_dir)
+    reached = staged.groupBy("topic", "partition").agg(F.max("offset").alias("_reached"))
+    return records.join(F.broadcast(reached), ["topic", "partition"], "left").where(
+        "_reached is null or offset > _reached"
+    ).drop("_reached")
+
+
+def stage_replay(
+    records: DataFrame, landing_dir: str, batches: int | None = None, batch_records: int = 25_000, files_per_slice: int = 1, copies: bool = False
+) -> Replay:
+    """Add archived records to ``landing_dir`` as ordered slices, for a stream to read one by one.
+
+    Slice ``i`` holds, for every topic partition, the i-th share of its offset
+    range, so replaying the slices in order feeds a stream the way the topic
+    delivered it. Their number is ``batches``, or follows from ``batch_records``.
+    Each record lands once, unless ``copies`` are wanted. Called again, it adds
+    only records behind the offsets that are in the folder already.
+
+    All slices are written by one job, ``files_per_slice`` files each. A file
+    stream takes files by their times, so these are then set in slice order, and
+    the finished load moves into the landing folder as a whole: an interrupted
+    call leaves nothing there. The file system must keep times that are set,
+    as HDFS and local disks do.
     """
     spark = records.sparkSession
-    recs = distinct_records(records)
-    bounds = recs.groupBy("topic", "partition").agg(
-        F.min("offset").alias("_lo"), F.max("offset").alias("_hi")
+    fs, path = _file_system(spark, landing_dir)
+    landing = path(landing_dir)
+    fs.mkdirs(landing)
+    earlier = list(_files(fs, landing))
+    if earlier:
+        records = _beyond(records, landing_dir)
+    if not copies:
+        records = distinct_records(records)
+    bounds = records.groupBy("topic", "partition").agg(
+        F.min("offset").alias("_lo"), F.max("offset").alias("_hi"), F.count(F.lit(1)).alias("_n")
     )
-    span = F.col("_hi") - F.col("_lo") + F.lit(1)
-    sliced = (
-        recs.join(bounds, ["topic", "partition"])
-        .withColumn(
-            "_slice",
-            F.least(
-                F.lit(batches - 1),
-                ((F.col("offset") - F.col("_lo")) * F.lit(batches) / span).cast("int"),
-            ),
-        )
-        .drop("_lo", "_hi")
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    # One row per topic partition.
+    bounds = materialize(bounds)
+    if batches is None:
+        batches = max(1, -(-(bounds.agg(F.sum("_n")).first()[0] or 0) // batch_records))
+    share = (F.col("offset") - F.col("_lo")) * F.lit(batches) / (F.col("_hi") - F.col("_lo") + 1)
+    sliced = records.join(F.broadcast(bounds.drop("_n")), ["topic", "partition"]).select(
+        *TOPIC_RECORD.fieldNames(), F.least(F.lit(batches - 1), share.cast("int")).alias("slice")
     )
-    folders = []
-    most_files = 1
-    total_bytes = 0
-    try:
-        for i in range(batches):
-            folder = f"{landing_dir.rstrip('/')}/slice={i:05d}"
-            part = sliced.where(F.col("_slice") == i).drop("_slice")
-            if files_per_slice is not None:
-                part = part.coalesce(files_per_slice)
-            part.write.mode("errorifexists").parquet(folder)
-            folders.append(folder)
-            files, size = _data_files(spark, folder)
-            most_files = max(most_files, files)
-            total_bytes += size
-    finally:
-        sliced.unpersist()
-    return Replay(landing_dir, folders, most_files, total_bytes)
+    load = f"{landing_dir.rstrip('/')}-{uuid.uuid4().hex[:12]}"
+    spread = F.pmod(F.col("offset"), F.lit(files_per_slice))
+    sliced.repartition("slice", spread).write.partitionBy("slice").parquet(load)
+    written = sorted((int(s.getPath().getParent().getName().removeprefix("slice=")), s.getPath().getName(), s) for s in _files(fs, path(load)))
+    first = max([int(time.time() * 1000), *(s.getModificationTime() + SLICE_TIME_STEP for s in earlier)])
+    for number, _, status in written:
+        fs.setTimes(status.getPath(), first + number * SLICE_TIME_STEP, -1)
+    if written:
+        fs.rename(path(load), path(f"{landing_dir}/load-{first}"))
+    in_slice = Counter(number for number, *_ in written)
+    total = sum(s.getLen() for s in earlier) + sum(s.getLen() for *_, s in written)
+    return Replay(landing_dir, max(in_slice.values(), default=files_per_slice), total)
 
 
 def read_landing(spark: SparkSession, landing_dir: str, files_per_trigger: int = 8) -> DataFrame:

@@ -41,6 +41,11 @@ def batch_counts_writer(records: DataFrame, out: str, topic: str | None = "words
     return records.writeStream.foreachBatch(per_batch)
 
 
+def total_of_batches(batches: DataFrame) -> DataFrame:
+    """Counts over the whole stream from the counts of its batches."""
+    return batches.groupBy("word").agg(F.sum("count").alias("count"))
+
+
 def running_totals_writer(records: DataFrame, out: str, topic: str | None = "words") -> DataStreamWriter:
     """Cumulative counts; after each batch with data, the full snapshot is appended under its batch id.
 
