@@ -45,9 +45,11 @@ _CLASS_OF = {letter: letters for letters in LETTER_CLASSES for letter in letters
 _GENDER = {title.lower(): gender for gender, titles in TITLES.items() for title in titles}
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
+# An address is found from its @: what stands before is looked at once, however long.
+MAILBOX_REVERSED = re.compile(r"[\w.%+-]+")
+MAIL_DOMAIN = re.compile(r"@[\w-]+(?:\.[\w-]+)+")
 NUMBERED = re.compile(
-    r"(?P<email>[\w.%+-]+@[\w-]+(?:\.[\w-]+)+)"
-    r"|(?:\b(?:token|secret|password|passwd|api[ _-]?key|access[ _-]?key)\b[\"']?\s*[:=]\s*[\"']?)(?P<secret>[A-Za-z0-9_/+-]{8,})"
+    r"(?:\b(?:token|secret|password|passwd|api[ _-]?key|access[ _-]?key)\b[\"']?\s*[:=]\s*[\"']?)(?P<secret>[A-Za-z0-9_/+-]{8,})"
     rf"|(?<![\w.])(?P<ip>{_OCTET}(?:\.{_OCTET}){{3}})(?![\w]|\.[0-9])"
     r"|(?<![\w.])(?P<account>(?-i:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?))(?!\w)"
     r"|(?<![\w.-])(?P<card>(?:[0-9][ -]?){12,18}[0-9])(?![\w-])"
@@ -59,6 +61,32 @@ TITLE = re.compile(rf"\b({'|'.join(t for titles in TITLES.values() for t in titl
 NAME = re.compile(r"(?:[^\W\d_]['’])?[^\W\d_]+(?:-[^\W\d_]+)*")
 
 
+# Longer values are mapped piece by piece.
+PIECE_CHARS = 256
+
+
+def numbered_values(text: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, kind) of e-mail addresses, secrets and numbers, in order; of two that overlap, the one that starts first."""
+    backwards, done = text[::-1] if "@" in text else "", 0
+    other = NUMBERED.search(text)
+    for domain in MAIL_DOMAIN.finditer(text):
+        mailbox = MAILBOX_REVERSED.match(backwards, len(text) - domain.start())
+        first = domain.start() - len(mailbox[0]) if mailbox else domain.start()
+        while other and other.start() < max(first, done):
+            if other.start() >= done:
+                yield *other.span(other.lastgroup), other.lastgroup
+                done = other.end()
+            other = NUMBERED.search(text, done)
+        if max(first, done) < domain.start():
+            yield max(first, done), domain.end(), "email"
+            done = domain.end()
+    while other:
+        if other.start() >= done:
+            yield *other.span(other.lastgroup), other.lastgroup
+            done = other.end()
+        other = NUMBERED.search(text, done)
+
+
 class Surrogates:
     """The mapping for one secret key."""
 
@@ -85,7 +113,17 @@ class Surrogates:
                 return value
 
     def letters(self, text: str, kind: str, classes: dict[str, str] = _CLASS_OF) -> str:
-        """Each letter and digit replaced within its class; case and all other characters stay."""
+        """Each letter and digit replaced within its class; case and all other characters stay.
+
+        A long text is mapped in pieces, each in a way that depends on those before it.
+        """
+        if len(text) > PIECE_CHARS:
+            out = []
+            for at in range(0, len(text), PIECE_CHARS):
+                piece = text[at : at + PIECE_CHARS]
+                out.append(self.letters(piece, kind, classes))
+                kind = f"after {self._draw(kind, piece.lower())}"
+            return "".join(out)
         low = [c.lower() if len(c.lower()) == 1 else c for c in text]
         value, size = 0, 1
         for c in low:
@@ -150,7 +188,7 @@ class Surrogates:
         return new.upper() if word.isupper() and len(word) > 1 else new.capitalize() if word[0].isupper() else new
 
     def people(self, text: str) -> list[tuple[int, int, str, str]]:
-        """(start, end, kind, surrogate) of up to three names behind each title, and of all other places that have one of them.
+        """(start, end, kind, surrogate) of the names behind each title, and of all other places that have one of them.
 
         A name elsewhere counts if it begins with a capital letter, in the gender
         of its first title. Single letters are only replaced behind a title.
@@ -158,9 +196,8 @@ class Surrogates:
         titled, genders = {}, {}
         for title in TITLE.finditer(text):
             at, gender = title.end(), _GENDER[title[1].lower()]
-            for _ in range(3):
-                word = NAME.match(text, at)
-                if not word or not word[0][0].isupper() or word[0].lower() in _GENDER:
+            while word := NAME.match(text, at):
+                if not word[0][0].isupper() or word[0].lower() in _GENDER:
                     break
                 titled[word.start()] = (word[0], gender)
                 genders.setdefault(word[0].lower(), gender)
@@ -178,9 +215,8 @@ class Surrogates:
         """The text with surrogates, and (kind, original, surrogate) of each replaced value."""
         values = []
         if "@" in text or re.search("[0-9]", text) or re.search("password|secret|token|key", text, re.IGNORECASE):
-            for match in NUMBERED.finditer(text):
-                kind = match.lastgroup
-                values.append((*match.span(kind), kind, self.replace(kind, match[kind])))
+            for start, end, kind in numbered_values(text):
+                values.append((start, end, kind, self.replace(kind, text[start:end])))
         if TITLE.search(text):
             # Names are not looked for inside the other values.
             values += self.people(_put(text, [(start, end, "\0" * (end - start)) for start, end, _, _ in values]))

@@ -123,6 +123,29 @@ def test_names_are_replaced_wherever_the_text_has_them():
     assert mapping.replace("email", "Smith@mail.example.com") in new and mapping.replace("secret", "aSmith-99Jones") in new
 
 
+def test_long_values_and_names(spark):
+    # Values made up for the test.
+    mapping = surrogates.Surrogates(b"key")
+    word = "abcdefghij" * 100_000
+    assert mapping.apply(f"x@ {word} @ 7")[0] == f"x@ {word} @ 7"
+    secret = "Zz9_" * 50_000
+    new, found = mapping.apply(f"token = {secret}, {word}@mail.example.com")
+    assert [f[0] for f in found] == ["secret", "email"] and secret[:400] not in new and word[:400] not in new
+    assert len(new) == len(secret) + len(word) + 27
+    assert mapping.letters("ab" * 300, "k") != mapping.letters("ab" * 299 + "ba", "k")
+    text, found = mapping.apply("Mr Juan Carlos Maria Perez Lopez went home.")
+    assert [f[1] for f in found] == ["Juan", "Carlos", "Maria", "Perez", "Lopez"] and text.endswith(" went home.")
+
+
+def test_values_found_like_one_expression():
+    one = re.compile(r"(?P<email>[\w.%+-]+@[\w-]+(?:\.[\w-]+)+)|" + surrogates.NUMBERED.pattern, re.IGNORECASE)
+    draw = random.Random(8)
+    parts = ["a", "b.c", "@", "@", ".", "x-1", "%", " ", "token=", "secret: ", "12345678", "10.2.3.4", "4111 1111 1111 1111", "+1 (052) 555-0934", "123-45-6789", ".com"]
+    for _ in range(20_000):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 12)))
+        assert list(surrogates.numbered_values(text)) == [(*m.span(m.lastgroup), m.lastgroup) for m in one.finditer(text)], text
+
+
 def test_licences(spark):
     texts = [
         (1, "Released under the MIT License."), (2, None), (3, "GNU Lesser General Public License, version 2.1"),
