@@ -18,8 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import stored
+from quarry.streaming.batches import read_batches
 
+# Fewest buckets of an index, and the digests that one bucket should hold.
 DIGEST_BUCKETS = 32
+BUCKET_DIGESTS = 20_000_000
 
 
 def normal_text(text: F.Column) -> F.Column:
@@ -35,10 +38,16 @@ def digests(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> Data
 
 
 class DigestIndex:
-    """A persistent digest index in ``folder``, created when it is not there yet."""
+    """A persistent digest index in ``folder``, created when it is not there yet.
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DIGEST_BUCKETS):
-        self.spark, self.folder, self.buckets = spark, folder, buckets
+    A new index gets ``buckets``, or as many as the digests ``expected`` over
+    its life need. The number is kept beside it, and holds from then on.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None, expected: int = 0):
+        self.spark, self.folder = spark, folder
+        self.buckets = self._kept_buckets(buckets or max(DIGEST_BUCKETS, -(-expected // BUCKET_DIGESTS)))
+        buckets = self.buckets
         self.name = "digest_index_" + hashlib.sha1(folder.encode()).hexdigest()[:16]
         quoted = folder.replace("'", "\\'")
         spark.sql(
@@ -46,6 +55,13 @@ class DigestIndex:
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{quoted}'"
         )
 
+    def _kept_buckets(self, wanted: int) -> int:
+        """The number of buckets noted when the index was made; ``wanted`` is noted if there is none."""
+        note = read_batches(self.spark, self.folder.rstrip("/") + "-buckets", "buckets int").select("buckets").first()
+        if note is None:
+            self.spark.createDataFrame([(wanted,)], "buckets int").write.parquet(self.folder.rstrip("/") + "-buckets")
+        return note["buckets"] if note else wanted
+
     def table(self) -> DataFrame:
         return self.spark.table(self.name)
 
