@@ -103,8 +103,11 @@ def without_repeated_runs(
         F.array_distinct(F.flatten(F.transform("starts", lambda at: F.sequence(at["line"], at["line"] + at["size"] - 1))))
     )
     removed = F.coalesce(F.when(F.col("starts").isNotNull(), gone), F.array().cast("array<int>"))
-    rest = F.filter("lines", lambda line, at: ~F.array_contains("removed", at))
-    return marked.withColumn("removed", removed).select(
+    # The stretches of lines between those removed.
+    edges = F.concat(F.array(F.lit(-1)), "removed", F.array(F.size("lines")))
+    between = lambda i: F.slice("lines", F.get("edges", i) + 2, F.get("edges", i + 1) - F.get("edges", i) - 1)
+    rest = F.flatten(F.transform(F.sequence(F.lit(0), F.size("removed")), between))
+    return marked.withColumn("removed", removed).withColumn("edges", edges).select(
         F.col("row.doc_id").alias("doc_id"),
         F.coalesce(F.size("lines"), F.lit(0)).cast("bigint").alias("n_lines"),
         "removed",

@@ -143,6 +143,19 @@ def test_maximal_repeats_report_every_occurrence():
     assert (4, (1, 7, 13)) in found
 
 
+def test_very_many_repeated_lines(spark):
+    lines = "\n".join(f"line {i % 1000}" for i in range(200_000))
+    docs = spark.createDataFrame([(1, lines), (2, lines), (3, "x\n" + lines + "\ny")], "doc_id bigint, text string")
+    got = {r.doc_id: r for r in repeated_lines.without_repeated_runs(docs).collect()}
+    assert [len(got[i].removed) for i in (1, 2, 3)] == [199_000, 200_000, 200_000] and got[3].text == "x\ny" and got[2].text == ""
+
+
+def test_an_index_keeps_its_number_of_buckets(spark, docs, tmp_path):
+    folder = str(tmp_path / "index")
+    exact_copies.DigestIndex(spark, folder, expected=3 * exact_copies.BUCKET_DIGESTS * exact_copies.DIGEST_BUCKETS).add(exact_copies.digests(docs))
+    assert exact_copies.DigestIndex(spark, folder).buckets == 3 * exact_copies.DIGEST_BUCKETS
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     assert exact_copies.without_copies(none, exact_copies.DigestIndex(spark, str(tmp_path / "i"), 2)).count() == 0
