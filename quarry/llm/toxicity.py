@@ -276,15 +276,15 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "to
     return train([text for text, _ in sample], [label for _, label in sample])
 
 
-def score(docs: DataFrame, network: Network, text: str = "text") -> DataFrame:
-    """Add ``toxicity``, from 0 to 1, to each row. A null or empty text is scored as a window without words."""
+def score(docs: DataFrame, network: Network, text: str = "text", toxicity: str = "toxicity") -> DataFrame:
+    """Add column ``toxicity``, from 0 to 1, to each row. A null or empty text is scored as a window without words."""
     shared = docs.sparkSession.sparkContext.broadcast((network.known, network.weights))
-    docs = docs.drop("toxicity")
+    docs = docs.drop(toxicity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trained = Network(*shared.value)
         for batch in slices(batches, text):
             scores = trained.score(batch.column(batch.schema.get_field_index(text)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, toxicity])
 
-    return docs.mapInArrow(run, with_fields(docs.schema, "toxicity double"))
+    return docs.mapInArrow(run, with_fields(docs.schema, f"`{toxicity}` double"))
