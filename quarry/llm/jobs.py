@@ -40,7 +40,7 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     the second load is matched with the index that the first one left.
     """
     rows = stored(exact_copies.digests(load(spark, tables_dir, "documents")))
-    index = exact_copies.DigestIndex(spark, scratch_path(spark, "digests"))
+    index = exact_copies.DigestIndex(spark, scratch_path(spark, "digests"), expected=rows.count())
     middle = rows.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
     first = F.coalesce(F.col("doc_id") <= F.lit(middle), F.lit(False))
     index.add(rows.where(first))
@@ -67,7 +67,10 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str, secret: bytes
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What is left of each document when passages of 400 bytes that occur more than once are removed."""
+    """What is left of each document when passages of 400 bytes that occur more than once are removed.
+
+    ``text`` is that rest; a character cut in half shows as a replacement mark there, but counts as it is in the hash.
+    """
     cut = repeated_passages.cut_repeats(load(spark, tables_dir, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
     return cut.select(
@@ -76,6 +79,7 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
         removed.alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 
