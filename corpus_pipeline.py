@@ -10,6 +10,7 @@ from __future__ import annotations
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.llm import exact_copies, jobs, near_copies, surrogates, toxicity
 from quarry.llm.tables import stored
@@ -18,16 +19,20 @@ from quarry.sources.tables import load
 
 # Near copies share runs of five words: shorter runs also link texts that only have common phrases in common.
 NEAR_COPY_WORDS = 5
+# Name of the column that an operator adds and a stage drops again, so that no column of the documents is touched.
+ADDED = "__added"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     network = jobs.toxicity_network(docs, load(spark, tables_dir, "labels"))
-    scored = toxicity.score(docs, network)
-    return scored.where(scored["toxicity"] < jobs.TOXIC_SCORE).select(*docs.columns)
+    scored = toxicity.score(docs, network, toxicity=ADDED)
+    return scored.where(F.col(ADDED) < jobs.TOXIC_SCORE).drop(ADDED)
 
 
-def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return exact_copies.without_copies(docs, exact_copies.DigestIndex(spark, scratch_path(spark, "digests")))
+def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str, digests: str | None = None) -> DataFrame:
+    """With the folder ``digests`` of an index, texts that earlier runs with other documents kept are copies too."""
+    index = exact_copies.DigestIndex(spark, digests or scratch_path(spark, "digests"), expected=docs.count())
+    return exact_copies.without_copies(docs, index)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,7 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return surrogates.replace_personal_data(docs, secrets.token_bytes(32)).select(*docs.columns)
+    return surrogates.replace_personal_data(docs, secrets.token_bytes(32), replaced=ADDED).drop(ADDED)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
