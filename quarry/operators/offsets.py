@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.sources.topics import topic_records
+from quarry.sources.topics import distinct_records
 
 OFFSET_RANGE = T.StructType(
     [
@@ -97,10 +97,12 @@ def read_from_positions(records: DataFrame, positions: DataFrame, topic: str | N
     Positions have one row per topic partition; adaptive execution
     broadcasts them once it has measured them.
     """
-    recs = topic_records(records, topic)
+    if topic is not None:
+        records = records.where(F.col("topic") == topic)
     pos = positions.select("topic", "partition", "next_offset")
-    return (
-        recs.join(pos, ["topic", "partition"], "left")
+    # Copies are removed only among the records that are left.
+    return distinct_records(
+        records.join(pos, ["topic", "partition"], "left")
         .where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
         .select("topic", "partition", "offset", "timestamp", "key", "value")
     )

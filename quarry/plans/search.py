@@ -9,6 +9,9 @@ from quarry.operators import search
 from quarry.session import materialize, scratch_path
 from quarry.sources.tables import load
 
+# Most files that a load writes per date.
+DATE_FILES = 16
+
 
 def _allowed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.filter_allowed(search.accepted_searches(load(spark, tables_dir, "search_log")))
@@ -30,7 +33,9 @@ def write_search_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out_dir = out_dir or scratch_path(spark, "search-log")
     lines = load(spark, tables_dir, "search_log")
     paths = {"accepted": f"{out_dir}/accepted", "rejected": f"{out_dir}/rejected"}
-    search.accepted_searches(lines).write.mode("overwrite").partitionBy("date").parquet(paths["accepted"])
+    # A date's lines go to a few tasks, so that it gets a few files whatever the number of input tasks.
+    dealt = search.accepted_searches(lines).repartition("date", F.pmod(F.xxhash64("user_id"), F.lit(DATE_FILES)))
+    dealt.write.mode("overwrite").partitionBy("date").parquet(paths["accepted"])
     search.rejected_searches(lines).write.mode("overwrite").parquet(paths["rejected"])
     return paths
 
