@@ -13,6 +13,7 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +26,28 @@ from quarry.llm.tables import stored
 SEQUENCE_TOKENS = 2048
 # Pieces packed together. Each group leaves at most a few sequences less full than one global packing would.
 GROUP_PIECES = 50_000
-# Words whose ids a task keeps for reuse; the table starts anew when it is full.
+# Words whose ids a worker keeps for reuse, in each of two generations.
 KNOWN_WORDS = 400_000
 
 
+MARKS = b".,!"
+
+
 def _parts(word: bytes) -> tuple[bytes, ...]:
     """A lower-case word apart from the marks after its last letter, which are always tokens of their own."""
-    core = word.rstrip(b".,!")
+    core = word.rstrip(MARKS)
     if len(core) < len(word) and core[-1:].isalpha():
         return core, word[len(core) :]
     return (word,)
 
 
+def _places_of_none(values: list) -> Iterator[int]:
+    at = -1
+    for _ in range(values.count(None)):
+        at = values.index(None, at + 1)
+        yield at
+
+
 def word_ends(tokenizer_json: str) -> np.ndarray:
     """Per token id, whether the token ends a word."""
     content = json.loads(tokenizer_json)
@@ -89,6 +100,43 @@ class WordEncoder:
         return found
 
 
+class KnownWords:
+    """Ids of words met before. A full table becomes the older one, and only words met again move to the new one."""
+
+    def __init__(self, encoder: WordEncoder, limit: int = KNOWN_WORDS):
+        self.encoder, self.limit = encoder, limit
+        self.ids: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def _add(self, words: set[bytes]) -> None:
+        """Take words into the table, from the older one or by encoding them."""
+        self.ids.update((word, self.older[word]) for word in words & self.older.keys())
+        new = [word.decode() for word in words if word not in self.ids]
+        self.ids.update((word.encode(), ids) for word, ids in self.encoder.encode(new).items())
+
+    def of_texts(self, texts: list[list[bytes]]) -> list[list[bytes]]:
+        """The ids of each text's words."""
+        if len(self.ids) > self.limit:
+            self.ids, self.older = {}, self.ids
+        # Each word is looked up once; only those that are not in the table are looked at again.
+        found = [list(map(self.ids.get, words)) for words in texts]
+        gaps = [list(_places_of_none(ids)) for ids in found]
+        missing = {word for words, places in zip(texts, gaps) for word in map(words.__getitem__, places)}
+        parts = {word: _parts(word) for word in missing if word[-1] in MARKS and word not in self.older}
+        self._add(missing - parts.keys() | {part for pair in parts.values() for part in pair if part not in self.ids})
+        self.ids.update((word, b"".join([self.ids[part] for part in pair])) for word, pair in parts.items() if len(pair) > 1)
+        for words, ids, places in zip(texts, found, gaps):
+            for at in places:
+                ids[at] = self.ids[words[at]]
+        return found
+
+
+@lru_cache(maxsize=1)
+def _worker_words(tokenizer_json: str) -> KnownWords:
+    """A table that stays between the tasks that a Python worker runs."""
+    return KnownWords(WordEncoder(tokenizer_json, word_ends(tokenizer_json)))
+
+
 def token_pieces(
     docs: DataFrame, tokenizer_json: str, capacity: int = SEQUENCE_TOKENS, text: str = "text", doc_id: str = "doc_id"
 ) -> DataFrame:
@@ -100,24 +148,17 @@ def token_pieces(
     white space, so each word is encoded once and its ids are reused. A null or empty text is the
     single id 0.
     """
-    content = docs.sparkSession.sparkContext.broadcast((tokenizer_json, word_ends(tokenizer_json)))
+    content = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     width = 4 * capacity
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(*content.value)
-        known: dict[bytes, bytes] = {}
+        known = _worker_words(content.value)
         for batch in slices(batches, "text"):
             texts = [(t or "").encode().lower().split() for t in batch.column(1).to_pylist()]
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-            new = {word: _parts(word) for words in texts for word in words if word not in known}
-            parts = list({part for pair in new.values() for part in pair if part not in known})
-            known.update((part.encode(), ids) for part, ids in encoder.encode([part.decode() for part in parts]).items())
-            known.update((word, b"".join([known[part] for part in pair])) for word, pair in new.items() if len(pair) > 1)
             out = []
-            for key, words in zip(batch.column(0).to_pylist(), texts):
-                ids = b"".join(map(known.__getitem__, words)) + bytes(4)
+            for key, ids in zip(batch.column(0).to_pylist(), known.of_texts(texts)):
+                ids = b"".join(ids) + bytes(4)
                 for piece, at in enumerate(range(0, len(ids), width)):
                     part = ids[at : at + width]
                     out.append((key, piece, at // 4, len(part) // 4, part))
