@@ -12,19 +12,22 @@ from __future__ import annotations
 import argparse
 import sys
 
-from quarry.plans import clicks, keyed, offsets, orders, sales, search, staff, streams, votes, words
+from quarry.plans import clicks, keyed, offsets, orders, sales, search, staff, streams, users, votes, words
 
 JOBS = {
     "sales_by_period": sales.sales_by_period,
     "sales_by_year": sales.sales_by_year,
     "sales_by_location": sales.sales_by_location,
     "sales_lines": sales.sales_lines,
+    "sales_highlights": sales.sales_highlights,
+    "items_bought_together": sales.items_bought_together,
     "search_log_ingest": search.search_log_ingest,
     "filter_allowed_searches": search.filter_allowed_searches,
     "keyword_uv": search.keyword_uv,
     "keyword_uv_approx": search.keyword_uv_approx,
     "keyword_uv_rank": search.keyword_uv_rank,
     "top_keywords": search.top_keywords,
+    "column_profile": search.column_profile,
     "pair_counts": votes.pair_counts,
     "subject_teacher_rank": votes.subject_teacher_rank,
     "rank_in_group": votes.rank_in_group,
@@ -43,6 +46,13 @@ JOBS = {
     "publish_order_records": orders.publish_order_records,
     "drop_blacklisted": clicks.drop_blacklisted,
     "billable_clicks_by_ad": clicks.billable_clicks_by_ad,
+    "ad_sales": clicks.ad_sales,
+    "refresh_blacklist": clicks.refresh_blacklist,
+    "user_activity": users.user_activity,
+    "buyer_retention": users.buyer_retention,
+    "buyer_segments": users.buyer_segments,
+    "keyword_sales": users.keyword_sales,
+    "shopping_visits": users.shopping_visits,
     "latest_by_key": keyed.latest_by_key,
     "lookup_keys": keyed.lookup_keys,
     "lookup_hash_fields": keyed.lookup_hash_fields,
@@ -60,6 +70,7 @@ JOBS = {
     "resume_from_latest_row": offsets.resume_from_latest_row,
     "latest_commit": offsets.latest_commit,
     "read_topic_from": offsets.read_topic_from,
+    "rebuild_committed_counts": offsets.rebuild_committed_counts,
     "tokenize": words.tokenize,
     "word_count": words.word_count,
     "top_words": words.top_words,
@@ -78,6 +89,8 @@ JOBS = {
     "stream_drop_blacklisted": streams.stream_drop_blacklisted,
     "order_stream_metrics": streams.order_stream_metrics,
     "word_counts_to_table": streams.word_counts_to_table,
+    "stream_hot_terms_final": streams.stream_hot_terms_final,
+    "billable_clicks_stream": streams.billable_clicks_stream,
 }
 
 

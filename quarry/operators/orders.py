@@ -8,11 +8,13 @@ are ignored. Amounts are ``decimal(18,2)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import field, fields, is_plain_decimal
 from quarry.operators.enrich import LOCATED_ORACLE, RULES_CTES
+from quarry.operators.ranks import levels_over_all
+from quarry.session import materialize
 from quarry.sources.topics import topic_records
 
 MONEY = "decimal(18,2)"
@@ -77,10 +79,12 @@ def orders_by_category(orders: DataFrame) -> DataFrame:
 def volume_by_category(orders: DataFrame) -> DataFrame:
     """Turnover per category, with ``position`` = 1 + categories with a higher amount.
 
-    The ranking runs over the aggregated categories, one row each.
+    Amounts are ranked by ranges on many tasks, so there may be any number of categories.
     """
-    per = orders.groupBy("category").agg(F.sum("amount").cast(MONEY).alias("amount"))
-    return per.withColumn("position", F.rank().over(Window.orderBy(F.col("amount").desc())))
+    per = materialize(orders.groupBy("category").agg(F.sum("amount").cast(MONEY).alias("amount")))
+    position = (F.col("_all") - F.col("_lower") - F.col("_n") + 1).cast("int").alias("position")
+    levels = levels_over_all(per, "amount").select(F.col("amount").alias("_level"), position)
+    return per.join(levels, F.col("amount").eqNullSafe(F.col("_level"))).drop("_level")
 
 
 def orders_by_province(located: DataFrame) -> DataFrame:

@@ -9,10 +9,41 @@ computed with bucketed running counts (``positions_within_groups``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.positions import positions_within_groups, text_order_key
+from quarry.session import materialize
+
+
+def levels_over_all(rows: DataFrame, value: str) -> DataFrame:
+    """Per distinct ``value`` of the whole table: ``_n`` rows, ``_lower`` rows with a lower value and ``_all`` rows.
+
+    A null is lower than all others. The values are dealt to tasks by ranges,
+    and each task adds up its own; only one sum per task is added up in one place.
+    """
+    counts = rows.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    placed = materialize(counts.repartitionByRange(value).withColumn("_task", F.spark_partition_id()))
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("_task").agg(F.sum("_n").alias("_rows")).select(
+        "_task", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"), F.sum("_rows").over(Window.partitionBy()).alias("_all")
+    )
+    in_task = Window.partitionBy("_task").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    return placed.join(F.broadcast(starts), "_task").select(
+        value, "_n", (F.col("_start") + F.coalesce(F.sum("_n").over(in_task), F.lit(0))).alias("_lower"), "_all"
+    )
+
+
+def share_score(rows: DataFrame, value: str, scores: int) -> Column:
+    """``value`` as a score from 1 to ``scores``: 1 + the whole part of ``scores`` times the share of rows with a lower value.
+
+    ``value`` must be a number and not null. The least value of each score is all that leaves the tasks.
+    """
+    score = F.expr(f"cast(1 + {scores} * _lower div _all as int)")
+    least = levels_over_all(rows, value).groupBy(score.alias("score")).agg(F.min(value).alias("least")).collect()
+    reached = [F.when(F.col(value) >= F.lit(row["least"]), F.lit(row["score"])) for row in least]
+    return F.array_max(F.array(F.lit(1), *reached))
+
 
 def value_levels(df: DataFrame, group: list[str], value: str, descending: bool = True) -> DataFrame:
     """Per (group, value): ``_rank`` (1 + rows with a better value) and ``_dense`` (1 + better values).

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from quarry.functions import field, fields, parse_ymd
 from quarry.operators.clicks import CLICK_TOPIC, parse_clicks
 from quarry.operators.orders import MONEY, classify_orders
+from quarry.operators.ranks import share_score
+from quarry.session import materialize
 from quarry.sources.topics import distinct_records
 
 
@@ -71,6 +73,50 @@ def user_activity(search_lines: DataFrame, clicks: DataFrame, orders: DataFrame,
     )
 
 
+def buyer_segments(orders: DataFrame, scores: int = 5) -> DataFrame:
+    """Per buyer the last order, number of orders and their amount, each scored against all other buyers.
+
+    ``orders`` has one row per order with ``user_id``, ``timestamp`` and ``amount``.
+    """
+    buyers = materialize(
+        orders.where(F.col("user_id") != "").groupBy("user_id").agg(
+            F.max("timestamp").cast("timestamp").alias("last_order"),
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("amount").cast(MONEY).alias("amount"),
+        )
+    ).withColumn("_recency", F.unix_micros("last_order"))
+    measures = {"recency_score": "_recency", "frequency_score": "orders", "amount_score": "amount"}
+    return buyers.withColumns({name: share_score(buyers, value, scores) for name, value in measures.items()}).drop("_recency")
+
+
+def keyword_sales(searches: DataFrame, orders: DataFrame, days: int = 7) -> DataFrame:
+    """Per keyword its searchers, and the buyers, orders and amount that followed within ``days`` days.
+
+    ``searches`` has ``date``, ``user_id`` and ``keyword``; ``orders`` one row
+    per order with ``user_id``, ``timestamp`` and ``amount``. An order counts
+    once for each keyword its buyer searched on that day or the days before.
+    Orders are added up per buyer and day before they meet the searches.
+    """
+    searched = materialize(searches.select("user_id", "keyword", "date").distinct())
+    bought = orders.groupBy("user_id", F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount")
+    )
+    # Every day on which a search leads to the day's orders.
+    led = bought.withColumn("date", F.explode(F.sequence(F.date_sub("day", days), "day")))
+    followed = searched.join(led, ["user_id", "date"]).select("keyword", "user_id", "day", "orders", "amount").distinct()
+    nothing = searched.select("keyword", "user_id", F.lit(0).alias("orders"))
+    per_user = (
+        followed.drop("day").unionByName(nothing, allowMissingColumns=True)
+        .groupBy("keyword", "user_id").agg(F.sum("orders").alias("orders"), F.sum("amount").alias("amount"))
+    )
+    return per_user.groupBy("keyword").agg(
+        F.count(F.lit(1)).alias("searchers"),
+        F.count_if(F.col("orders") > 0).alias("buyers"),
+        F.sum("orders").alias("orders"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("amount"),
+    )
+
+
 _SALES = """
 WITH lines AS (
   SELECT DISTINCT ON (topic, "partition", "offset") "timestamp", string_split(value, ' ') AS f
@@ -114,3 +160,34 @@ SELECT user_id, coalesce(searches, 0), coalesce(clicks, 0), coalesce(orders, 0),
 FROM searches FULL JOIN clicks USING (user_id) FULL JOIN orders USING (user_id)
 LEFT JOIN (SELECT user_id, category FROM categories WHERE place = 1) USING (user_id)
 """
+
+# Buyers with their three scores, for checking buyer_segments.
+BUYER_SEGMENTS_SQL = _SALES + """
+, buyers AS (
+  SELECT user_id, max("timestamp") AS last_order, count(*) AS orders, CAST(sum(amount) AS DECIMAL(18,2)) AS amount FROM sales GROUP BY user_id
+)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // count(*) OVER () AS INTEGER),
+       CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INTEGER),
+       CAST(1 + 5 * (rank() OVER (ORDER BY amount) - 1) // count(*) OVER () AS INTEGER)
+FROM buyers
+"""
+
+# Searchers and following sales per keyword, for checking keyword_sales.
+KEYWORD_SALES_SQL = """
+WITH searches AS (
+  SELECT DISTINCT f[2] AS user_id, f[3] AS keyword, CAST(try_strptime(f[1], '%Y-%m-%d') AS DATE) AS day
+  FROM (SELECT string_split(line, ',') AS f FROM search_log)
+  WHERE len(f) >= 6 AND f[2] <> '' AND regexp_full_match(f[1], '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+    AND try_strptime(f[1], '%Y-%m-%d') IS NOT NULL
+), lines AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp", string_split(value, ' ') AS f
+  FROM order_topic WHERE value IS NOT NULL
+), followed AS (
+  SELECT DISTINCT s.keyword, s.user_id, l.topic, l."partition", l."offset", CAST(l.f[5] AS DECIMAL(18,2)) AS amount
+  FROM lines l JOIN searches s ON s.user_id = l.f[1] AND CAST(l."timestamp" AS DATE) - s.day BETWEEN 0 AND 7
+  WHERE len(l.f) >= 5 AND regexp_full_match(l.f[5], '[0-9]+(\\.[0-9]+)?')
+), sold AS (SELECT keyword, count(DISTINCT user_id) AS buyers, count(*) AS orders, sum(amount) AS amount FROM followed GROUP BY keyword)
+SELECT keyword, count(DISTINCT user_id), coalesce(any_value(buyers), 0), coalesce(any_value(orders), 0),
+       CAST(coalesce(any_value(amount), 0) AS DECIMAL(18,2))
+FROM searches LEFT JOIN sold USING (keyword) GROUP BY keyword
+"""

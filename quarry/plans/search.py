@@ -5,13 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import search
+from quarry.operators import profiling, search
 from quarry.session import materialize, scratch_path
 from quarry.sources.tables import load
 
 # Most files that a load writes per date.
 DATE_FILES = 16
 
+# Names of the search log's fields, as a source's description gives them.
+SEARCH_COLUMNS = "date user_id keyword city platform version"
+
+
+def column_profile(spark: SparkSession, tables_dir: str, names: str = SEARCH_COLUMNS) -> DataFrame:
+    """What the raw search lines hold under the column ``names``, which are separated by spaces."""
+    return profiling.column_profile(load(spark, tables_dir, "search_log"), names.split())
+
 
 def _allowed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.filter_allowed(search.accepted_searches(load(spark, tables_dir, "search_log")))

@@ -59,11 +59,13 @@ def read_delimited(lines: DataFrame, schema: T.StructType, sep: str = ",", colum
     return lines.select(*cols, F.size(parts).alias("_fields"))
 
 
-def read_named_columns(lines: DataFrame, names: list[str], sep: str = ",", column: str = "line") -> DataFrame:
-    """The same scan with column names chosen at run time; all strings, trimmed."""
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+def read_named_columns(
+    lines: DataFrame, names: list[str], sep: str = ",", column: str = "line", trim: bool = True
+) -> DataFrame:
+    """The same scan with column names chosen at run time; all strings, trimmed unless they are to stay exact."""
     parts = F.split(F.col(column), re.escape(sep), -1)
-    return lines.select(*[F.trim(F.get(parts, i)).alias(f.name) for i, f in enumerate(schema.fields)])
+    fields = [F.get(parts, i) for i in range(len(names))]
+    return lines.select(*[(F.trim(f) if trim else f).alias(n) for f, n in zip(fields, names)])
 
 
 def _json_kind(t: T.DataType) -> list[str]:

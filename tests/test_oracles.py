@@ -2,7 +2,7 @@
 
 import pytest
 
-from quarry.operators import attribution, baskets, clicks, enrich, keyed, offsets, orders, ranking, recount, sales, search, staff, users, words
+from quarry.operators import attribution, baskets, clicks, enrich, keyed, offsets, orders, profiling, ranking, recount, sales, search, staff, users, visits, words
 from quarry.plans import clicks as p_clicks
 from quarry.plans import keyed as p_keyed
 from quarry.plans import offsets as p_offsets
@@ -70,6 +70,11 @@ CASES = [
     (p_users.buyer_retention, users.BUYER_RETENTION_SQL),
     (p_sales.sales_highlights, sales.SALES_HIGHLIGHTS_SQL),
     (p_users.user_activity, users.USER_ACTIVITY_SQL),
+    (p_users.buyer_segments, users.BUYER_SEGMENTS_SQL),
+    (p_users.keyword_sales, users.KEYWORD_SALES_SQL),
+    (p_users.shopping_visits, visits.SHOPPING_VISITS_SQL),
+    (p_clicks.refresh_blacklist, clicks.REFRESH_BLACKLIST_SQL),
+    (p_search.column_profile, profiling.COLUMN_PROFILE_SQL),
 ]
 
 
