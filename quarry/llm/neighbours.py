@@ -1,7 +1,7 @@
 """Nearest neighbours by inner product, with a forest of sorted hash strings per block of vectors.
 
-The vectors are dealt to blocks of bounded size. Each block holds several
-trees; a tree is the sorted array of its vectors' hash strings, long strings of
+The vectors are dealt to blocks of bounded size, and a block's vectors to slices
+by length. Each slice holds several trees; a tree is the sorted array of its vectors' hash strings, long strings of
 random-hyperplane bits. A query descends every tree to its longest matching
 prefix and then ascends all trees together, one bit at a time, until the
 matching ranges hold enough vectors. Those candidates are scored exactly, and
@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from quarry.llm.tables import stored
 
-# Hash strings of 32 bits in 48 trees per block. A query's ranges hold at least CANDIDATES vectors before
+# Hash strings of 32 bits in 48 trees per slice. A query's ranges hold at least CANDIDATES vectors before
 # doubles are removed; with random 64-dimensional vectors that finds well over nine in ten true neighbours.
 BITS, TREES = 32, 48
 BLOCK_VECTORS = 8_192
+LENGTH_SLICES = 4
 CANDIDATES = 4_500
 QUERIES_AT_ONCE = 16_384
 
@@ -67,6 +68,26 @@ class HashForest:
             yield np.flatnonzero(found)
 
 
+class LengthForests:
+    """One forest per slice of vectors of similar length; slices of longer vectors yield more candidates.
+
+    Long vectors have most of the large inner products. Hashed on their own, short ones don't blur their angles.
+    """
+
+    def __init__(self, vectors: np.ndarray):
+        lengths = (vectors**2).sum(axis=1)
+        self.slices = [part for part in np.array_split(np.argsort(lengths), LENGTH_SLICES) if len(part)]
+        self.forests = [HashForest(vectors[part]) for part in self.slices]
+        longest = np.array([lengths[part[-1]] for part in self.slices])
+        self.shares = longest / longest.sum()
+
+    def candidates(self, queries: np.ndarray, wanted: int) -> Iterator[np.ndarray]:
+        """Per query, the positions of all vectors found in any slice."""
+        found = [forest.candidates(queries, int(wanted * share) + 1) for forest, share in zip(self.forests, self.shares)]
+        for parts in zip(*found):
+            yield np.concatenate([part[at] for part, at in zip(self.slices, parts)])
+
+
 def _usable(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
     values = F.transform(F.col(embedding), lambda x: x.cast("double"))
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -111,7 +132,7 @@ def nearest(
             place = place.reshape(-1)
             members = np.argsort(place, kind="stable")  # by distinct vector, then by id
             first = np.searchsorted(place[members], np.arange(len(distinct) + 1))
-            forest = HashForest(distinct)
+            forest = LengthForests(distinct)
             for at in range(0, len(asked), 256):
                 part = asked[at : at + 256]
                 for query, point, found in zip(asked_ids[at : at + 256], part, forest.candidates(part, wanted)):
