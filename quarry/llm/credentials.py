@@ -20,7 +20,7 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import slices, with_fields
@@ -103,16 +103,24 @@ def _search(text: str):
     return search
 
 
-def learn(found: DataFrame) -> dict[str, Automaton]:
-    """One automaton per kind, from an even sample of its different strings: those with the smallest hashes."""
+def examples(found: DataFrame) -> dict[str, list[str]]:
+    """Formats per kind, an even sample of its different strings: those with the smallest hashes.
+
+    Each task passes on its own smallest ones only, so no task sorts all strings of a kind.
+    """
     spans = found.select(F.explode(F.concat("__known", "__others")).alias("s")).select("s.kind", "s.format", "s.hash")
     different = spans.where(F.length("format") <= LEARNED_CHARS).dropDuplicates(["kind", "hash"])
-    order = Window.partitionBy("kind").orderBy("hash")
-    sample = different.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= LEARNED_STRINGS).collect()
-    formats: dict[str, list[str]] = {}
-    for row in sorted(sample, key=lambda r: r.nth):
-        formats.setdefault(row.kind, []).append(row.format)
-    return {kind: Automaton(strings, SYMBOLS) for kind, strings in formats.items()}
+    samples = {}
+    for kind in [*KINDS[:-1], ORDINARY]:
+        rows = different.where(F.col("kind") == kind).orderBy("hash").select("format").limit(LEARNED_STRINGS).collect()
+        if rows:
+            samples[kind] = [row["format"] for row in rows]
+    return samples
+
+
+def learn(found: DataFrame) -> dict[str, Automaton]:
+    """One automaton per kind that has examples, and always one for ordinary strings."""
+    return {kind: Automaton(strings, SYMBOLS) for kind, strings in ({ORDINARY: []} | examples(found)).items()}
 
 
 def odds(automata: dict[str, Automaton], string: str) -> float:
@@ -123,7 +131,9 @@ def odds(automata: dict[str, Automaton], string: str) -> float:
 
 def _judge(automata: dict[str, Automaton]):
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        score = lru_cache(maxsize=10_000)(lambda string: odds(automata, string))
+        known_odds = lru_cache(maxsize=10_000)(lambda string: odds(automata, string))
+        # Long strings are not kept: ten thousand of them could fill the memory.
+        score = lambda string: known_odds(string) if len(string) <= LEARNED_CHARS else odds(automata, string)
         span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
         for batch in batches:
             known, others = (batch.column(batch.schema.get_field_index(c)).to_pylist() for c in ("__known", "__others"))

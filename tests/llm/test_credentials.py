@@ -55,6 +55,9 @@ def test_no_documents_and_no_examples(spark):
     assert credentials.find(spark.createDataFrame([], schema)).collect() == []
     plain = spark.createDataFrame([(1, "extraordinarilylongwords only"), (2, None)], schema)
     assert [r.credentials for r in credentials.find(plain).collect()] == [[], []]
+    # Nothing is short enough to learn from.
+    long = spark.createDataFrame([(1, "aB3/" * 100_000)], schema)
+    assert [r.credentials for r in credentials.find(long).collect()] == [[]]
 
 
 def test_merging_states_recovers_a_loop():

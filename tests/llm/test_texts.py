@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from quarry.llm import byte_bpe, jobs, licences, neighbours, packing, surrogates, toxicity
+from quarry.llm import byte_bpe, credentials, jobs, licences, neighbours, packing, surrogates, toxicity
 
 TEXTS = [None, "", "  \n\t x", "It's 1234 o'clock, naïve 日本語!", "a" * 3000, "word " * 2500, "<|endoftext|>", "x\x1cy\x85z"]
 
@@ -231,3 +231,23 @@ def test_nearest_vectors(spark):
         hits += len({r.vec_id for r in own} & set(best.tolist()))
     assert hits >= 0.9 * 30 * 20
     assert neighbours.nearest(table.limit(0), table, 20).count() == 0
+
+
+@pytest.mark.parametrize("lengths", [(1, 1), (0.2, 3)], ids=["unit", "varying"])
+def test_recall_over_a_full_block_of_vectors(lengths):
+    draw = np.random.default_rng(1)
+    vectors = draw.standard_normal((neighbours.BLOCK_VECTORS, 64))
+    vectors *= (draw.uniform(*lengths, len(vectors)) / np.linalg.norm(vectors, axis=1))[:, None]
+    queries = vectors[::41]
+    found = neighbours.LengthForests(vectors).candidates(queries, neighbours.CANDIDATES)
+    hits = [len(set(at) & set(np.argsort(-(vectors @ query))[:20])) for query, at in zip(queries, found)]
+    assert np.mean(hits) >= 0.92 * 20
+
+
+def test_credentials_learn_from_an_even_sample_of_each_kind(spark):
+    span = lambda kind, n: (kind, 0, 1, "0" * (1 + n % 9), n)
+    rows = [([span("hex", i % 7)], [span("ordinary", i)]) for i in range(5000)]
+    found = spark.createDataFrame(rows, f"__known array<{credentials.SPAN}>, __others array<{credentials.SPAN}>")
+    sample = credentials.examples(found)
+    assert {k: len(v) for k, v in sample.items()} == {"hex": 7, "ordinary": credentials.LEARNED_STRINGS}
+    assert sample["ordinary"] == ["0" * (1 + i % 9) for i in range(credentials.LEARNED_STRINGS)]
