@@ -54,8 +54,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     return pack_documents(load(spark, tables_dir, "documents"), tokenizer_dir)
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    pieces = packing.token_pieces(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, known_words: int = packing.KNOWN_WORDS) -> DataFrame:
+    pieces = packing.token_pieces(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), known_words=known_words)
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 

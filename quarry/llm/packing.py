@@ -132,13 +132,18 @@ class KnownWords:
 
 
 @lru_cache(maxsize=1)
-def _worker_words(tokenizer_json: str) -> KnownWords:
+def _worker_words(tokenizer_json: str, limit: int) -> KnownWords:
     """A table that stays between the tasks that a Python worker runs."""
-    return KnownWords(WordEncoder(tokenizer_json, word_ends(tokenizer_json)))
+    return KnownWords(WordEncoder(tokenizer_json, word_ends(tokenizer_json)), limit)
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_json: str, capacity: int = SEQUENCE_TOKENS, text: str = "text", doc_id: str = "doc_id"
+    docs: DataFrame,
+    tokenizer_json: str,
+    capacity: int = SEQUENCE_TOKENS,
+    text: str = "text",
+    doc_id: str = "doc_id",
+    known_words: int = KNOWN_WORDS,
 ) -> DataFrame:
     """Tokenise each text, end it with id 0 and cut it into pieces of at most ``capacity`` tokens.
 
@@ -146,14 +151,15 @@ def token_pieces(
     unsigned 32-bit numbers. ``tokenizer_json`` is the content of a tokenizer
     file that ignores case and whose pre-tokenizer never joins text across ASCII
     white space, so each word is encoded once and its ids are reused. A null or empty text is the
-    single id 0.
+    single id 0. Python workers keep the ids of up to twice ``known_words`` words, about 150 bytes each,
+    for as long as they live: fewer cost time, not results.
     """
     content = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     width = 4 * capacity
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _worker_words(content.value)
+        known = _worker_words(content.value, known_words)
         for batch in slices(batches, "text"):
             texts = [(t or "").encode().lower().split() for t in batch.column(1).to_pylist()]
             out = []
