@@ -19,6 +19,8 @@ from quarry.sources.tables import load
 
 # Near copies share runs of five words: shorter runs also link texts that only have common phrases in common.
 NEAR_COPY_WORDS = 5
+# The Python workers of all stages share an executor's memory, so packing keeps fewer words there than it does alone.
+KNOWN_WORDS = 100_000
 # Name of the column that an operator adds and a stage drops again, so that no column of the documents is touched.
 ADDED = "__added"
 
@@ -44,7 +46,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return jobs.pack_documents(docs)
+    return jobs.pack_documents(docs, known_words=KNOWN_WORDS)
 
 
 STAGES = [
