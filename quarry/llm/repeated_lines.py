@@ -1,15 +1,18 @@
-"""Runs of lines that an earlier place of the corpus already has, found by hashes of line windows and deleted.
-
-Runs have ``run_lines`` lines, or fewer with many words, so that copies of long
-texts without line breaks are found too. The smallest line hash of a window is
-its fingerprint. Windows whose fingerprint occurs once are dropped early; the
-others are grouped by the hash of all their lines, and those that are not the
-first place of their lines in the corpus make up the repeated runs.
+"""Runs of lines that an earlier place of the corpus already has, found by winnowing line hashes and deleted.
+
+Of every ``run_lines`` lines in a row, the one with the smallest hash is a
+fingerprint, so equal runs have the same fingerprint at the same place. Runs
+with many words may have fewer lines, so that copies of long texts without line
+breaks are found too. Only fingerprints leave a text, each with the runs that
+reach from it to both sides, as hashes. Places are joined by fingerprint, then
+extended both ways: where the lines before and after agree too, all places but
+the first lose the run. Runs that overlap add up to the whole repeated stretch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import slices, text_bytes
-from quarry.llm.rolling import RangeHasher, mix, window_minima
+from quarry.llm.rolling import mix
 from quarry.llm.tables import stored
 
 RUN_LINES = 3
@@ -29,10 +32,18 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
-def _windows(rows: DataFrame, run_lines: int, long_words: int) -> DataFrame:
-    """Per window of lines: (row, line, size, fingerprint, run), run being the hash of its lines.
+def _line_digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """128 bits per line, as two numbers: with 64, some of very many different runs would be taken for equal."""
+    view = memoryview(data)
+    digests = b"".join(blake2b(view[a:b], digest_size=16).digest() for a, b in zip(starts.tolist(), ends.tolist()))
+    return np.frombuffer(digests, np.uint64).reshape(-1, 2)
+
 
-    Windows have ``run_lines`` lines, or fewer that hold ``long_words`` words.
+def _fingerprints(rows: DataFrame, run_lines: int, long_words: int) -> DataFrame:
+    """Per place of a fingerprint: (row, line, fingerprint, runs).
+
+    ``runs`` are the runs of lines whose smallest hash is at this place: how many
+    lines they have before it and in all, and the two halves of their hash.
     """
     kind = rows.schema["row"].dataType.simpleString()
 
@@ -40,7 +51,7 @@ def _windows(rows: DataFrame, run_lines: int, long_words: int) -> DataFrame:
         factors = mix(np.arange(1, run_lines + 1, dtype=np.uint64)) | np.uint64(1)
         for batch in slices(batches, "text"):
             data, offsets = text_bytes(batch.column(1))
-            hasher, found = RangeHasher(data), []
+            found = []
             breaks = np.flatnonzero(data == 10)
             inside = np.append(~_SPACE[data], False)
             begins = inside & ~np.append(False, inside[:-1])
@@ -49,28 +60,38 @@ def _windows(rows: DataFrame, run_lines: int, long_words: int) -> DataFrame:
             for row, (start, end) in enumerate(zip(offsets[:-1], offsets[1:])):
                 inner = breaks[np.searchsorted(breaks, start) : np.searchsorted(breaks, end)]
                 starts, ends = np.append(start, inner + 1), np.append(inner, end)
-                lines, before, until = hasher.ranges(starts, ends), np.searchsorted(words, starts), np.searchsorted(words, ends)
-                for size in range(1, min(run_lines, len(lines)) + 1):
-                    count = len(lines) + 1 - size
+                before, until = np.searchsorted(words, starts), np.searchsorted(words, ends)
+                digests = None
+                for size in range(1, min(run_lines, len(starts)) + 1):
+                    count = len(starts) + 1 - size
                     at = np.arange(count) if size == run_lines else np.flatnonzero(until[size - 1 :] - before[:count] >= long_words)
                     if len(at):
-                        runs = mix(sum(lines[at + i] * factors[i] for i in range(size)))
-                        prints = window_minima(lines, size) if size == run_lines else runs
-                        found.append((np.full(len(at), row), at, np.full(len(at), size), prints, runs))
+                        digests = _line_digests(data, starts, ends) if digests is None else digests
+                        lines = digests[at[:, None] + np.arange(size)]
+                        least = lines[:, :, 0].argmin(axis=1)
+                        hashes = mix((lines * factors[:size, None]).sum(axis=1))
+                        found.append((np.full(len(at), row), at + least, lines[:, :, 0].min(axis=1), least, np.full(len(at), size), hashes))
             if found:
-                owners, places, sizes, prints, runs = map(np.concatenate, zip(*found))
+                columns = [np.concatenate(parts) for parts in zip(*found)]
+                order = np.lexsort((columns[1], columns[0]))
+                owners, places, prints, ahead, sizes, hashes = (column[order] for column in columns)
+                first = np.flatnonzero(np.append(True, (np.diff(owners) != 0) | (np.diff(places) != 0)))
+                reach = pa.StructArray.from_arrays(
+                    [pa.array(ahead, pa.int32()), pa.array(sizes, pa.int32()), *[pa.array(half) for half in hashes.view(np.int64).T.copy()]],
+                    ["before", "size", "low", "high"],
+                )
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).take(pa.array(owners)),
-                        pa.array(places, pa.int32()),
-                        pa.array(sizes, pa.int32()),
-                        pa.array(prints.view(np.int64)),
-                        pa.array(runs.view(np.int64)),
+                        batch.column(0).take(pa.array(owners[first])),
+                        pa.array(places[first], pa.int32()),
+                        pa.array(prints[first].view(np.int64)),
+                        pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()), reach),
                     ],
-                    ["row", "line", "size", "fingerprint", "run"],
+                    ["row", "line", "fingerprint", "runs"],
                 )
 
-    return rows.mapInArrow(run, f"row {kind}, line int, size int, fingerprint bigint, run bigint")
+    runs = "array<struct<before: int, size: int, low: bigint, high: bigint>>"
+    return rows.mapInArrow(run, f"row {kind}, line int, fingerprint bigint, runs {runs}")
 
 
 def without_repeated_runs(
@@ -92,11 +113,12 @@ def without_repeated_runs(
         F.struct(F.col(doc_id).cast("bigint").alias("doc_id"), F.xxhash64(F.col(text)).alias("text_key")).alias("row"),
         F.col(text).alias("text"),
     )
-    windows = stored(_windows(rows, run_lines, long_words))
-    often = windows.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("fingerprint")
-    candidates = stored(windows.join(stored(often), "fingerprint"))
-    first = candidates.groupBy("run").agg(F.min(F.struct("row", "line")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = candidates.join(stored(first.select("run", "first")), "run").where(F.struct("row", "line") != F.col("first"))
+    places = stored(_fingerprints(rows.where("text IS NOT NULL"), run_lines, long_words))
+    shared = places.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("fingerprint")
+    met = places.join(stored(shared), "fingerprint").select("row", "line", F.inline("runs"))
+    runs = stored(met.select("row", (F.col("line") - F.col("before")).alias("line"), "size", "low", "high"))
+    first = runs.groupBy("low", "high").agg(F.min(F.struct("row", "line")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = runs.join(stored(first.drop("n")), ["low", "high"]).where(F.struct("row", "line") != F.col("first"))
     covered = later.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("line", "size"))).alias("starts"))
     marked = rows.join(covered, "row", "left").withColumn("lines", F.split("text", "\n", -1))
     gone = F.array_sort(

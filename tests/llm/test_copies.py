@@ -121,6 +121,17 @@ def test_long_runs_of_one_or_two_lines(spark):
     assert got == {0: [], 1: [], 2: [0], 3: [0, 1], 4: [], 5: [], 6: [], 7: [0]}
 
 
+def test_lines_that_differ_by_a_pattern_stay(spark):
+    # Texts made up for the test: swapping two letters in this order leaves many running sums as they were.
+    swaps = [bin(i).count("1") % 2 for i in range(4096)]
+    one, other = ("".join(letters[s] for s in swaps) for letters in ("ab", "ba"))
+    texts = ["\n".join([line, "x", "y"]) for line in (one, other, one)] + [None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.removed for r in repeated_lines.without_repeated_runs(docs).collect()}
+    assert got == {0: [], 1: [], 2: [0, 1, 2], 3: []}
+    assert repeated_lines.without_repeated_runs(docs, run_lines=1).where("text IS NULL AND n_lines = 0 AND removed = array()").count() == 1
+
+
 @pytest.mark.parametrize("tile", [4096, 8])
 def test_repeated_passages(docs, texts, monkeypatch, tile):
     monkeypatch.setattr(repeated_passages, "TILE_CONTEXTS", tile)
