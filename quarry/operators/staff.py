@@ -76,12 +76,12 @@ def vertex_table(people: DataFrame) -> DataFrame:
 
 
 def sql_over_views(spark: SparkSession, people: DataFrame) -> DataFrame:
-    """Name and cache the people table, query it with SQL and chain one result into the next.
+    """Name the people table, query it with SQL and chain one result into the next.
 
     The first query selects teenagers into a view; the second reports, per
     department, how many there are and their average salary.
     """
-    people.cache().createOrReplaceTempView("staff")
+    people.createOrReplaceTempView("staff")
     spark.sql("SELECT name, age, depId, salary FROM staff WHERE age BETWEEN 13 AND 19").createOrReplaceTempView(
         "staff_teens"
     )

@@ -58,7 +58,7 @@ def write_sales_report(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Run the monthly report and write it, with the set-aside rows, as Parquet tables.
 
     Returns the folders written: ``report``, ``rejected_headers`` and
-    ``rejected_lines``.
+    ``rejected_lines``. They must not exist yet.
     """
     out_dir = out_dir or scratch_path(spark, "sales-report")
     headers, lines, calendar = _inputs(spark, tables_dir)
@@ -67,7 +67,7 @@ def write_sales_report(spark: SparkSession, tables_dir: str, out_dir: str | None
         "rejected_headers": f"{out_dir}/rejected_headers",
         "rejected_lines": f"{out_dir}/rejected_lines",
     }
-    sales.sales_by_period(headers, lines, calendar).write.mode("overwrite").parquet(paths["report"])
-    sales.rejected_headers(headers).write.mode("overwrite").parquet(paths["rejected_headers"])
-    sales.rejected_lines(lines).write.mode("overwrite").parquet(paths["rejected_lines"])
+    sales.sales_by_period(headers, lines, calendar).write.parquet(paths["report"])
+    sales.rejected_headers(headers).write.parquet(paths["rejected_headers"])
+    sales.rejected_lines(lines).write.parquet(paths["rejected_lines"])
     return paths

@@ -37,14 +37,14 @@ def search_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_search_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict[str, str]:
-    """Write accepted lines as a typed table and rejected lines, with reasons, to quarantine."""
+    """Write accepted lines as a typed table and rejected lines, with reasons, to quarantine, in new folders."""
     out_dir = out_dir or scratch_path(spark, "search-log")
     lines = load(spark, tables_dir, "search_log")
     paths = {"accepted": f"{out_dir}/accepted", "rejected": f"{out_dir}/rejected"}
     # A date's lines go to a few tasks, so that it gets a few files whatever the number of input tasks.
     dealt = search.accepted_searches(lines).repartition("date", F.pmod(F.xxhash64("user_id"), F.lit(DATE_FILES)))
-    dealt.write.mode("overwrite").partitionBy("date").parquet(paths["accepted"])
-    search.rejected_searches(lines).write.mode("overwrite").parquet(paths["rejected"])
+    dealt.write.partitionBy("date").parquet(paths["accepted"])
+    search.rejected_searches(lines).write.parquet(paths["rejected"])
     return paths
 
 

@@ -30,12 +30,12 @@ def staff_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_staff(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict[str, str]:
-    """Write accepted records as a typed table and rejected lines to quarantine."""
+    """Write accepted records as a typed table and rejected lines to quarantine, in new folders."""
     out_dir = out_dir or scratch_path(spark, "staff")
     lines = load(spark, tables_dir, "staff_json")
     paths = {"accepted": f"{out_dir}/accepted", "rejected": f"{out_dir}/rejected"}
-    staff.staff_records(lines).write.mode("overwrite").parquet(paths["accepted"])
-    staff.staff_rejects(lines).write.mode("overwrite").parquet(paths["rejected"])
+    staff.staff_records(lines).write.parquet(paths["accepted"])
+    staff.staff_rejects(lines).write.parquet(paths["rejected"])
     return paths
 
 
@@ -59,4 +59,5 @@ def vertex_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sql_over_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staff.sql_over_views(spark, _people(spark, tables_dir))
+    """SQL over the written records, so that several statements parse the lines only once."""
+    return staff.sql_over_views(spark, staff_ingest(spark, tables_dir))

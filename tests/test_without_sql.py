@@ -1,5 +1,6 @@
 """Jobs whose result SQL cannot state exactly, checked by brute force or round trips."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import keyed, orders, staff
@@ -74,3 +75,22 @@ def test_written_tables_read_back_as_the_query_results(spark, sf_dir, tmp_path):
     back = spark.read.parquet(paths["accepted"])
     assert back.exceptAll(staff.staff_ingest(spark, sf_dir)).count() == 0
     assert back.count() + spark.read.parquet(paths["rejected"]).count() == load(spark, sf_dir, "staff_json").count()
+
+
+def test_results_never_replace_what_a_folder_holds(spark, sf_dir, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from quarry.__main__ import main
+    from quarry.plans import search
+
+    kept = tmp_path / "accepted" / "notes.txt"
+    kept.parent.mkdir()
+    kept.write_text("mine", encoding="utf-8")
+    for write in (
+        lambda: staff.write_staff(spark, sf_dir, str(tmp_path)),
+        lambda: search.write_search_log(spark, sf_dir, str(tmp_path)),
+        lambda: main(["top_words", sf_dir, "--out", str(tmp_path)]),
+    ):
+        with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+            write()
+    assert kept.read_text(encoding="utf-8") == "mine"
