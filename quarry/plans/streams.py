@@ -29,8 +29,9 @@ from quarry.streaming import words as s_words
 from quarry.streaming.batches import latest_per_key, read_batches, rows_of_latest_batch, run_until_caught_up
 from quarry.streaming.hot_terms import final_hot_terms_writer
 
-# Records of a topic that one micro-batch takes; a topic of ten times the size has ten times the batches.
-BATCH_RECORDS = 25_000
+# Records of a topic that one micro-batch takes, at most. A batch starts a dozen jobs and hands its state on,
+# which takes seconds whatever its size; with this many records most of its time goes into the records.
+BATCH_RECORDS = 2_000_000
 # Bytes of text files that one micro-batch takes.
 TEXT_BATCH_BYTES = 1 << 30
 

@@ -92,6 +92,8 @@ class Replay(NamedTuple):
 
 # Milliseconds between the times given to the files of two slices.
 SLICE_TIME_STEP = 10
+# Size of the row groups in a slice's files: tasks share a file by row groups.
+ROW_GROUP_BYTES = 4 << 20
 
 
 def _file_system(spark: SparkSession, folder: str):
@@ -157,7 +159,7 @@ def stage_replay(
     )
     load = f"{landing_dir.rstrip('/')}-{uuid.uuid4().hex[:12]}"
     spread = F.pmod(F.col("offset"), F.lit(files_per_slice))
-    sliced.repartition("slice", spread).write.partitionBy("slice").parquet(load)
+    sliced.repartition("slice", spread).write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy("slice").parquet(load)
     written = sorted((int(s.getPath().getParent().getName().removeprefix("slice=")), s.getPath().getName(), s) for s in _files(fs, path(load)))
     first = max([int(time.time() * 1000), *(s.getModificationTime() + SLICE_TIME_STEP for s in earlier)])
     for number, _, status in written:

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from quarry.operators.enrich import locate_with_buckets, rule_buckets
 from quarry.operators.offsets import offset_ranges
 from quarry.operators.orders import MONEY, ORDER_METRICS_SQL, classify_orders, metric_rows
-from quarry.streaming.batches import read_batches, write_batch
+from quarry.streaming.batches import read_batches, snapshot_before, write_batch
 
 METRIC_SCHEMA = "metric string, name string, orders bigint, amount decimal(18,2)"
 
@@ -42,28 +42,6 @@ def add_increments(previous: DataFrame, increments: DataFrame) -> DataFrame:
     )
 
 
-def _previous_snapshot(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    """The latest snapshot stored before ``batch_id``; nothing before the first batch.
-
-    Batches run in order and every batch stores a snapshot, so this is
-    normally batch ``batch_id - 1``, read directly; otherwise the stored
-    snapshots are searched for the latest earlier one.
-    """
-    empty = spark.createDataFrame([], METRIC_SCHEMA)
-    if batch_id == 0:
-        return empty
-    try:
-        return spark.read.schema(METRIC_SCHEMA).parquet(f"{path}/batch_id={batch_id - 1}")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-    earlier = read_batches(spark, path, METRIC_SCHEMA).where(F.col("batch_id") < batch_id)
-    last = earlier.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return empty
-    return earlier.where(F.col("batch_id") == F.lit(last)).select("metric", "name", "orders", "amount")
-
-
 def order_metrics_writer(
     spark: SparkSession,
     records: DataFrame,
@@ -96,7 +74,7 @@ def order_metrics_writer(
 
         write_batch(offset_ranges(classified), paths["offsets"], batch_id)
 
-        previous = _previous_snapshot(spark, paths["snapshots"], batch_id)
+        previous = snapshot_before(spark, paths["snapshots"], batch_id, METRIC_SCHEMA)
         snapshot = add_increments(previous, increments)
         write_batch(snapshot, paths["snapshots"], batch_id)
 
