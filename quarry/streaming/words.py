@@ -7,14 +7,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quarry.functions import tokens
 from quarry.operators.words import word_count
-from quarry.streaming.batches import read_batches, write_batch
+from quarry.streaming.batches import read_batches, snapshot_before, write_batch
 
 
 def stream_words(records: DataFrame, topic: str | None = "words") -> DataFrame:
@@ -119,9 +119,7 @@ def running_counts_snapshot_writer(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-        earlier = read_batches(spark, totals_dir, TOTALS_SCHEMA).where(F.col("batch_id") < batch_id)
-        last = earlier.agg(F.max("batch_id")).first()[0]
-        previous = earlier.where(F.col("batch_id") == F.lit(last)).select("word", "total")
+        previous = snapshot_before(spark, totals_dir, batch_id, TOTALS_SCHEMA)
         joined = counts.join(previous, "word", "left").select(
             "word", "n", F.coalesce("total", F.lit(0)).alias("before")
         )
@@ -129,7 +127,9 @@ def running_counts_snapshot_writer(
             "word", "n", "before",
             F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"(n - 1) div {int(chunk)}"))).alias("piece"),
         )
-        rows = pieces.repartition("word", "piece").select(
+        # a fixed number of tasks: these few rows, which grow a millionfold below, would be merged into one task
+        tasks = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = pieces.repartition(tasks, "word", "piece").select(
             "word",
             F.explode(
                 F.sequence(
