@@ -153,6 +153,13 @@ SLIDING_SCHEMA = "window_start timestamp, window_end timestamp, word string, cou
 HOT_SCHEMA = "window_start timestamp, window_end timestamp, position int, word string, count bigint"
 
 
+def in_windows(words: DataFrame, size: str, slide: str) -> DataFrame:
+    """Each word once per sliding window it lies in, with a ``count`` of 1, to be added up with earlier counts."""
+    return words.select(F.window("ts", size, slide).alias("w"), "word").select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", F.lit(1).cast("bigint").alias("count")
+    )
+
+
 def sliding_counts(words_stream: DataFrame, size: str, slide: str, watermark: str | None) -> DataFrame:
     if watermark is not None:
         words_stream = words_stream.withWatermark("ts", watermark)
@@ -187,46 +194,73 @@ def sliding_counts_writer(
 ) -> DataStreamWriter:
     """Counts per (sliding window, word) and, optionally, each window's ``k`` hot terms.
 
-    Without a watermark every record counts however late it arrives: the
-    query runs in update mode and each batch stores the changed counts. A
-    window's hot terms after a batch are among its previous hot terms and the
-    words that changed in it, since counts only grow; so only those are
-    ranked. With a watermark, windows are emitted once, when final.
+    Without a watermark every record counts however late it arrives: each
+    batch stores the new counts of the words it has, its own added to those
+    stored before, so a count's last value is its greatest. A window's hot
+    terms after a batch are among its previous hot terms and the words that
+    changed in it, since counts only grow; so only those are ranked. With a
+    watermark, windows are emitted once, when final.
     """
-    counts = sliding_counts(stream_words(records, topic), size, slide, watermark)
-    mode = "append" if watermark is not None else "update"
 
-    def per_batch(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
+    def emit_final(counts: DataFrame, batch_id: int) -> None:
+        counts = counts.persist()
+        write_batch(counts, counts_out, batch_id)
+        if hot_out is not None:
+            write_batch(top_per_window(counts, k), hot_out, batch_id)
+        counts.unpersist()
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        hours = _hours_touched(batch, size).persist()
+        earlier = _in_hours(read_batches(spark, counts_out, SLIDING_SCHEMA).where(F.col("batch_id") < batch_id), hours)
+        both = in_windows(stream_words(batch, topic), size, slide).withColumn("before", F.lit(0).cast("bigint")).unionByName(
+            earlier.select("window_start", "window_end", "word", F.lit(0).cast("bigint").alias("count"), F.col("count").alias("before"))
+        )
+        changed = (
+            both.groupBy("window_start", "window_end", "word")
+            .agg(F.sum("count").alias("added"), F.max("before").alias("before"))
+            .where("added > 0")
+            .select("window_start", "window_end", "word", (F.col("added") + F.col("before")).alias("count"))
+        )
         write_batch(changed, counts_out, batch_id)
         if hot_out is not None:
-            if watermark is not None:
-                write_batch(top_per_window(changed, k), hot_out, batch_id)
-            else:
-                lo, hi = changed.agg(F.min("window_start"), F.max("window_start")).first()
-                # the time range of the touched windows lets Parquet statistics skip
-                # the files of batches that hold only other windows
-                earlier = (
-                    read_batches(spark, hot_out, HOT_SCHEMA)
-                    .where(F.col("batch_id") < batch_id)
-                    .where(F.col("window_start").between(F.lit(lo), F.lit(hi)))
-                )
-                touched = changed.select("window_start").distinct()
-                last_hot = (
-                    earlier.join(touched, "window_start", "left_semi")
-                    .withColumn("_last", F.max("batch_id").over(Window.partitionBy("window_start")))
-                    .where(F.col("batch_id") == F.col("_last"))
-                    .select("window_start", "window_end", "word", "count")
-                )
-                candidates = (
-                    changed.unionByName(last_hot)
-                    .groupBy("window_start", "window_end", "word")
-                    .agg(F.max("count").alias("count"))
-                )
-                write_batch(top_per_window(candidates, k), hot_out, batch_id)
-        changed.unpersist()
+            changed = read_batches(spark, counts_out, SLIDING_SCHEMA).where(F.col("batch_id") == batch_id).drop("batch_id")
+            earlier_hot = _in_hours(read_batches(spark, hot_out, HOT_SCHEMA).where(F.col("batch_id") < batch_id), hours)
+            # an older count of an earlier hot term is too low to matter
+            last_hot = earlier_hot.join(changed.select("window_start").distinct(), "window_start", "left_semi")
+            candidates = (
+                changed.unionByName(last_hot.select(*changed.columns))
+                .groupBy("window_start", "window_end", "word")
+                .agg(F.max("count").alias("count"))
+            )
+            write_batch(top_per_window(candidates, k), hot_out, batch_id)
+        hours.unpersist()
 
-    return counts.writeStream.outputMode(mode).foreachBatch(per_batch)
+    if watermark is None:
+        return records.writeStream.foreachBatch(add_batch)
+    return sliding_counts(stream_words(records, topic), size, slide, watermark).writeStream.outputMode("append").foreachBatch(emit_final)
+
+
+def _hour(time: Column) -> Column:
+    return F.floor(F.unix_seconds(time) / 3600)
+
+
+def _hours_touched(records: DataFrame, size: str) -> DataFrame:
+    """The hours, counted from 1970, in which windows with any of the ``records`` can start."""
+    time = F.col("timestamp").cast("timestamp")
+    hours = F.sequence(_hour(time - F.expr(f"INTERVAL {size}")), _hour(time))
+    return records.select(hours.alias("hours")).distinct().select(F.explode("hours").alias("hour")).distinct()
+
+
+def _in_hours(stored: DataFrame, hours: DataFrame) -> DataFrame:
+    """Stored rows of windows that start in one of the ``hours``.
+
+    The range of the hours lets Parquet statistics skip the files of batches
+    that hold only other windows.
+    """
+    first, last = hours.agg(F.min("hour"), F.max("hour") + 1).first()
+    between = [F.timestamp_seconds(F.lit(h) * 3600) for h in (first, last)]
+    near = stored.where(F.col("window_start").between(*between))
+    return near.join(F.broadcast(hours), _hour(F.col("window_start")) == F.col("hour"), "left_semi")
 
 
 _WORDS = """

@@ -11,6 +11,7 @@ from quarry.plans import streams
 from quarry.sources.topics import read_landing, stage_replay
 from quarry.streaming import clicks as s_clicks
 from quarry.streaming import hot_terms
+from quarry.streaming import words as s_words
 from quarry.streaming.batches import latest_per_key, run_until_caught_up
 from tests.compare import assert_same_rows
 
@@ -125,3 +126,34 @@ def test_slices_are_read_in_order_whatever_their_number(spark, tmp_path):
     stream = read_landing(spark, replay.landing_dir, replay.files_per_slice)
     run_until_caught_up(stream.writeStream.foreachBatch(lambda df, i: seen.append(sorted({r.offset for r in df.collect()}))), str(tmp_path / "c"))
     assert seen == [list(range(i, i + 5)) for i in range(0, 40, 5)]
+
+
+def test_a_topic_of_some_ten_thousand_records_is_one_batch(spark, tmp_path):
+    records = spark.range(60_000).selectExpr(
+        "'words' topic", "0 partition", "id offset", "timestamp_ntz'2025-01-01' timestamp", "cast(null as binary) key", "'x' value"
+    )
+    records.write.parquet(f"{tmp_path}/line_topic.parquet")
+    assert [tuple(r) for r in streams.stream_batch_counts(spark, str(tmp_path)).collect()] == [(0, "x", 60_000)]
+
+
+def test_late_words_add_to_the_stored_counts_of_their_windows(spark, tmp_path):
+    row = lambda offset, minutes, text: ("words", 0, offset, START + datetime.timedelta(minutes=minutes), None, text)
+    stream = _batches(spark, tmp_path / "in", [[row(0, 0, "a a b")], [row(1, 600, "c")], [row(2, 0, "b b d"), row(3, 900, None)]])
+    counts, hot = str(tmp_path / "counts"), str(tmp_path / "hot")
+    run_until_caught_up(s_words.sliding_counts_writer(spark, stream, counts, hot, k=2), str(tmp_path / "checkpoint"))
+    at_start = lambda path: spark.read.parquet(path).where(F.col("window_start") == F.lit(START)).collect()
+    assert sorted((r.batch_id, r.word, r["count"]) for r in at_start(counts)) == [(0, "a", 2), (0, "b", 1), (2, "b", 3), (2, "d", 1)]
+    assert sorted((r.batch_id, r.position, r.word, r["count"]) for r in at_start(hot)) == [
+        (0, 1, "a", 2), (0, 2, "b", 1), (2, 1, "b", 3), (2, 2, "a", 2),
+    ]
+    # the stored counts are the only state
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+def test_running_counts_of_one_frequent_word_are_written_by_several_tasks(spark, tmp_path):
+    stream = _batches(spark, tmp_path / "in", [[("words", 0, 0, START, None, "a " * 1000)]])
+    out = tmp_path / "out"
+    writer = s_words.running_counts_snapshot_writer(spark, stream, str(out), str(tmp_path / "totals"), chunk=10)
+    run_until_caught_up(writer, str(tmp_path / "checkpoint"))
+    assert sorted(r.running_count for r in spark.read.parquet(str(out)).collect()) == list(range(1, 1001))
+    assert len(list(out.glob("batch_id=0/*.parquet"))) > 1
