@@ -49,7 +49,7 @@ def tokens(c: str | Column, keep_empty: bool = False) -> Column:
     """
     c = _col(c)
     if not keep_empty:
-        return F.filter(F.split(c, " ", -1), lambda t: t != F.lit(""))
+        return F.array_remove(F.split(c, " ", -1), "")
     stripped = F.regexp_replace(c, " +$", "")
     return F.when(c == F.lit(""), F.array(F.lit(""))).when(stripped == F.lit(""), F.array().cast("array<string>")).otherwise(
         F.split(stripped, " ", -1)

@@ -89,7 +89,8 @@ def stream_sliding_counts(spark: SparkSession, tables_dir: str, folder: str | No
     """Final counts per 20-second window sliding by 5 seconds and word."""
     base = _sliding(spark, tables_dir, "sliding-counts", folder, hot=False)
     counts = read_batches(spark, f"{base}/counts", s_words.SLIDING_SCHEMA)
-    return latest_per_key(counts, ["window_start", "word"]).select("window_start", "window_end", "word", "count")
+    # counts only grow, so the last one stored is the greatest
+    return counts.groupBy("window_start", "window_end", "word").agg(F.max("count").alias("count"))
 
 
 def stream_hot_terms(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
