@@ -10,7 +10,7 @@ from quarry.operators.running import running_max
 from quarry.session import materialize
 from quarry.streaming.batches import write_batch
 from quarry.streaming.carried import CarriedTable
-from quarry.streaming.words import sliding_counts, stream_words, top_per_window
+from quarry.streaming.words import in_windows, stream_words, top_per_window
 
 # Offsets of a topic partition that one task looks through for late records.
 STRETCH_OFFSETS = 10_000
@@ -61,7 +61,7 @@ def final_hot_terms_writer(
         reached = materialize(reached)
         lowest = reached.agg(F.count(F.lit(1)).alias("seen"), (F.min("reached") - F.expr(f"INTERVAL {delay}")).cast("timestamp").alias("time"))
         counts = materialize(
-            sliding_counts(stream_words(kept, topic), size, slide, watermark=None)
+            in_windows(stream_words(kept, topic), size, slide)
             .unionByName(windows.before(batch_id))
             .groupBy("window_start", "window_end", "word")
             .agg(F.sum("count").alias("count"))
