@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -160,6 +161,20 @@ def test_licences(spark):
     assert got[6].labels == [] and got[6].score == 0
 
 
+def test_licences_of_a_text_full_of_them(spark):
+    count = 5_000
+    docs = spark.createDataFrame([("the MIT license, GNU Lesser General Public License; " * count,)], "text string")
+    begun = time.monotonic()
+    found = licences.scan(docs).first().licence
+    # Seconds, unless the text is searched again for every match.
+    assert time.monotonic() - begun < 120
+    assert (found.n_words, found.n_base, found.first_word, found.last_word) == (8 * count, count, 0, 8 * count - 8)
+    assert found.labels == ["lgpl", "mit"] and len(found.matches) == 2 * count
+    line = len("the mit license gnu lesser general public license ")
+    assert {m.end - m.start for m in found.matches if m.label == "lgpl"} == {len("gnu lesser general public license")}
+    assert sorted(m.start for m in found.matches if m.label == "lgpl") == [1 + line * i + len("the mit license ") for i in range(count)]
+
+
 def _examples(pattern):
     """All texts that a rule's expression stands for, with gaps as short as they can be."""
     pattern = re.sub(r"\.\{(\d+),\d+\}\?", lambda gap: "x" * int(gap[1]), pattern.replace(r"[12]\d{3}", "2020"))
