@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import pytest
 
@@ -154,6 +155,22 @@ def test_maximal_repeats_report_every_occurrence():
     assert (4, (1, 7, 13)) in found
 
 
+def test_memory_of_a_very_common_passage():
+    # Texts made up for the test: one passage between letters drawn at random.
+    draw = random.Random(5)
+    letters = lambda n: bytes(draw.choices(range(97, 123), k=n))
+    passage = letters(450)
+    texts = [letters(75) + passage + letters(75) for _ in range(8000)]
+    tracemalloc.start()
+    try:
+        most = max(len(at) for _, at in repeated_passages.maximal_repeats(texts, 400))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most == 8000
+    assert peak < 20 * sum(map(len, texts))
+
+
 def test_very_many_repeated_lines(spark):
     lines = "\n".join(f"line {i % 1000}" for i in range(200_000))
     docs = spark.createDataFrame([(1, lines), (2, lines), (3, "x\n" + lines + "\ny")], "doc_id bigint, text string")
